@@ -1,0 +1,25 @@
+"""Every job that has reference SQL returns exactly the rows that SQL returns."""
+
+from __future__ import annotations
+
+import pytest
+
+from pagetide.plans import explore, files, loads, series
+from tests.compare import assert_same
+
+
+def _cases():
+    for module in (explore, series, files, loads):
+        for attr in sorted(dir(module)):
+            if attr.endswith("_SQL") and not attr.startswith("_"):
+                name = attr[: -len("_SQL")].lower()
+                yield pytest.param(module, name, id=name)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+@pytest.mark.parametrize("module,name", list(_cases()))
+def test_matches_reference_sql(spark, data_dir, module, name, folder_name):
+    folder = f"{data_dir}/{folder_name}"
+    job = getattr(module, name)
+    sql = getattr(module, f"{name.upper()}_SQL")
+    assert_same(job(spark, folder), sql, folder)
