@@ -112,7 +112,9 @@ def outlying_values(
     if fences is None:
         fences = fences_from_quartiles(quartiles(hist, keys, value), k)
     flagged = flag_histogram(hist, fences, keys, value)
-    return flagged.where("outside").select(*keys, value, "lo", "hi")
+    # Reading the weight keeps this histogram identical to the one behind the
+    # quartiles, so Spark computes it once and reuses its shuffle output.
+    return flagged.where(F.col("outside") & (F.col("weight") > 0)).select(*keys, value, "lo", "hi")
 
 
 def tukey_outliers(
