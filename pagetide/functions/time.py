@@ -20,10 +20,8 @@ def hour_timestamp(year, month, day, hour) -> Column:
     month 13 and hour 24 all give NULL). Leading zeros are optional.
     """
     parts = [_col(c) for c in (year, month, day, hour)]
-    all_digits = None
-    for p in parts:
-        ok = p.rlike(r"^[0-9]+$")
-        all_digits = ok if all_digits is None else (all_digits & ok)
+    # One pattern over the joined parts; concat_ws skips a NULL part, which then fails it.
+    all_digits = F.concat_ws("-", *parts).rlike(r"^[0-9]+-[0-9]+-[0-9]+-[0-9]+$")
     ints = [p.try_cast("int") for p in parts]
     ts = F.try_make_timestamp_ntz(*ints, F.lit(0), F.lit(0))
     return F.when(all_digits, ts)
