@@ -201,14 +201,22 @@ def page_timeline(pv: DataFrame, name: str = "main_page", project: str = "en") -
 
 
 def case_variant_pages(pv: DataFrame) -> DataFrame:
-    """Titles written in several spellings that differ only by case, with their combined views."""
-    return (
+    """Titles written in several spellings that differ only by case, with their combined views.
+
+    Rows are first summed per exact title, so the spellings are gathered from
+    distinct titles rather than from every row.
+    """
+    per_title = (
         pv.where(F.col("page_name").isNotNull())
-        .groupBy(F.lower("page_name").alias("lower_name"))
+        .groupBy("page_name")
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("n_views").alias("views"))
+    )
+    return (
+        per_title.groupBy(F.lower("page_name").alias("lower_name"))
         .agg(
-            F.sort_array(F.collect_set("page_name")).alias("spellings"),
-            F.count(F.lit(1)).alias("rows"),
-            _views_or_zero().alias("total_views"),
+            F.sort_array(F.collect_list("page_name")).alias("spellings"),
+            F.sum("rows").alias("rows"),
+            F.coalesce(F.sum("views"), F.lit(0)).alias("total_views"),
         )
         .where(F.size("spellings") >= 2)
     )
@@ -288,17 +296,21 @@ def trending_pages(
 
 
 def peak_hour_per_page(pv: DataFrame) -> DataFrame:
-    """For every (project, page), its highest hourly count and the earliest hour it occurs."""
-    # min_by over (bitwise_not(views), ts) picks the largest count, then the earliest hour.
-    key = F.struct(F.bitwise_not("n_views"), F.col("ts"))
-    return (
+    """For every (project, page), its highest hourly count and the earliest hour it occurs.
+
+    First the earliest hour of each distinct count per page, then per page the
+    largest count with ``max_by``: both steps keep fixed-width buffers, so Spark
+    aggregates them in hash tables, and a busy page is spread over its counts.
+    """
+    per_count = (
         valid_hour_rows(pv.where(F.col("n_views").isNotNull()))
-        .groupBy("project_name", "page_name")
-        .agg(
-            F.min_by("ts", key).alias("peak_ts"),
-            F.max("n_views").alias("peak_views"),
-            F.count(F.lit(1)).alias("points"),
-        )
+        .groupBy("project_name", "page_name", "n_views")
+        .agg(F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("rows"))
+    )
+    return per_count.groupBy("project_name", "page_name").agg(
+        F.max_by("first_ts", "n_views").alias("peak_ts"),
+        F.max("n_views").alias("peak_views"),
+        F.sum("rows").alias("points"),
     )
 
 
