@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.lines import dump_fields, strip_cr
 from pagetide.functions.names import DUMP_NAME_PATTERN, base_name, file_time_parts
-from pagetide.schema import FACT_COLUMNS, TIME_PARTS
+from pagetide.schema import DUMP_SCHEMA, FACT_COLUMNS, TIME_PARTS
 
 
 def read_landing_lines(
@@ -122,3 +122,31 @@ def scan_day(lines: DataFrame, day: str) -> DataFrame:
     chosen = lines.where(base_name("path").like(like))
     require_valid_names(chosen)
     return dump_rows(chosen)
+
+
+def scan_delimited(spark: SparkSession, path: str, schema=DUMP_SCHEMA, glob: str | None = None) -> DataFrame:
+    """Dump files read as space-delimited text with a declared, positional schema.
+
+    No quoting (a ``"`` is data), no header, no trimming; missing or empty
+    fields and counts that do not parse are NULL, extra fields are dropped and
+    blank lines are skipped. Gzip files are decompressed by their extension.
+    ``file_name`` is each row's file base name, for ``add_file_time``.
+    """
+    reader = spark.read.schema(schema).options(
+        sep=" ", quote="", header="false", mode="PERMISSIVE", recursiveFileLookup="true"
+    )
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.csv(path).withColumn("file_name", F.col("_metadata.file_name"))
+
+
+def add_file_time(df: DataFrame, name: str = "file_name") -> DataFrame:
+    """Add year, month, day and hour strings taken from each row's dump file name."""
+    parts = file_time_parts(name)
+    return df.withColumns({p: c for p, c in zip(TIME_PARTS, parts)})
+
+
+def add_time_columns(df: DataFrame, year: str, month: str, day: str, hour: str) -> DataFrame:
+    """Add four constant time strings to every row of a batch from one hourly file."""
+    values = dict(zip(TIME_PARTS, (year, month, day, hour)))
+    return df.withColumns({p: F.lit(v) for p, v in values.items()})

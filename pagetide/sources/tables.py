@@ -30,6 +30,34 @@ def read_dump_index(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "dump_index")
 
 
+def scan_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
+    """A catalog table by name, optionally in a given database."""
+    return spark.table(f"{database}.{name}" if database else name)
+
+
+def scan_sql_cached(spark: SparkSession, query: str) -> DataFrame:
+    """The result of a SQL query, cached for the queries that follow."""
+    return spark.sql(query).cache()
+
+
+def create_table_as(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
+    """Create ``database.table`` from a DataFrame, creating the database first if needed."""
+    spark = df.sparkSession
+    if "." in table:
+        ensure_database(spark, table.split(".", 1)[0])
+    writer = df.write.format("parquet").mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(table)
+    return table
+
+
+def insert_append(df: DataFrame, table: str) -> str:
+    """Append rows to an existing table by position, with no de-duplication."""
+    df.write.insertInto(table)
+    return table
+
+
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database when it does not exist yet."""
     where = f" LOCATION '{location}'" if location else ""

@@ -121,3 +121,34 @@ def test_extract_links(spark):
     df = spark.createDataFrame([(url, html)], "url string, html string")
     got = [r.link for r in extract_links(df, "pageviews-20160101").collect()]
     assert got == [url + "pageviews-20160101-000000.gz", url + "pageviews-20160101-010000.gz"]
+
+
+def test_delimited_scan_agrees_with_line_parser(spark):
+    root = _write(tempfile.mkdtemp(prefix="landing-"), FILES, True)
+    from pagetide.sources import add_file_time, scan_delimited
+
+    by_csv = add_file_time(scan_delimited(spark, root)).select(*FACT_COLUMNS)
+    by_lines = dump_rows(read_landing_lines(spark, root))
+    assert Counter(map(tuple, by_csv.collect())) == Counter(map(tuple, by_lines.collect()))
+
+
+def test_catalog_helpers(spark, data_dir):
+    from pagetide.sources import (
+        add_time_columns,
+        create_or_append,
+        create_table_as,
+        insert_append,
+        read_pageviews,
+        scan_sql_cached,
+        scan_table,
+    )
+
+    pv = read_pageviews(spark, f"{data_dir}/sf0.001")
+    create_table_as(pv, "helpers_db.pv")
+    insert_append(pv, "helpers_db.pv")
+    create_or_append(pv, "helpers_db.pv")
+    assert scan_table(spark, "pv", "helpers_db").count() == 3 * pv.count()
+    cached = scan_sql_cached(spark, "SELECT project_name FROM helpers_db.pv WHERE project_name = 'en'")
+    assert cached.is_cached and cached.count() == 3 * pv.where("project_name = 'en'").count()
+    stamped = add_time_columns(pv.select("project_name"), "2016", "01", "01", "05").first()
+    assert (stamped.year, stamped.month, stamped.day, stamped.hour) == ("2016", "01", "01", "05")
