@@ -337,3 +337,41 @@ def sample_pages(pv: DataFrame, fraction: float = 0.1) -> DataFrame:
     buckets = 1_000_000
     keep = F.pmod(F.xxhash64("page_name"), F.lit(buckets)) < int(round(fraction * buckets))
     return pv.where(keep)
+
+
+def project_day_completeness(pv: DataFrame) -> DataFrame:
+    """Per project and calendar day: loaded hours with rows, hours missing of 24, and rows."""
+    per_hour = valid_hour_rows(pv).groupBy("project_name", "ts").agg(F.count(F.lit(1)).alias("rows"))
+    return (
+        per_hour.groupBy("project_name", F.to_date("ts").alias("date"))
+        .agg(F.count(F.lit(1)).alias("hours"), F.sum("rows").alias("rows"))
+        .withColumn("missing", F.lit(24) - F.col("hours"))
+        .select("project_name", "date", "hours", "missing", "rows")
+    )
+
+
+def hourly_share_shift(pv: DataFrame, project: str = "en", top: int = 50) -> DataFrame:
+    """Pages whose share of their project's hourly views moved most from one hour to the next.
+
+    Shares compare pages of very different sizes on one scale. A page's
+    hours form one window group, bounded by the hours of the span.
+    """
+    rows = valid_hour_rows(non_null_views(pv, project))
+    per_page = rows.groupBy("page_name", "ts").agg(F.sum("n_views").alias("views"))
+    per_hour = rows.groupBy("ts").agg(F.sum("n_views").alias("project_views"))
+    shares = per_page.join(per_hour, "ts").withColumn(
+        "share", F.col("views") / F.col("project_views")
+    )
+    w = Window.partitionBy("page_name").orderBy("ts")
+    steps = shares.select(
+        "page_name",
+        "ts",
+        F.lag("ts").over(w).alias("prev_ts"),
+        F.lag("share").over(w).alias("share_prev"),
+        "share",
+    ).where(F.col("prev_ts") == F.col("ts") - F.expr("INTERVAL 1 HOUR"))
+    shifted = steps.withColumn("shift", F.col("share") - F.col("share_prev")).withColumn(
+        "size", F.abs("shift")
+    )
+    ranked = top_k(shifted, desc("size") + asc("page_name", "ts"), top, "rank")
+    return ranked.select("rank", "page_name", "ts", "share_prev", "share", "shift")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.operators import audit, sketches
+from pagetide.operators import audit, sketches, titles
 from pagetide.operators import explore as ops
 from pagetide.plans import _sql
 from pagetide.sources.tables import read_pageviews
@@ -193,6 +193,21 @@ def approx_top_pages(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_top_pages(read_pageviews(spark, folder), 0.001, 0.0002)
 
 
+def project_day_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded and missing hours per project and day."""
+    return ops.project_day_completeness(read_pageviews(spark, folder))
+
+
+def hourly_share_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty largest hour-to-hour moves of an English page's share of its project's views."""
+    return ops.hourly_share_shift(read_pageviews(spark, folder), PROJECT, 50)
+
+
+def title_form_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles split over encodings, Unicode forms or case."""
+    return titles.title_form_variants(read_pageviews(spark, folder))
+
+
 def _section(df: DataFrame, section: str, label, value, position=None) -> DataFrame:
     pos = position if position is not None else F.lit(1).cast("bigint")
     return df.select(
@@ -370,3 +385,19 @@ APPROX_TOP_PAGES_SQL = """
 SELECT page_name, CAST(SUM(n_views) AS BIGINT) AS est_views FROM pageviews WHERE n_views IS NOT NULL
 GROUP BY page_name
 HAVING SUM(n_views) >= 0.001 * (SELECT SUM(n_views) FROM pageviews WHERE n_views IS NOT NULL)"""
+PROJECT_DAY_COMPLETENESS_SQL = f"""
+SELECT project_name, CAST(ts AS DATE) AS date, COUNT(*) AS hours, 24 - COUNT(*) AS missing,
+  CAST(SUM(rows) AS BIGINT) AS rows
+FROM (SELECT project_name, ts, COUNT(*) AS rows FROM ({_sql.POINTS}) WHERE ts IS NOT NULL GROUP BY 1, 2)
+GROUP BY 1, 2"""
+HOURLY_SHARE_SHIFT_SQL = f"""
+WITH r AS (SELECT * FROM ({_sql.VALID_POINTS}) WHERE {_EN}),
+p AS (SELECT page_name, ts, SUM(n_views) AS views FROM r GROUP BY 1, 2),
+h AS (SELECT ts, SUM(n_views) AS project_views FROM r GROUP BY 1),
+s AS (SELECT p.page_name, p.ts, p.views / h.project_views AS share FROM p JOIN h USING (ts)),
+l AS (SELECT page_name, ts, lag(ts) OVER w AS prev_ts, lag(share) OVER w AS share_prev, share
+      FROM s WINDOW w AS (PARTITION BY page_name ORDER BY ts))
+SELECT ROW_NUMBER() OVER (ORDER BY abs(share - share_prev) DESC, page_name ASC NULLS LAST, ts ASC) AS rank,
+  page_name, ts, share_prev, share, share - share_prev AS shift
+FROM l WHERE prev_ts = ts - INTERVAL 1 HOUR
+QUALIFY rank <= 50"""

@@ -108,3 +108,23 @@ def test_explore_report_sections(spark, data_dir):
     assert sections["english_rows"] == 1
     en = report.where("section = 'english_rows'").first().value
     assert en == read_pageviews(spark, folder).where("project_name = 'en'").count()
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_title_form_variants_match_brute_force(spark, data_dir, folder_name):
+    from pagetide.operators.titles import canonical_form
+
+    folder = f"{data_dir}/{folder_name}"
+    _, records = duck("SELECT page_name, n_views FROM pageviews WHERE page_name IS NOT NULL", folder)
+    groups: dict = {}
+    for page, views in records:
+        g = groups.setdefault(canonical_form(page), [set(), 0, 0])
+        g[0].add(page)
+        g[1] += 1
+        g[2] += views or 0
+    want = {k: (sorted(v[0], key=lambda t: t.encode()), v[1], v[2]) for k, v in groups.items() if len(v[0]) >= 2}
+    got = {
+        r.canonical: (list(r.forms), r.rows, r.total_views)
+        for r in explore_jobs.title_form_variants(spark, folder).collect()
+    }
+    assert got == want

@@ -30,10 +30,15 @@ def _batch_jobs():
                 yield pytest.param(fn, id=name)
 
 
+# Unicode normalization has no built-in function; this job runs it on distinct titles only.
+PYTHON_HELPERS = {"title_form_variants"}
+
+
 @pytest.mark.parametrize("job", list(_batch_jobs()))
 def test_no_python_evaluation(spark, data_dir, job):
     plan = plan_of(job(spark, f"{data_dir}/sf0.001"))
-    assert not any(node in plan for node in PYTHON_NODES)
+    uses_python = any(node in plan for node in PYTHON_NODES)
+    assert uses_python == (job.__name__ in PYTHON_HELPERS)
 
 
 def test_flagship_pushes_filters_and_prunes_columns(spark, data_dir):
