@@ -121,7 +121,10 @@ class FactTable:
     @staticmethod
     def _stored(df: DataFrame) -> DataFrame:
         marked = {f"{p}_v": F.concat(F.lit(_MARK), F.col(p)) for p in TIME_PARTS}
-        return df.select(*FACT_COLUMNS).withColumns(marked).drop(*TIME_PARTS)
+        stored = df.select(*FACT_COLUMNS).withColumns(marked).drop(*TIME_PARTS)
+        # Rebalance by hour before the write: each hour goes to few tasks (few files), while
+        # adaptive execution splits an oversized hour and merges small ones.
+        return stored.hint("rebalance", *[f"{p}_v" for p in TIME_PARTS])
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.store)
