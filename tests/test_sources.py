@@ -152,3 +152,21 @@ def test_catalog_helpers(spark, data_dir):
     assert cached.is_cached and cached.count() == 3 * pv.where("project_name = 'en'").count()
     stamped = add_time_columns(pv.select("project_name"), "2016", "01", "01", "05").first()
     assert (stamped.year, stamped.month, stamped.day, stamped.hour) == ("2016", "01", "01", "05")
+
+
+def test_daily_summary_merge_equals_recomputation_and_reruns(spark):
+    from pagetide.plans.loads import create_summary, daily_summary, merge_into_summary
+
+    root = _write(tempfile.mkdtemp(prefix="landing-"), FILES, False)
+    lines = read_landing_lines(spark, root)
+    fact = FactTable(spark, "rollup_db.pageviews").create()
+    load_dumps(lines.where(~lines.path.endswith("pageviews-20160102-000000.gz")), fact)
+    create_summary(fact, "rollup_db.daily")
+    staged = replace_delivered_hours(lines, fact)
+    merge_into_summary(staged, fact, "rollup_db.daily")
+    merged = Counter(map(tuple, spark.table("rollup_db.daily").select("project_name", "page_name", "date", "daily_views").collect()))
+    fresh = Counter(map(tuple, daily_summary(fact.read()).select("project_name", "page_name", "date", "daily_views").collect()))
+    assert merged == fresh
+    merge_into_summary(staged, fact, "rollup_db.daily")
+    again = Counter(map(tuple, spark.table("rollup_db.daily").select("project_name", "page_name", "date", "daily_views").collect()))
+    assert again == merged
