@@ -117,7 +117,8 @@ def stream_top_pages_hourly(
             .withColumn("hour_key", F.concat(F.lit("h"), F.date_format("ts", "yyyyMMddHH")))
         )
         sums.write.mode("overwrite").partitionBy("hour_key").parquet(f"{partials_dir}/batch={batch_id}")
-        written = spark.read.parquet(f"{partials_dir}/batch={batch_id}")
+        # A batch without dump rows writes no files, so read back with the known schema.
+        written = spark.read.schema(sums.schema).parquet(f"{partials_dir}/batch={batch_id}")
         # The hours of one micro-batch are bounded by the files it holds.
         touched = [r.hour_key for r in written.select("hour_key").distinct().collect()]
         if not touched:
