@@ -68,3 +68,16 @@ def test_fact_table_prunes_hours(spark, data_dir):
     assert "PartitionFilters: [" in plan and "year_v" in plan.split("PartitionFilters: [")[1].split("]")[0]
     all_files = len(fact.read().inputFiles())
     assert 0 < len(one_day.inputFiles()) <= 24 < all_files
+
+
+def test_fact_table_prunes_on_derived_dates(spark, data_dir):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from pagetide.functions.time import row_timestamp
+
+    fact = FactTable(spark, "plan_days_db.pageviews").create()
+    fact.append(read_pageviews(spark, f"{data_dir}/sf0.001"))
+    days = fact.read().where(F.to_date(row_timestamp()).isin([dt.date(2020, 1, 1), dt.date(2019, 12, 31)]))
+    assert 0 < len(days.inputFiles()) <= 48 < len(fact.read().inputFiles())
