@@ -126,17 +126,16 @@ def reissue_diff(lines: DataFrame, pv: DataFrame) -> DataFrame:
     keys = [*TIME_PARTS, "project_name", "page_name"]
     batch = dump_rows(lines).where(F.col("year").isNotNull())
     batch_hours = batch.select(*TIME_PARTS).distinct()
-    reissued = batch_hours.join(pv.select(*TIME_PARTS).distinct(), TIME_PARTS, "left_semi")
+    # Only the loaded rows of delivered hours are read: the semi-join lets Spark prune the
+    # fact table to those hours instead of listing every loaded hour.
+    old_rows = pv.join(batch_hours, TIME_PARTS, "left_semi")
+    reissued = old_rows.select(*TIME_PARTS).distinct()
     new = (
         batch.join(reissued, TIME_PARTS, "left_semi")
         .groupBy(*keys)
         .agg(F.sum("n_views").alias("new_views"), F.lit(True).alias("in_new"))
     )
-    old = (
-        pv.join(reissued, TIME_PARTS, "left_semi")
-        .groupBy(*keys)
-        .agg(F.sum("n_views").alias("old_views"), F.lit(True).alias("in_old"))
-    )
+    old = old_rows.groupBy(*keys).agg(F.sum("n_views").alias("old_views"), F.lit(True).alias("in_old"))
     renamed = new.withColumnsRenamed({c: f"__r_{c}" for c in keys})
     cond = None
     for c in keys:
@@ -190,5 +189,7 @@ def unloaded_files(index: DataFrame, pv: DataFrame, day: str) -> DataFrame:
         "file_name",
         *[c.alias(p) for c, p in zip(parts, TIME_PARTS)],
     ).distinct()
-    loaded = pv.select(*TIME_PARTS).distinct()
+    # Only the fact rows of the listed hours are looked at, so Spark can prune the rest.
+    listed_hours = links.select(*TIME_PARTS).distinct()
+    loaded = pv.join(listed_hours, TIME_PARTS, "left_semi").select(*TIME_PARTS).distinct()
     return links.join(loaded, TIME_PARTS, "left_anti").select("link", "file_name", *TIME_PARTS)

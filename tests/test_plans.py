@@ -81,3 +81,13 @@ def test_fact_table_prunes_on_derived_dates(spark, data_dir):
     fact.append(read_pageviews(spark, f"{data_dir}/sf0.001"))
     days = fact.read().where(F.to_date(row_timestamp()).isin([dt.date(2020, 1, 1), dt.date(2019, 12, 31)]))
     assert 0 < len(days.inputFiles()) <= 48 < len(fact.read().inputFiles())
+
+
+def test_reissue_diff_prunes_the_fact_table_to_delivered_hours(spark, data_dir):
+    from pagetide.operators.files import reissue_diff
+    from pagetide.sources import read_dump_lines
+
+    fact = FactTable(spark, "plan_dpp_db.pageviews").create()
+    fact.append(read_pageviews(spark, f"{data_dir}/sf0.001"))
+    plan = plan_of(reissue_diff(read_dump_lines(spark, f"{data_dir}/sf0.001"), fact.read()), run=True)
+    assert "dynamicpruning" in plan.lower()
