@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.time import row_timestamp
@@ -47,3 +47,39 @@ def missing_hours(pv: DataFrame) -> DataFrame:
         F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("ts")
     )
     return span.join(hours, "ts", "left_anti")
+
+
+def page_series_gaps(pv: DataFrame) -> DataFrame:
+    """Per page: hours it has a count in, against the hours loaded between its first and last.
+
+    ``loaded_hours - observed_hours`` are real dips of the page (hours the
+    table has but the page lacks), while hours that were never loaded do not
+    count against it. Loaded hours are numbered once, so a page's span is two
+    equality lookups rather than a range join; their number is bounded by the
+    hours of the span.
+    """
+    points = pv.select("page_name", row_timestamp().alias("ts"), "n_views").where(
+        F.col("ts").isNotNull() & F.col("n_views").isNotNull()
+    )
+    spans = (
+        points.select("page_name", "ts")
+        .distinct()
+        .groupBy("page_name")
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("observed_hours"))
+    )
+    loaded = pv.select(row_timestamp().alias("ts")).where(F.col("ts").isNotNull()).distinct()
+    numbered = loaded.withColumn("n", F.row_number().over(Window.orderBy("ts")))
+    first = numbered.select(F.col("ts").alias("first_ts"), F.col("n").alias("first_n"))
+    last = numbered.select(F.col("ts").alias("last_ts"), F.col("n").alias("last_n"))
+    return (
+        spans.join(first, "first_ts")
+        .join(last, "last_ts")
+        .select(
+            "page_name",
+            "first_ts",
+            "last_ts",
+            "observed_hours",
+            (F.col("last_n") - F.col("first_n") + 1).cast("bigint").alias("loaded_hours"),
+        )
+        .withColumn("dip_hours", F.col("loaded_hours") - F.col("observed_hours"))
+    )

@@ -154,6 +154,40 @@ def reissue_diff(lines: DataFrame, pv: DataFrame) -> DataFrame:
     return out.where(~F.col("old_views").eqNullSafe(F.col("new_views")))
 
 
+def late_hour_corrections(lines: DataFrame, pv: DataFrame) -> DataFrame:
+    """Per re-delivered hour and project: loaded and delivered rows and views, and the change.
+
+    Hours count as re-delivered when the batch and the fact table both hold
+    them; only those hours of the fact table are read.
+    """
+    parts_and_project = [*TIME_PARTS, "project_name"]
+    batch = dump_rows(lines).where(F.col("year").isNotNull())
+    old_rows = pv.join(batch.select(*TIME_PARTS).distinct(), TIME_PARTS, "left_semi")
+    reissued = old_rows.select(*TIME_PARTS).distinct()
+    new = (
+        batch.join(reissued, TIME_PARTS, "left_semi")
+        .groupBy(*parts_and_project)
+        .agg(F.count(F.lit(1)).alias("new_rows"), F.coalesce(F.sum("n_views"), F.lit(0)).alias("new_views"))
+    )
+    old = old_rows.groupBy(*parts_and_project).agg(
+        F.count(F.lit(1)).alias("old_rows"), F.coalesce(F.sum("n_views"), F.lit(0)).alias("old_views")
+    )
+    renamed = new.withColumnsRenamed({c: f"__r_{c}" for c in parts_and_project})
+    cond = None
+    for c in parts_and_project:
+        part = old[c].eqNullSafe(renamed[f"__r_{c}"])
+        cond = part if cond is None else cond & part
+    joined = old.join(renamed, cond, "full")
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        *[F.when(F.col("old_rows").isNotNull(), F.col(c)).otherwise(F.col(f"__r_{c}")).alias(c) for c in parts_and_project],
+        F.coalesce("old_rows", zero).alias("old_rows"),
+        F.coalesce("new_rows", zero).alias("new_rows"),
+        F.coalesce("old_views", zero).alias("old_views"),
+        F.coalesce("new_views", zero).alias("new_views"),
+    ).withColumn("change", F.col("new_views") - F.col("old_views"))
+
+
 def _listed_dumps(index: DataFrame, pattern: str) -> DataFrame:
     links = index_links(index)
     name = base_name("href")

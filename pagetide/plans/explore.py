@@ -208,6 +208,11 @@ def title_form_variants(spark: SparkSession, folder: str) -> DataFrame:
     return titles.title_form_variants(read_pageviews(spark, folder))
 
 
+def page_series_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: observed hours against the hours loaded within its span."""
+    return audit.page_series_gaps(read_pageviews(spark, folder))
+
+
 def _section(df: DataFrame, section: str, label, value, position=None) -> DataFrame:
     pos = position if position is not None else F.lit(1).cast("bigint")
     return df.select(
@@ -401,3 +406,11 @@ SELECT ROW_NUMBER() OVER (ORDER BY abs(share - share_prev) DESC, page_name ASC N
   page_name, ts, share_prev, share, share - share_prev AS shift
 FROM l WHERE prev_ts = ts - INTERVAL 1 HOUR
 QUALIFY rank <= 50"""
+PAGE_SERIES_GAPS_SQL = f"""
+WITH p AS (SELECT DISTINCT page_name, ts FROM ({_sql.VALID_POINTS})),
+s AS (SELECT page_name, min(ts) AS first_ts, max(ts) AS last_ts, COUNT(*) AS observed_hours FROM p GROUP BY 1),
+h AS (SELECT DISTINCT ts FROM ({_sql.POINTS}) WHERE ts IS NOT NULL)
+SELECT page_name, first_ts, last_ts, observed_hours,
+  (SELECT COUNT(*) FROM h WHERE h.ts BETWEEN s.first_ts AND s.last_ts) AS loaded_hours,
+  (SELECT COUNT(*) FROM h WHERE h.ts BETWEEN s.first_ts AND s.last_ts) - observed_hours AS dip_hours
+FROM s"""

@@ -53,6 +53,11 @@ def reissue_diff(spark: SparkSession, folder: str) -> DataFrame:
     return ops.reissue_diff(read_dump_lines(spark, folder), read_pageviews(spark, folder))
 
 
+def late_hour_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Per re-delivered hour and project, how the delivery changes rows and views."""
+    return ops.late_hour_corrections(read_dump_lines(spark, folder), read_pageviews(spark, folder))
+
+
 def extract_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links to the 2020-01-01 hourly dumps on the index pages."""
     return index.extract_links(read_dump_index(spark, folder), INDEX_TOKEN)
@@ -124,3 +129,19 @@ FROM (SELECT * FROM (SELECT url || href AS link, file_name,
             WHERE contains(href, 'pageviews-20200108')))
       WHERE year IS NOT NULL)
 ANTI JOIN (SELECT DISTINCT year, month, day, hour FROM pageviews) USING (year, month, day, hour)"""
+LATE_HOUR_CORRECTIONS_SQL = f"""
+WITH b AS (SELECT * FROM ({_sql.DUMP_ROWS}) WHERE year IS NOT NULL),
+h AS (SELECT DISTINCT year, month, day, hour FROM b
+      INTERSECT SELECT DISTINCT year, month, day, hour FROM pageviews),
+n AS (SELECT year, month, day, hour, project_name, COUNT(*) AS r, CAST(COALESCE(SUM(n_views), 0) AS BIGINT) AS v
+      FROM b SEMI JOIN h USING (year, month, day, hour) GROUP BY ALL),
+o AS (SELECT year, month, day, hour, project_name, COUNT(*) AS r, CAST(COALESCE(SUM(n_views), 0) AS BIGINT) AS v
+      FROM pageviews SEMI JOIN h USING (year, month, day, hour) GROUP BY ALL)
+SELECT COALESCE(o.year, n.year) AS year, COALESCE(o.month, n.month) AS month,
+  COALESCE(o.day, n.day) AS day, COALESCE(o.hour, n.hour) AS hour,
+  CASE WHEN o.year IS NOT NULL THEN o.project_name ELSE n.project_name END AS project_name,
+  COALESCE(o.r, 0) AS old_rows, COALESCE(n.r, 0) AS new_rows,
+  COALESCE(o.v, 0) AS old_views, COALESCE(n.v, 0) AS new_views,
+  COALESCE(n.v, 0) - COALESCE(o.v, 0) AS change
+FROM o FULL JOIN n ON o.year = n.year AND o.month = n.month AND o.day = n.day AND o.hour = n.hour
+  AND o.project_name IS NOT DISTINCT FROM n.project_name"""
