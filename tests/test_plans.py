@@ -10,6 +10,7 @@ import pytest
 from pagetide.plans import explore, files, series
 from pagetide.sources import FactTable, read_pageviews
 
+PAIRING_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
 
@@ -39,6 +40,7 @@ def test_no_python_evaluation(spark, data_dir, job):
     plan = plan_of(job(spark, f"{data_dir}/sf0.001"))
     uses_python = any(node in plan for node in PYTHON_NODES)
     assert uses_python == (job.__name__ in PYTHON_HELPERS)
+    assert not any(node in plan for node in PAIRING_NODES)
 
 
 def test_flagship_pushes_filters_and_prunes_columns(spark, data_dir):
