@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments shared by the reference queries of the jobs.
+"""DuckDB SQL fragments shared by the SQL statements of the jobs.
 
-The reference queries state what each job returns in plain SQL over views
+Each statement says what its job returns in plain SQL over views
 named ``pageviews``, ``dump_lines`` and ``dump_index``; the tests compare the
 Spark jobs with them.
 """

@@ -258,7 +258,7 @@ def explore_report(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 
 _EN = "project_name = 'en'"

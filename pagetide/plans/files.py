@@ -73,7 +73,7 @@ def unloaded_files(spark: SparkSession, folder: str) -> DataFrame:
     return ops.unloaded_files(read_dump_index(spark, folder), read_pageviews(spark, folder), DAY)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 _PATHS = f"SELECT DISTINCT path FROM dump_lines"
 

@@ -183,7 +183,7 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(f"{db}.quarantine")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 _BATCH = f"SELECT * FROM ({_sql.DUMP_ROWS})"
 _REPLACED = f"""

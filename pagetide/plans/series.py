@@ -91,7 +91,7 @@ def approx_tukey_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_tukey_outliers(_points(spark, folder), K)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 _VALID = f"SELECT page_name, ts, n_views FROM ({_sql.VALID_POINTS})"
 

@@ -32,9 +32,3 @@ def fresh_name(prefix: str) -> str:
     """A unique catalog identifier, for databases and tables of one run."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write into the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
-    return spark.sparkContext.getCheckpointDir()

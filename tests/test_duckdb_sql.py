@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly the rows that SQL returns."""
+"""Every job with a DuckDB SQL statement returns exactly the rows that statement returns."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ def _cases():
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,name", list(_cases()))
-def test_matches_reference_sql(spark, data_dir, module, name, folder_name):
+def test_matches_duckdb_sql(spark, data_dir, module, name, folder_name):
     folder = f"{data_dir}/{folder_name}"
     job = getattr(module, name)
     sql = getattr(module, f"{name.upper()}_SQL")
