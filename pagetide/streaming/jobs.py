@@ -5,11 +5,14 @@ after the last committed micro-batch and never reads a file twice. Writes of
 a micro-batch are idempotent (they overwrite the folder or partitions that
 belong to that batch), so a batch replayed after a failure leaves the same
 result. Late files are processed like any other file: no watermark drops them.
+Running totals are kept as per-batch partial sums in files rather than in the
+streaming state store, so a late file for an old hour costs the same as any
+other, and nothing grows with the age of the stream but the partials.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -67,32 +70,72 @@ def stream_dump_rows(
     return _start(lines, handle, checkpoint, trigger)
 
 
+def _hour_key() -> Column:
+    return F.concat(F.lit("h"), F.date_format("ts", "yyyyMMddHH"))
+
+
+def _add_partials(sums: DataFrame, partials_dir: str, batch_id: int) -> list[str]:
+    """Write one micro-batch's per-hour partial sums under ``batch=N``; return the hours touched.
+
+    The folder belongs to the batch and is overwritten when the batch is
+    replayed, so a partial never counts twice. The hours of one micro-batch
+    are bounded by the files it holds.
+    """
+    spark = sums.sparkSession
+    folder = f"{partials_dir}/batch={batch_id}"
+    sums.write.mode("overwrite").partitionBy("hour_key").parquet(folder)
+    # A batch without dump rows writes no files, so read back with the known schema.
+    written = spark.read.schema(sums.schema).parquet(folder)
+    return [r.hour_key for r in written.select("hour_key").distinct().collect()]
+
+
+def _replace_hours(result: DataFrame, out_dir: str) -> None:
+    """Overwrite the hour partitions present in ``result``; other hours stay as they are."""
+    (
+        result.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("hour_key")
+        .parquet(out_dir)
+    )
+
+
 def stream_hourly_project_views(
-    lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
+    lines: DataFrame, work_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep per-(project, hour) rows and views current as files arrive, late files included.
 
-    The running totals live in the streaming state, one entry per project and
-    hour, so the state grows with projects times hours, not with rows. After
-    every micro-batch the complete table is rewritten to ``out_dir``.
+    Each micro-batch adds its partial sums under ``work_dir/partials/batch=N``
+    and recomputes only the hours it touched, overwriting those hours'
+    partitions of ``work_dir/totals``. No streaming state is kept, so nothing
+    grows with the age of the stream, and the work of a batch follows the
+    hours it touched.
     """
-    totals = (
-        _parsed(lines)
-        .where(F.col("ts").isNotNull())
-        .groupBy("project_name", "ts")
-        .agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("n_views"), F.lit(0)).alias("total_views"))
-    )
+    spark = lines.sparkSession
+    partials_dir = f"{work_dir}/partials"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.select("project_name", "ts", "rows", "total_views").write.mode("overwrite").parquet(out_dir)
+        sums = (
+            _parsed(batch)
+            .where(F.col("ts").isNotNull())
+            .groupBy("project_name", "ts")
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum("n_views").alias("views"))
+            .withColumn("hour_key", _hour_key())
+        )
+        touched = _add_partials(sums, partials_dir, batch_id)
+        if not touched:
+            return
+        totals = (
+            spark.read.parquet(partials_dir)
+            .where(F.col("hour_key").isin(touched))
+            .groupBy("hour_key", "project_name", "ts")
+            .agg(
+                F.sum("rows").alias("rows"),
+                F.coalesce(F.sum("views"), F.lit(0)).alias("total_views"),
+            )
+        )
+        _replace_hours(totals.select("project_name", "ts", "rows", "total_views", "hour_key"), f"{work_dir}/totals")
 
-    writer = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-    )
-    return writer.start()
+    return _start(lines, handle, checkpoint, trigger)
 
 
 def stream_top_pages_hourly(
@@ -106,7 +149,6 @@ def stream_top_pages_hourly(
     """
     spark = lines.sparkSession
     partials_dir = f"{work_dir}/partials"
-    top_dir = f"{work_dir}/top"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sums = (
@@ -114,13 +156,9 @@ def stream_top_pages_hourly(
             .where(F.col("ts").isNotNull())
             .groupBy("ts", "project_name", "page_name")
             .agg(F.sum("n_views").alias("views"))
-            .withColumn("hour_key", F.concat(F.lit("h"), F.date_format("ts", "yyyyMMddHH")))
+            .withColumn("hour_key", _hour_key())
         )
-        sums.write.mode("overwrite").partitionBy("hour_key").parquet(f"{partials_dir}/batch={batch_id}")
-        # A batch without dump rows writes no files, so read back with the known schema.
-        written = spark.read.schema(sums.schema).parquet(f"{partials_dir}/batch={batch_id}")
-        # The hours of one micro-batch are bounded by the files it holds.
-        touched = [r.hour_key for r in written.select("hour_key").distinct().collect()]
+        touched = _add_partials(sums, partials_dir, batch_id)
         if not touched:
             return
         hours = (
@@ -131,13 +169,7 @@ def stream_top_pages_hourly(
         )
         w = Window.partitionBy("ts").orderBy(*desc("views"), *asc("project_name", "page_name"))
         ranked = hours.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= k)
-        (
-            ranked.select("ts", "rank", "project_name", "page_name", "views", "hour_key")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("hour_key")
-            .parquet(top_dir)
-        )
+        _replace_hours(ranked.select("ts", "rank", "project_name", "page_name", "views", "hour_key"), f"{work_dir}/top")
 
     return _start(lines, handle, checkpoint, trigger)
 

@@ -79,7 +79,8 @@ def test_continuous_load_is_exactly_once_across_restart(spark):
 
 def test_hourly_totals_include_late_files(spark):
     work = _run_twice(spark, lambda s, ck, w: stream_hourly_project_views(s, f"{w}/hourly", ck))
-    got = {(r.project_name, r.ts.hour): (r.rows, r.total_views) for r in spark.read.parquet(f"{work}/hourly").collect()}
+    totals = spark.read.parquet(f"{work}/hourly/totals")
+    got = {(r.project_name, r.ts.hour): (r.rows, r.total_views) for r in totals.collect()}
     assert got == {
         ("en", 0): (5, 124),
         ("de", 0): (1, 1),
