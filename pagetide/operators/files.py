@@ -116,6 +116,23 @@ def well_formed_rows(lines: DataFrame) -> DataFrame:
     return dump_rows(ok)
 
 
+def _both_sides(old: DataFrame, new: DataFrame, keys: list[str], old_marker: str) -> DataFrame:
+    """Full outer join on ``keys`` with NULL equal to NULL; each key comes from the side that has it.
+
+    ``old_marker`` is a column of ``old`` that is never NULL on its rows.
+    """
+    renamed = new.withColumnsRenamed({c: f"__r_{c}" for c in keys})
+    cond = None
+    for c in keys:
+        part = old[c].eqNullSafe(renamed[f"__r_{c}"])
+        cond = part if cond is None else cond & part
+    joined = old.join(renamed, cond, "full")
+    from_old = F.col(old_marker).isNotNull()
+    picked = [F.when(from_old, F.col(c)).otherwise(F.col(f"__r_{c}")).alias(c) for c in keys]
+    rest = [c for c in joined.columns if c not in keys and not c.startswith("__r_")]
+    return joined.select(*picked, *rest)
+
+
 def reissue_diff(lines: DataFrame, pv: DataFrame) -> DataFrame:
     """For delivered hours already loaded: page counts that the new delivery changes, adds or removes.
 
@@ -136,21 +153,7 @@ def reissue_diff(lines: DataFrame, pv: DataFrame) -> DataFrame:
         .agg(F.sum("n_views").alias("new_views"), F.lit(True).alias("in_new"))
     )
     old = old_rows.groupBy(*keys).agg(F.sum("n_views").alias("old_views"), F.lit(True).alias("in_old"))
-    renamed = new.withColumnsRenamed({c: f"__r_{c}" for c in keys})
-    cond = None
-    for c in keys:
-        part = old[c].eqNullSafe(renamed[f"__r_{c}"])
-        cond = part if cond is None else cond & part
-    joined = old.join(renamed, cond, "full")
-    # After the full join a key sits on whichever side has the pair.
-    out = joined.select(
-        *[
-            F.when(F.col("in_old").isNotNull(), F.col(c)).otherwise(F.col(f"__r_{c}")).alias(c)
-            for c in keys
-        ],
-        "old_views",
-        "new_views",
-    )
+    out = _both_sides(old, new, keys, "in_old").select(*keys, "old_views", "new_views")
     return out.where(~F.col("old_views").eqNullSafe(F.col("new_views")))
 
 
@@ -172,19 +175,11 @@ def late_hour_corrections(lines: DataFrame, pv: DataFrame) -> DataFrame:
     old = old_rows.groupBy(*parts_and_project).agg(
         F.count(F.lit(1)).alias("old_rows"), F.coalesce(F.sum("n_views"), F.lit(0)).alias("old_views")
     )
-    renamed = new.withColumnsRenamed({c: f"__r_{c}" for c in parts_and_project})
-    cond = None
-    for c in parts_and_project:
-        part = old[c].eqNullSafe(renamed[f"__r_{c}"])
-        cond = part if cond is None else cond & part
-    joined = old.join(renamed, cond, "full")
+    both = _both_sides(old, new, parts_and_project, "old_rows")
     zero = F.lit(0).cast("bigint")
-    return joined.select(
-        *[F.when(F.col("old_rows").isNotNull(), F.col(c)).otherwise(F.col(f"__r_{c}")).alias(c) for c in parts_and_project],
-        F.coalesce("old_rows", zero).alias("old_rows"),
-        F.coalesce("new_rows", zero).alias("new_rows"),
-        F.coalesce("old_views", zero).alias("old_views"),
-        F.coalesce("new_views", zero).alias("new_views"),
+    return both.select(
+        *parts_and_project,
+        *[F.coalesce(c, zero).alias(c) for c in ("old_rows", "new_rows", "old_views", "new_views")],
     ).withColumn("change", F.col("new_views") - F.col("old_views"))
 
 

@@ -170,3 +170,29 @@ def test_daily_summary_merge_equals_recomputation_and_reruns(spark):
     merge_into_summary(staged, fact, "rollup_db.daily")
     again = Counter(map(tuple, spark.table("rollup_db.daily").select("project_name", "page_name", "date", "daily_views").collect()))
     assert again == merged
+
+
+def test_fact_rows_round_trip_through_hourly_dump_files(spark, data_dir):
+    """One day of the fact table, written as hourly gzip dumps and loaded back, is unchanged."""
+    import duckdb
+
+    con = duckdb.connect()
+    rows = con.execute(
+        f"SELECT * FROM read_parquet('{data_dir}/sf0.001/pageviews.parquet') "
+        "WHERE year = '2020' AND month = '01' AND day = '01' AND length(hour) = 2 "
+        "AND (page_name IS NULL OR strpos(page_name, ' ') = 0)"
+    ).fetchall()
+    assert rows
+    root = tempfile.mkdtemp(prefix="round-trip-")
+    by_hour: dict = {}
+    for project, page, views, size, year, month, day, hour in rows:
+        fields = ["" if v is None else str(v) for v in (project, page, views, size)]
+        by_hour.setdefault(f"pageviews-{year}{month}{day}-{hour}0000.gz", []).append(" ".join(fields))
+    _write(root, by_hour, True)
+    loaded = dump_rows(read_landing_lines(spark, root))
+
+    def blank_is_null(v):
+        return None if v == "" else v
+
+    want = Counter((blank_is_null(p), blank_is_null(n), v, b, y, m, d, h) for p, n, v, b, y, m, d, h in rows)
+    assert Counter(map(tuple, loaded.collect())) == want
