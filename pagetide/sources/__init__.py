@@ -9,6 +9,7 @@ from pagetide.sources.dumps import (
     read_landing_lines,
     require_valid_names,
     scan_day,
+    scan_day_files,
     scan_delimited,
 )
 from pagetide.sources.index import extract_links, index_links
@@ -32,6 +33,7 @@ __all__ = [
     "add_time_columns",
     "create_table_as",
     "insert_append",
+    "scan_day_files",
     "scan_delimited",
     "scan_sql_cached",
     "scan_table",

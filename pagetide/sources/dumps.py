@@ -150,3 +150,18 @@ def add_time_columns(df: DataFrame, year: str, month: str, day: str, hour: str)
     """Add four constant time strings to every row of a batch from one hourly file."""
     values = dict(zip(TIME_PARTS, (year, month, day, hour)))
     return df.withColumns({p: F.lit(v) for p, v in values.items()})
+
+
+def scan_day_files(spark: SparkSession, root: str, day: str) -> DataFrame:
+    """Fact rows of one day's hourly dump files below ``root``, read with the declared schema.
+
+    Only files matching ``pageviews-DAY-*.gz`` are listed and opened, so other
+    days cost nothing. A matching file whose name is not a valid dump name
+    fails the read.
+    """
+    rows = scan_delimited(spark, root, glob=day_glob(day))
+    bad = rows.where(~F.col("file_name").rlike(DUMP_NAME_PATTERN)).select("file_name").distinct()
+    names = [r.file_name for r in bad.limit(5).collect()]
+    if names:
+        raise ValueError(f"not hourly dump names, read refused: {names}")
+    return add_file_time(rows).select(*FACT_COLUMNS)

@@ -196,3 +196,13 @@ def test_fact_rows_round_trip_through_hourly_dump_files(spark, data_dir):
 
     want = Counter((blank_is_null(p), blank_is_null(n), v, b, y, m, d, h) for p, n, v, b, y, m, d, h in rows)
     assert Counter(map(tuple, loaded.collect())) == want
+
+
+def test_day_scan_of_files_matches_day_scan_of_lines(spark):
+    from pagetide.sources import scan_day_files
+
+    root = _write(tempfile.mkdtemp(prefix="landing-"), FILES, True)
+    from_files = scan_day_files(spark, root, "20160101")
+    from_lines = scan_day(read_landing_lines(spark, root), "20160101")
+    assert from_files.count() == 16
+    assert Counter(map(tuple, from_files.collect())) == Counter(map(tuple, from_lines.collect()))
