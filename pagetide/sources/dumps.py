@@ -17,14 +17,20 @@ from pagetide.schema import DUMP_SCHEMA, FACT_COLUMNS, TIME_PARTS
 
 
 def read_landing_lines(
-    spark: SparkSession, root: str, glob: str | None = None, strip_prefix: str | None = None
+    spark: SparkSession,
+    root: str,
+    glob: str | None = None,
+    strip_prefix: str | None = None,
+    numbered: bool = True,
 ) -> DataFrame:
     """Lines of every file below ``root``: path, modified, line_no, line.
 
     Gzip files are decompressed by their extension. Each gzip file is read
     whole by one task, in order, so its line numbers follow from the scan's
     row ids. ``glob`` keeps only base names matching it (``pathGlobFilter``);
-    ``strip_prefix`` removes a leading part of each file path.
+    ``strip_prefix`` removes a leading part of each file path. Numbering
+    groups the lines by file (a shuffle); loads do not need it and can pass
+    ``numbered=False`` to get ``line_no`` as NULL without that shuffle.
     """
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
@@ -35,12 +41,15 @@ def read_landing_lines(
         F.col("_metadata.file_modification_time").alias("modified"),
         F.monotonically_increasing_id().alias("row_id"),
     )
+    if not numbered:
+        raw = raw.withColumn("row_id", F.lit(None).cast("bigint"))
+        return with_line_numbers(raw, strip_prefix, numbered=False)
     return with_line_numbers(raw, strip_prefix)
 
 
-def with_line_numbers(raw: DataFrame, strip_prefix: str | None = None) -> DataFrame:
+def with_line_numbers(raw: DataFrame, strip_prefix: str | None = None, numbered: bool = True) -> DataFrame:
     """Number each file's lines from 1, given scan row ids that increase along a file."""
-    first = F.min("row_id").over(Window.partitionBy("path"))
+    first = F.min("row_id").over(Window.partitionBy("path")) if numbered else F.lit(None).cast("bigint")
     path = F.col("path")
     if strip_prefix:
         path = F.when(

@@ -206,3 +206,16 @@ def test_day_scan_of_files_matches_day_scan_of_lines(spark):
     from_lines = scan_day(read_landing_lines(spark, root), "20160101")
     assert from_files.count() == 16
     assert Counter(map(tuple, from_files.collect())) == Counter(map(tuple, from_lines.collect()))
+
+
+def test_unnumbered_lines_load_the_same_rows_without_a_shuffle(spark):
+    import contextlib
+    import io
+
+    root = _write(tempfile.mkdtemp(prefix="landing-"), FILES, False)
+    plain = read_landing_lines(spark, root, numbered=False)
+    assert Counter(map(tuple, dump_rows(plain).collect())) == Counter(map(tuple, dump_rows(read_landing_lines(spark, root)).collect()))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        dump_rows(plain).explain()
+    assert "Exchange" not in out.getvalue()
