@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pagetide.functions import (
@@ -93,3 +95,48 @@ def test_project_codes(spark):
     got = df.select("project_name", language().alias("l"), family().alias("f")).collect()
     assert [(r.project_name, r.l, r.f) for r in got] == codes
     assert spark.range(1).select(family(F.lit(None).cast("string"))).first()[0] is None
+
+
+def _python_parse(line: str):
+    """The dump-line rules written plainly in Python, to check the column expressions against."""
+    import re
+
+    fields = line.split(" ")
+
+    def field(i):
+        return fields[i] if i < len(fields) and fields[i] != "" else None
+
+    def count(v):
+        if v is None or not re.fullmatch(r"[+-]?[0-9]+", v):
+            return None
+        n = int(v)
+        return n if -(2**63) <= n < 2**63 else None
+
+    problem = None
+    if len(fields) != 4:
+        problem = "field_count"
+    elif fields[0] == "":
+        problem = "empty_project"
+    elif fields[1] == "":
+        problem = "empty_page"
+    elif count(fields[2]) is None:
+        problem = "bad_views"
+    elif count(fields[3]) is None:
+        problem = "bad_bytes"
+    return (field(0), field(1), count(field(2)), count(field(3))), problem
+
+
+TOKENS = ["en", "de.m", "Main_Page", '"Quoted', "Caf%C3%A9", "12", "-3", "+7", "0", "x", "1e5",
+          "99999999999999999999", "9223372036854775807", "9223372036854775808", "", "é"]
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(TOKENS), min_size=0, max_size=6), min_size=1, max_size=20))
+def test_line_parsing_matches_plain_rules(spark, token_lists):
+    lines = [" ".join(t) for t in token_lists]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = df.select(*dump_fields("line"), line_problem("line").alias("problem")).collect()
+    for r, line in zip(got, lines):
+        fields, problem = _python_parse(line)
+        assert tuple(r[:4]) == fields, line
+        assert r.problem == problem, line
