@@ -375,3 +375,33 @@ def hourly_share_shift(pv: DataFrame, project: str = "en", top: int = 50) -> Dat
     )
     ranked = top_k(shifted, desc("size") + asc("page_name", "ts"), top, "rank")
     return ranked.select("rank", "page_name", "ts", "share_prev", "share", "shift")
+
+
+def project_rank_changes(pv: DataFrame, top: int = 50) -> DataFrame:
+    """Projects whose rank by daily views moved most from one day to the next.
+
+    Each day ranks its projects (few and fixed, so one day's ranking is small),
+    then each project's ranks are compared across consecutive days.
+    """
+    daily = (
+        valid_hour_rows(pv.where(F.col("n_views").isNotNull() & F.col("project_name").isNotNull()))
+        .groupBy(F.to_date("ts").alias("date"), "project_name")
+        .agg(F.sum("n_views").alias("views"))
+    )
+    by_day = Window.partitionBy("date").orderBy(*desc("views"), *asc("project_name"))
+    ranked = daily.withColumn("day_rank", F.row_number().over(by_day).cast("bigint"))
+    by_project = Window.partitionBy("project_name").orderBy("date")
+    moves = (
+        ranked.select(
+            "project_name",
+            "date",
+            F.lag("date").over(by_project).alias("prev_date"),
+            F.lag("day_rank").over(by_project).alias("prev_rank"),
+            "day_rank",
+        )
+        .where(F.col("prev_date") == F.date_sub("date", 1))
+        .withColumn("change", F.col("prev_rank") - F.col("day_rank"))
+        .withColumn("size", F.abs("change"))
+    )
+    ranked_moves = top_k(moves, desc("size") + asc("project_name", "date"), top, "rank")
+    return ranked_moves.select("rank", "project_name", "date", "prev_rank", "day_rank", "change")

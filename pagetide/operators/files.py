@@ -157,6 +157,31 @@ def reissue_diff(lines: DataFrame, pv: DataFrame) -> DataFrame:
     return out.where(~F.col("old_views").eqNullSafe(F.col("new_views")))
 
 
+def redelivery_lag(lines: DataFrame) -> DataFrame:
+    """Per dump hour: how many files delivered it and how long its deliveries kept arriving.
+
+    Files are the ``.gz`` paths whose name is an hourly dump name with a real
+    hour; ``spread_minutes`` is the whole minutes from the first to the last
+    arrival of a file of that hour, across all landing folders.
+    """
+    files = lines.where(F.col("path").endswith(".gz")).groupBy("path").agg(F.max("modified").alias("modified"))
+    per_file = files.select("path", "modified", file_timestamp(base_name("path")).alias("ts")).where(
+        F.col("ts").isNotNull()
+    )
+    return (
+        per_file.groupBy("ts")
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.min("modified").alias("first_arrival"),
+            F.max("modified").alias("last_arrival"),
+        )
+        .withColumn(
+            "spread_minutes",
+            F.floor((F.unix_micros("last_arrival") - F.unix_micros("first_arrival")) / 60_000_000).cast("bigint"),
+        )
+    )
+
+
 def late_hour_corrections(lines: DataFrame, pv: DataFrame) -> DataFrame:
     """Per re-delivered hour and project: loaded and delivered rows and views, and the change.
 

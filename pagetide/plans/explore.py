@@ -213,6 +213,11 @@ def page_series_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return audit.page_series_gaps(read_pageviews(spark, folder))
 
 
+def project_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty largest day-to-day moves in the projects' ranking by views."""
+    return ops.project_rank_changes(read_pageviews(spark, folder), 50)
+
+
 def _section(df: DataFrame, section: str, label, value, position=None) -> DataFrame:
     pos = position if position is not None else F.lit(1).cast("bigint")
     return df.select(
@@ -414,3 +419,13 @@ SELECT page_name, first_ts, last_ts, observed_hours,
   (SELECT COUNT(*) FROM h WHERE h.ts BETWEEN s.first_ts AND s.last_ts) AS loaded_hours,
   (SELECT COUNT(*) FROM h WHERE h.ts BETWEEN s.first_ts AND s.last_ts) - observed_hours AS dip_hours
 FROM s"""
+PROJECT_RANK_CHANGES_SQL = f"""
+WITH d AS (SELECT CAST(ts AS DATE) AS date, project_name, SUM(n_views) AS views
+           FROM ({_sql.VALID_POINTS}) WHERE project_name IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY date ORDER BY views DESC, project_name ASC) AS day_rank FROM d),
+l AS (SELECT project_name, date, lag(date) OVER w AS prev_date, lag(day_rank) OVER w AS prev_rank, day_rank
+      FROM r WINDOW w AS (PARTITION BY project_name ORDER BY date))
+SELECT ROW_NUMBER() OVER (ORDER BY abs(prev_rank - day_rank) DESC, project_name ASC, date ASC) AS rank,
+  project_name, date, prev_rank, day_rank, prev_rank - day_rank AS change
+FROM l WHERE prev_date = date - INTERVAL 1 DAY
+QUALIFY rank <= 50"""

@@ -53,6 +53,11 @@ def reissue_diff(spark: SparkSession, folder: str) -> DataFrame:
     return ops.reissue_diff(read_dump_lines(spark, folder), read_pageviews(spark, folder))
 
 
+def redelivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and arrival spread per delivered dump hour."""
+    return ops.redelivery_lag(read_dump_lines(spark, folder))
+
+
 def late_hour_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Per re-delivered hour and project, how the delivery changes rows and views."""
     return ops.late_hour_corrections(read_dump_lines(spark, folder), read_pageviews(spark, folder))
@@ -145,3 +150,9 @@ SELECT COALESCE(o.year, n.year) AS year, COALESCE(o.month, n.month) AS month,
   COALESCE(n.v, 0) - COALESCE(o.v, 0) AS change
 FROM o FULL JOIN n ON o.year = n.year AND o.month = n.month AND o.day = n.day AND o.hour = n.hour
   AND o.project_name IS NOT DISTINCT FROM n.project_name"""
+REDELIVERY_LAG_SQL = f"""
+SELECT ts, COUNT(*) AS files, min(modified) AS first_arrival, max(modified) AS last_arrival,
+  CAST(floor((epoch_us(max(modified)) - epoch_us(min(modified))) / 60000000) AS BIGINT) AS spread_minutes
+FROM (SELECT path, max(modified) AS modified, {_sql.FILE_TS} AS ts FROM dump_lines
+      WHERE path LIKE '%.gz' GROUP BY path)
+WHERE ts IS NOT NULL GROUP BY ts"""
