@@ -135,13 +135,10 @@ def family_views(pv: DataFrame) -> DataFrame:
 
 def language_views(pv: DataFrame) -> DataFrame:
     """Views per language over all its families, and its share of all views."""
-    per_language = (
-        pv.where(F.col("project_name").isNotNull() & F.col("n_views").isNotNull())
-        .groupBy(language().alias("language"))
-        .agg(F.sum("n_views").alias("total_views"))
-    )
-    # Languages are few and fixed, so the grand total runs over one small partition.
-    grand = F.sum("total_views").over(Window.partitionBy())
+    counted = pv.where(F.col("project_name").isNotNull() & F.col("n_views").isNotNull())
+    per_language = counted.groupBy(language().alias("language")).agg(F.sum("n_views").alias("total_views"))
+    # The grand total is a scalar subquery: one more partial aggregation, no single-task step.
+    grand = counted.select(F.sum("n_views")).scalar()
     return per_language.withColumn("share", F.col("total_views") / grand)
 
 
