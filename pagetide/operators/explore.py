@@ -402,3 +402,17 @@ def project_rank_changes(pv: DataFrame, top: int = 50) -> DataFrame:
     )
     ranked_moves = top_k(moves, desc("size") + asc("project_name", "date"), top, "rank")
     return ranked_moves.select("rank", "project_name", "date", "prev_rank", "day_rank", "change")
+
+
+def weekday_profile(pv: DataFrame) -> DataFrame:
+    """Each project's weekly cycle: views by ISO day of week (1 Monday to 7 Sunday), averaged over the days observed."""
+    per_day = (
+        valid_hour_rows(pv.where(F.col("n_views").isNotNull()))
+        .groupBy("project_name", F.to_date("ts").alias("date"))
+        .agg(F.sum("n_views").alias("views"))
+    )
+    return (
+        per_day.groupBy("project_name", (F.weekday("date") + 1).alias("weekday"))
+        .agg(F.sum("views").alias("total_views"), F.count(F.lit(1)).alias("days"))
+        .withColumn("avg_views", F.col("total_views") / F.col("days"))
+    )

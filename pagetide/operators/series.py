@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.time import row_timestamp
@@ -182,3 +182,21 @@ def outlier_pages_ranked(points: DataFrame, k: float = 1.5, top: int = 50) -> Da
     order = desc("outliers") + asc("points", "page_name")
     ranked = top_k(per_page.where(F.col("outliers") > 0), order, top, "rank")
     return ranked.select("rank", "page_name", "outliers", "points")
+
+
+def outlier_bursts(points: DataFrame, k: float = 1.5) -> DataFrame:
+    """Runs of consecutive outlying hours of each page: start, end, length and peak count.
+
+    Outlying points are first reduced to one row per (page, hour); hours of a
+    run share ``ts - n hours`` where n numbers the page's outlying hours, so a
+    window over one page's outlying hours (bounded by the span) finds the runs.
+    """
+    hours = tukey_outliers(points, k).groupBy("page_name", "ts").agg(F.max("n_views").alias("peak"))
+    n = F.row_number().over(Window.partitionBy("page_name").orderBy("ts"))
+    runs = hours.withColumn("run", F.col("ts") - F.make_interval(hours=n))
+    return runs.groupBy("page_name", "run").agg(
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"),
+        F.count(F.lit(1)).alias("hours"),
+        F.max("peak").alias("peak_views"),
+    ).drop("run")

@@ -218,6 +218,11 @@ def project_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
     return ops.project_rank_changes(read_pageviews(spark, folder), 50)
 
 
+def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each project's average views by day of week."""
+    return ops.weekday_profile(read_pageviews(spark, folder))
+
+
 def _section(df: DataFrame, section: str, label, value, position=None) -> DataFrame:
     pos = position if position is not None else F.lit(1).cast("bigint")
     return df.select(
@@ -429,3 +434,8 @@ SELECT ROW_NUMBER() OVER (ORDER BY abs(prev_rank - day_rank) DESC, project_name
   project_name, date, prev_rank, day_rank, prev_rank - day_rank AS change
 FROM l WHERE prev_date = date - INTERVAL 1 DAY
 QUALIFY rank <= 50"""
+WEEKDAY_PROFILE_SQL = f"""
+SELECT project_name, CAST(isodow(date) AS INTEGER) AS weekday, CAST(SUM(views) AS BIGINT) AS total_views,
+  COUNT(*) AS days, SUM(views) / COUNT(*) AS avg_views
+FROM (SELECT project_name, CAST(ts AS DATE) AS date, SUM(n_views) AS views FROM ({_sql.VALID_POINTS}) GROUP BY 1, 2)
+GROUP BY 1, 2"""

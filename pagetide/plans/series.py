@@ -81,6 +81,11 @@ def outlier_pages_ranked(spark: SparkSession, folder: str) -> DataFrame:
     return ops.outlier_pages_ranked(_points(spark, folder), K, 50)
 
 
+def outlier_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive outlying hours per page."""
+    return ops.outlier_bursts(_points(spark, folder), K)
+
+
 def approx_page_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles per page."""
     return sketches.approx_page_quartiles(_points(spark, folder))
@@ -119,3 +124,8 @@ c AS (SELECT p.page_name, COUNT(*) FILTER (WHERE p.n_views < f.lo OR p.n_views >
 SELECT ROW_NUMBER() OVER (ORDER BY outliers DESC, points ASC, page_name ASC NULLS LAST) AS rank,
   page_name, outliers, points
 FROM c WHERE outliers > 0 QUALIFY rank <= 50"""
+OUTLIER_BURSTS_SQL = f"""
+WITH o AS (SELECT page_name, ts, max(n_views) AS peak FROM ({_sql.outliers(_VALID, ['page_name'])}) GROUP BY 1, 2),
+r AS (SELECT *, ts - to_hours(ROW_NUMBER() OVER (PARTITION BY page_name ORDER BY ts)) AS run FROM o)
+SELECT page_name, min(ts) AS start_ts, max(ts) AS end_ts, COUNT(*) AS hours, max(peak) AS peak_views
+FROM r GROUP BY page_name, run"""
