@@ -88,3 +88,18 @@ def test_matches_numpy_and_larger_k_never_adds(spark, pages, k):
             want[page] = flagged
     assert {p: sorted(v) for p, v in got.items()} == want
     assert wider <= sum(len(v) for v in want.values())
+
+
+def test_outlier_bursts_group_consecutive_hours(spark):
+    # Hours 0-19 hold 5; hours 20, 21 and 23 spike (23 twice, from two projects): two runs.
+    counts = [5] * 20 + [500, 600, 5, 700]
+    rows = [("p", T0 + dt.timedelta(hours=i), v) for i, v in enumerate(counts)]
+    rows.append(("p", T0 + dt.timedelta(hours=23), 650))
+    pts = spark.createDataFrame(rows, "page_name string, ts timestamp_ntz, n_views bigint")
+    got = sorted(
+        (r.start_ts, r.end_ts, r.hours, r.peak_views) for r in series.outlier_bursts(pts).collect()
+    )
+    assert got == [
+        (T0 + dt.timedelta(hours=20), T0 + dt.timedelta(hours=21), 2, 600),
+        (T0 + dt.timedelta(hours=23), T0 + dt.timedelta(hours=23), 1, 700),
+    ]
