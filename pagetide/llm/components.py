@@ -1,0 +1,38 @@
+"""Connected components of a graph given as a DataFrame of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pagetide.llm._tables import written
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(node, root)`` for every node of ``links(a, b)``; the root is the smallest node it reaches.
+
+    Each round first hangs the larger neighbours of a node below the smallest
+    one, then the smaller ones, until every node hangs directly below its
+    root. The number of rounds grows with the logarithm of the longest path.
+    Links to itself and repeated links do no harm; nulls are dropped.
+    """
+    links = written(
+        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+        "links",
+    )
+    before = None
+    while (state := _state(links)) != before:
+        before = state
+        both = links.union(links.select("b", "a"))
+        smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = large.where("a <> b").distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = written(small.where("a <> b").union(lowest.select("a", "m")).distinct(), "links")
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(links.select("b", "b").distinct())
+
+
+def _state(links: DataFrame) -> tuple:
+    """Count and order-free checksum of the links."""
+    return tuple(links.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.hash("a", "b").cast("long"))).first())
