@@ -70,3 +70,12 @@ def runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of true values."""
     edges = np.flatnonzero(np.diff(np.concatenate(([False], mask, [False])).astype(np.int8)))
     return edges[::2], edges[1::2]
+
+
+def byte_grams(data: np.ndarray, size: int, bits: int) -> np.ndarray:
+    """A bucket of ``bits`` bits for each run of ``size`` bytes (at most 4), by its first byte."""
+    n = max(0, len(data) - size + 1)
+    code = np.full(n, size, np.uint32)
+    for i in range(size):
+        code = (code * np.uint32(0x01000193)) ^ data[i : i + n]
+    return (code * np.uint32(0x9E3779B1)) >> np.uint32(32 - bits)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.llm import decontamination, simhash
+from pagetide.llm import decontamination, language, packing, quality, sharding, simhash
+from pagetide.llm._folds import held_out
 from pagetide.llm._tables import text_key
 from pagetide.sources import read_table
 
@@ -34,3 +37,38 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id of its near-duplicate group."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, max_bits=3)
     return found.select(F.col("id").alias("doc_id"), "fingerprint", "component_id")
+
+
+QUALITY_THRESHOLD = 0.3
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of good quality, learned from the labelled documents."""
+    docs = read_table(spark, folder, "documents")
+    model = quality.train_quality(docs, read_table(spark, folder, "labels"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from texts with a known one."""
+    docs = read_table(spark, folder, "documents")
+    found = docs.select("doc_id", held_out().alias("held_out"), language.train_language(docs).predict(F.col("text")).alias("best"))
+    return found.select("doc_id", "held_out", F.col("best.lang").alias("lang_pred"), F.col("best.score").alias("score"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 40 shards by a uniform shuffle; shard sizes differ by one row at most."""
+    text = F.coalesce("text", F.lit(""))
+    sizes = read_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    placed = sharding.uniform_shards(sizes, 40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents in sequences of 2,048 tokens; ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer, 2048)
+    return packed.withColumn("length", F.col("length").cast("long"))
