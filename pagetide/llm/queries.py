@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.llm import decontamination, language, packing, quality, sharding, simhash
+from pagetide.llm import decontamination, fingerprints, language, lines, packing, quality, secrets, sharding, simhash
 from pagetide.llm._folds import held_out
 from pagetide.llm._tables import text_key
 from pagetide.sources import read_table
@@ -72,3 +72,35 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     packed = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer, 2048)
     return packed.withColumn("length", F.col("length").cast("long"))
+
+
+def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without three-line passages that an earlier document, or the same one, holds."""
+    kept = lines.remove_repeated_lines(read_table(spark, folder, "documents"), window=3)
+    return kept.select("doc_id", "n_lines", "n_removed_lines", "text")
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of secrets of known forms and of random strings."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
+    known = F.filter("spans", lambda s: s["order"] < len(secrets.FORMS))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, ("assign", "access", "hex", "random")), F.sha2(joined(known), 256).alias("base_sha256"), joined("spans").alias("spans")
+    )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, that of an edited version, and its likeness to that and to the next document."""
+    found = fingerprints.edited_fingerprints(read_table(spark, folder, "documents"))
+    own = F.col("signature")
+    return found.select(
+        F.col("id").alias("doc_id"),
+        F.col("n_chars").cast("long").alias("n_chars"),
+        "edited_sha256",
+        fingerprints.as_text(own).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_signature")).alias("edited_fingerprint"),
+        fingerprints.likeness(own, F.col("edited_signature")).alias("near_edited"),
+        fingerprints.likeness(own, F.col("next_signature")).alias("near_next"),
+    )
