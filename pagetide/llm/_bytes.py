@@ -79,3 +79,9 @@ def byte_grams(data: np.ndarray, size: int, bits: int) -> np.ndarray:
     for i in range(size):
         code = (code * np.uint32(0x01000193)) ^ data[i : i + n]
     return (code * np.uint32(0x9E3779B1)) >> np.uint32(32 - bits)
+
+
+def fixed_grams(hashes: SpanHash, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` bytes of a buffer."""
+    n = len(hashes.sums) - size
+    return mixed((hashes.sums[size:] - hashes.sums[:n]) * SpanHash._inverses[:n]) if n > 0 else np.zeros(0, np.uint64)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.llm import decontamination, fingerprints, language, lines, packing, quality, secrets, sharding, simhash
+from pagetide.llm import decontamination, fingerprints, language, lines, packing, quality, repeats, secrets, sharding, simhash
 from pagetide.llm._folds import held_out
 from pagetide.llm._tables import text_key
 from pagetide.sources import read_table
@@ -104,3 +104,19 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         fingerprints.likeness(own, F.col("edited_signature")).alias("near_edited"),
         fingerprints.likeness(own, F.col("next_signature")).alias("near_next"),
     )
+
+
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without 200-byte strings that occur more than once."""
+    docs = read_table(spark, folder, "documents")
+    cut = repeats.remove_repeats(docs, length=200).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    text = F.coalesce("text", F.lit(""))
+    whole = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.xxhash64("text").alias("text_hash"), F.sha2(text, 256).alias("whole"))
+    none = F.lit(0).cast("long")
+    return whole.join(cut, "text_hash", "left").select(
+        "doc_id",
+        "n_bytes",
+        F.coalesce("n_removed", none).alias("n_removed"),
+        F.coalesce("n_spans", none).alias("n_spans"),
+        F.coalesce("kept_sha256", "whole").alias("kept_sha256"),
+    )
