@@ -99,16 +99,16 @@ def train_language(
     sample = spread_sample(known, "lang", "_id", per_language)
 
     def sets(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.unique(s).astype(np.int32) for _, s in _spectra(texts)], dtype=object)
+        return pd.Series([np.unique(s).astype("<i4").tobytes() for _, s in _spectra(texts)], dtype=object)
 
     texts = docs.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("text is not null")
-    rows = texts.join(F.broadcast(sample), ["_id", "lang"]).select("_id", "lang", F.pandas_udf(sets, "array<int>")("text").alias("s")).collect()
+    rows = texts.join(F.broadcast(sample), ["_id", "lang"]).select("_id", "lang", F.pandas_udf(sets, "binary")("text").alias("s")).collect()
     rows.sort(key=lambda r: (r.lang, r["_id"], r.s))
     languages = sorted({r.lang for r in rows})
     if not languages:
         return LanguageModel([], np.zeros((1 << BITS, 0), np.float32))
     rows = [r for lang in languages for r in [x for x in rows if x.lang == lang][:per_language]]
-    inputs = _presence([np.array(r.s, np.int64) for r in rows])
+    inputs = _presence([np.frombuffer(r.s, "<i4") for r in rows])
     chosen = [i for lang in languages for i in [k for k, r in enumerate(rows) if r.lang == lang][:landmarks]]
     targets = np.array([[1.0 if r.lang == lang else -1.0 for lang in languages] for r in rows])
     return LanguageModel(languages, fit_ridge(inputs, inputs[chosen], targets))

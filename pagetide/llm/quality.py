@@ -98,12 +98,12 @@ def train_quality(
 
     def bags(texts: pd.Series) -> pd.DataFrame:
         found = [np.unique(f, return_counts=True) for _, f in _features(texts)]
-        return pd.DataFrame({"features": [f.astype(np.int32) for f, _ in found], "shares": [(n / n.sum()).astype(np.float32) for _, n in found]})
+        return pd.DataFrame({"features": [f.astype("<i4").tobytes() for f, _ in found], "shares": [(n / n.sum()).astype("<f4").tobytes() for _, n in found]})
 
-    bag = F.pandas_udf(bags, "features array<int>, shares array<float>")
+    bag = F.pandas_udf(bags, "features binary, shares binary")
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "_id")
     rows = texts.orderBy(F.xxhash64("_id"), "_id", "text").limit(2 * per_label).select("label", bag("text").alias("bag")).collect()
     if not rows:
         return QualityModel(np.zeros(1 << BITS, np.float32))
-    inputs = [(np.array(r.bag.features), np.array(r.bag.shares, np.float32)) for r in rows]
+    inputs = [(np.frombuffer(r.bag.features, "<i4"), np.frombuffer(r.bag.shares, "<f4")) for r in rows]
     return QualityModel(train_network(inputs, np.array([r.label for r in rows])))
