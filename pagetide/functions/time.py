@@ -21,7 +21,7 @@ def hour_timestamp(year, month, day, hour) -> Column:
     """
     parts = [_col(c) for c in (year, month, day, hour)]
     # One pattern over the joined parts; concat_ws skips a NULL part, which then fails it.
-    all_digits = F.concat_ws("-", *parts).rlike(r"^[0-9]+-[0-9]+-[0-9]+-[0-9]+$")
+    all_digits = F.concat_ws("-", *parts).rlike(r"^[0-9]+-[0-9]+-[0-9]+-[0-9]+\z")
     ints = [p.try_cast("int") for p in parts]
     ts = F.try_make_timestamp_ntz(*ints, F.lit(0), F.lit(0))
     return F.when(all_digits, ts)

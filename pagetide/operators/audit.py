@@ -44,8 +44,12 @@ def missing_hours(pv: DataFrame) -> DataFrame:
     """
     hours = pv.select(row_timestamp().alias("ts")).where(F.col("ts").isNotNull()).distinct()
     span = hours.agg(F.min("ts").alias("first"), F.max("ts").alias("last")).select(
-        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("ts")
-    )
+        "first", "last", F.explode(F.sequence(F.to_date("first"), F.to_date("last"))).alias("day")
+    ).withColumn("day", F.col("day").cast("timestamp_ntz"))
+    # Days first: one array of all hours would be large if a stray row lies centuries ahead.
+    span = span.select(
+        "first", "last", F.explode(F.sequence("day", F.col("day") + F.expr("INTERVAL 23 HOUR"), F.expr("INTERVAL 1 HOUR"))).alias("ts")
+    ).where("ts between first and last").select("ts")
     return span.join(hours, "ts", "left_anti")
 
 

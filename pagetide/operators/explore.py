@@ -139,7 +139,7 @@ def language_views(pv: DataFrame) -> DataFrame:
     per_language = counted.groupBy(language().alias("language")).agg(F.sum("n_views").alias("total_views"))
     # The grand total is a scalar subquery: one more partial aggregation, no single-task step.
     grand = counted.select(F.sum("n_views")).scalar()
-    return per_language.withColumn("share", F.col("total_views") / grand)
+    return per_language.withColumn("share", F.try_divide("total_views", grand))
 
 
 # ---------------------------------------------------------------- sums and rankings
@@ -357,7 +357,7 @@ def hourly_share_shift(pv: DataFrame, project: str = "en", top: int = 50) -> Dat
     per_page = rows.groupBy("page_name", "ts").agg(F.sum("n_views").alias("views"))
     per_hour = rows.groupBy("ts").agg(F.sum("n_views").alias("project_views"))
     shares = per_page.join(per_hour, "ts").withColumn(
-        "share", F.col("views") / F.col("project_views")
+        "share", F.try_divide("views", "project_views")
     )
     w = Window.partitionBy("page_name").orderBy("ts")
     steps = shares.select(

@@ -88,7 +88,7 @@ def late_file_audit(lines: DataFrame, delay_minutes: int = 120) -> DataFrame:
     files = lines.groupBy("path").agg(F.max("modified").alias("modified"))
     name = base_name("path")
     ts = file_timestamp(name)
-    start_utc = F.to_utc_timestamp(ts.cast("timestamp"), F.current_timezone())
+    start_utc = F.try_make_timestamp(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.lit(0), F.lit(0), F.lit("UTC"))
     late_us = F.unix_micros("modified") - F.unix_micros(start_utc) - F.lit(3600 * 1_000_000)
     return (
         files.select("path", ts.alias("ts"), "modified", late_us.alias("late_us"))

@@ -25,21 +25,21 @@ def read_landing_lines(
 ) -> DataFrame:
     """Lines of every file below ``root``: path, modified, line_no, line.
 
-    Gzip files are decompressed by their extension. Each gzip file is read
-    whole by one task, in order, so its line numbers follow from the scan's
-    row ids. ``glob`` keeps only base names matching it (``pathGlobFilter``);
+    Gzip files are decompressed by their extension. Lines are numbered
+    by the place of their split in the file and the scan's row ids, so large
+    files may be split. ``glob`` keeps only base names matching it (``pathGlobFilter``);
     ``strip_prefix`` removes a leading part of each file path. Numbering
     groups the lines by file (a shuffle); loads do not need it and can pass
     ``numbered=False`` to get ``line_no`` as NULL without that shuffle.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     raw = reader.text(root).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified"),
-        F.monotonically_increasing_id().alias("row_id"),
+        F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")).alias("row_id"),
     )
     if not numbered:
         raw = raw.withColumn("row_id", F.lit(None).cast("bigint"))
@@ -49,7 +49,7 @@ def read_landing_lines(
 
 def with_line_numbers(raw: DataFrame, strip_prefix: str | None = None, numbered: bool = True) -> DataFrame:
     """Number each file's lines from 1, given scan row ids that increase along a file."""
-    first = F.min("row_id").over(Window.partitionBy("path")) if numbered else F.lit(None).cast("bigint")
+    line_no = F.row_number().over(Window.partitionBy("path").orderBy("row_id")) if numbered else F.lit(None)
     path = F.col("path")
     if strip_prefix:
         path = F.when(
@@ -58,7 +58,7 @@ def with_line_numbers(raw: DataFrame, strip_prefix: str | None = None, numbered:
     return raw.select(
         path.alias("path"),
         "modified",
-        (F.col("row_id") - first + 1).alias("line_no"),
+        line_no.cast("bigint").alias("line_no"),
         "line",
     )
 

@@ -14,21 +14,21 @@ def landing_stream(
     spark: SparkSession,
     root: str,
     max_files_per_trigger: int | None = None,
-    max_file_age: str = "3650d",
     strip_prefix: str | None = None,
 ) -> DataFrame:
     """Streaming lines of every file below ``root``: line, path, modified.
 
     New files are taken oldest first (by modification time), each exactly
-    once per checkpoint. ``max_file_age`` is wide so that a file arriving long
-    after its hour is still read, never dropped. ``strip_prefix`` removes a
+    once per checkpoint. No file is too old to be read, however late it
+    arrives. Lines end at line feeds only. ``strip_prefix`` removes a
     leading part of each path, such as the landing root.
     """
     reader = (
         spark.readStream.format("text")
         .option("recursiveFileLookup", "true")
         .option("latestFirst", "false")
-        .option("maxFileAge", max_file_age)
+        .option("maxFileAge", "100000d")
+        .option("lineSep", "\n")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -56,7 +56,7 @@ def test_landing_files_round_trip(spark, one_dir_per_file):
     assert lines.count() == 19
     numbered = {(os.path.basename(r.path), r.line_no): r.line for r in lines.collect()}
     assert numbered[("pageviews-20160101-000000.gz", 8)] == "en  5 0"
-    assert numbered[("pageviews-20160101-010000.gz", 2)] == "en Champagne 30 0"
+    assert numbered[("pageviews-20160101-010000.gz", 2)] == "en Champagne 30 0\r"
     rows = dump_rows(lines)
     assert rows.count() == 18
     per_project = {r.project_name: r["count"] for r in rows.groupBy("project_name").count().collect()}
