@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import json
-import os
-import re
 from collections import defaultdict
 from zlib import crc32
 
@@ -16,35 +14,37 @@ from pyspark.sql import functions as F
 from pagetide.llm._tables import written
 
 PIECE = "struct<piece:int,start:long,length:int,ids_crc32:long>"
-#: A blank before one of these characters always starts a token of its own with byte-level BPE.
-BREAK = re.compile("(?= [!-~¡-ᙿ])")
-CACHED = 300_000
+#: How byte-level BPE splits text before it merges bytes.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
-def _pieces(tokenizer_json: str, size: int, end_id: int):
+def byte_ranks(model: dict) -> dict[bytes, int]:
+    """The tokens of a byte-level BPE ``model`` as bytes, with their ids.
+
+    Such files write each byte as a printable character: Latin letters and signs stand for themselves, and
+    the other bytes, in order, for the characters from U+0100 on. Merges must rank as their results' ids do.
+    """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+    merged = [model["vocab"]["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
+    if merged != sorted(set(merged)):
+        raise ValueError("the ids of merged tokens must follow the order of merges")
+    ids = {*merged, *(model["vocab"][c] for c in byte)}
+    return {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if i in ids}
+
+
+def _pieces(ranks: dict[bytes, int], size: int, end_id: int):
     """A function from texts to their pieces of at most ``size`` tokens."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    end, known = np.uint32(end_id).tobytes(), {}
-
-    def ids(text: str) -> bytes:
-        words = BREAK.split(text)
-        if new := list({w for w in words if w not in known}):
-            if len(known) > CACHED:
-                known.clear()
-                new = list(set(words))
-            for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words)) + end
+    from tiktoken import Encoding
+
+    encoding = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def pieces(text: str | None) -> list[dict]:
-        found = ids(text or "")
-        n = len(found) // 4
+        ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end_id).astype("<u4")
+        n = len(ids)
         cuts = [0, *range(n % size or size, n, size), n]
-        return [{"piece": i, "start": a, "length": b - a, "ids_crc32": crc32(found[4 * a : 4 * b])} for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+        return [{"piece": i, "start": a, "length": b - a, "ids_crc32": crc32(ids[a:b])} for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
 
     return pieces
 
@@ -57,13 +57,13 @@ def token_pieces(text: Column, tokenizer_file: str, size: int, end_id: int = 0)
     read once and travels with the job.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        content = file.read()
-    settings = json.loads(content)
+        settings = json.load(file)
     if settings["model"]["type"] != "BPE" or settings["normalizer"] or settings["pre_tokenizer"] != {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}:
         raise ValueError("only plain byte-level BPE tokenizers are supported")
+    ranks = byte_ranks(settings["model"])
 
     def batches(parts):
-        pieces = _pieces(content, size, end_id)
+        pieces = _pieces(ranks, size, end_id)
         for texts in parts:
             yield pd.Series([pieces(t) for t in texts], dtype=object)
 
