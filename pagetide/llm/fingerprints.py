@@ -87,9 +87,13 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     document, with one row in the result.
     """
     keyed = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    keyed = keyed.select(F.struct(F.col("id"), F.xxhash64("text").alias("hash")).alias("key"), "text")
-    order = next_rows(keyed.select("key.*", F.length("text").alias("n_chars")).distinct(), ["id", "hash"])
-    links = written(order.select(F.struct("id", "hash").alias("key"), "n_chars", F.floor(F.col("n_chars") / 4).cast("int").alias("taken"), "next"), "neighbours")
+    keyed = keyed.withColumn("hash", F.xxhash64("text"))
+    # One string names a document. Spark then deals texts by it once; a struct with a nullable id would be dealt anew for every step.
+    key = lambda at: F.concat_ws(" ", f"{at}id", f"{at}hash")
+    order = next_rows(keyed.select("id", "hash", F.length("text").alias("n_chars")).distinct(), ["id", "hash"])
+    taken = F.floor(F.col("n_chars") / 4).cast("int").alias("taken")
+    links = written(order.select("id", key("").alias("key"), "n_chars", taken, key("next.").alias("next")), "neighbours")
+    keyed = keyed.select(key("").alias("key"), "text")
 
     given = (
         keyed.join(links.select(F.col("next").alias("key"), F.col("key").alias("to"), "taken"), "key")
@@ -104,8 +108,6 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     of = lambda version: F.max(F.when(F.col("version") == version, F.col("signature")))
     found = both.groupBy("key").agg(of(0).alias("signature"), of(1).alias("edited_signature"))
     digests = edited.select("key", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
-    marked = written(digests.join(found, "key", "left").join(links.select("key", "next"), "key"), "fingerprints")
+    marked = written(digests.join(found, "key", "left").join(links.select("key", "id", "next"), "key"), "fingerprints")
     following = marked.select(F.col("key").alias("next"), F.col("signature").alias("next_signature"))
-    return marked.join(following, "next").select(
-        F.col("key.id").alias("id"), "n_chars", "edited_sha256", "signature", "edited_signature", "next_signature"
-    )
+    return marked.join(following, "next").select("id", "n_chars", "edited_sha256", "signature", "edited_signature", "next_signature")
