@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from pagetide.plans import explore, files, loads, series
+from pagetide.plans import explore, files, loads, series, traffic
 from tests.compare import assert_same
 
 
 def _cases():
-    for module in (explore, series, files, loads):
+    for module in (explore, series, files, loads, traffic):
         for attr in sorted(dir(module)):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[: -len("_SQL")].lower()
