@@ -137,8 +137,9 @@ def reissue_diff(lines: DataFrame, pv: DataFrame) -> DataFrame:
     """For delivered hours already loaded: page counts that the new delivery changes, adds or removes.
 
     Per (hour, project, page), ``old_views`` sums the loaded counts and
-    ``new_views`` the delivered ones (NULL when that side has no row); pairs
-    whose two sums differ are returned, NULL counting as a value.
+    ``new_views`` the delivered ones: 0 when no count of that side is readable, NULL
+    when that side has no row. Pairs whose two sums differ are returned, NULL
+    counting as a value, so added and removed pages always appear.
     """
     keys = [*TIME_PARTS, "project_name", "page_name"]
     batch = dump_rows(lines).where(F.col("year").isNotNull())
@@ -150,10 +151,10 @@ def reissue_diff(lines: DataFrame, pv: DataFrame) -> DataFrame:
     new = (
         batch.join(reissued, TIME_PARTS, "left_semi")
         .groupBy(*keys)
-        .agg(F.sum("n_views").alias("new_views"), F.lit(True).alias("in_new"))
+        .agg(F.coalesce(F.sum("n_views"), F.lit(0)).alias("new_views"))
     )
-    old = old_rows.groupBy(*keys).agg(F.sum("n_views").alias("old_views"), F.lit(True).alias("in_old"))
-    out = _both_sides(old, new, keys, "in_old").select(*keys, "old_views", "new_views")
+    old = old_rows.groupBy(*keys).agg(F.coalesce(F.sum("n_views"), F.lit(0)).alias("old_views"))
+    out = _both_sides(old, new, keys, "old_views").select(*keys, "old_views", "new_views")
     return out.where(~F.col("old_views").eqNullSafe(F.col("new_views")))
 
 

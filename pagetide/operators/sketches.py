@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.operators.series import PAGE, fences_from_quartiles, tukey_outliers
+from pagetide.operators.series import PAGE, fences_from_quartiles, null_safe_join
 
 
 def approx_page_quartiles(points: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -21,9 +21,10 @@ def approx_page_quartiles(points: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 
 def approx_tukey_outliers(points: DataFrame, k: float = 1.5, accuracy: int = 1000) -> DataFrame:
-    """Tukey outliers per page against fences from approximate quartiles."""
+    """Tukey outliers per page against fences from approximate quartiles, without a histogram of exact counts."""
     fences = fences_from_quartiles(approx_page_quartiles(points, accuracy), k)
-    return tukey_outliers(points, k, PAGE, fences=fences)
+    outside = null_safe_join(points, fences.select(*PAGE, "lo", "hi"), PAGE).where("n_views < lo OR n_views > hi")
+    return outside.select(*points.columns)
 
 
 def approx_distinct_pages(pv: DataFrame, rsd: float = 0.01) -> DataFrame:

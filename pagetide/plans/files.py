@@ -108,9 +108,9 @@ REISSUE_DIFF_SQL = f"""
 WITH b AS (SELECT * FROM ({_sql.DUMP_ROWS}) WHERE year IS NOT NULL),
 h AS (SELECT DISTINCT year, month, day, hour FROM b
       INTERSECT SELECT DISTINCT year, month, day, hour FROM pageviews),
-n AS (SELECT year, month, day, hour, project_name, page_name, CAST(SUM(n_views) AS BIGINT) AS v
+n AS (SELECT year, month, day, hour, project_name, page_name, CAST(COALESCE(SUM(n_views), 0) AS BIGINT) AS v
       FROM b SEMI JOIN h USING (year, month, day, hour) GROUP BY ALL),
-o AS (SELECT year, month, day, hour, project_name, page_name, CAST(SUM(n_views) AS BIGINT) AS v
+o AS (SELECT year, month, day, hour, project_name, page_name, CAST(COALESCE(SUM(n_views), 0) AS BIGINT) AS v
       FROM pageviews SEMI JOIN h USING (year, month, day, hour) GROUP BY ALL)
 SELECT COALESCE(o.year, n.year) AS year, COALESCE(o.month, n.month) AS month,
   COALESCE(o.day, n.day) AS day, COALESCE(o.hour, n.hour) AS hour,

@@ -89,7 +89,7 @@ def daily_summary(pv: DataFrame) -> DataFrame:
 
 def create_summary(fact: FactTable, table: str) -> None:
     """Build the daily summary table from scratch, partitioned by date."""
-    daily_summary(fact.read()).write.format("parquet").partitionBy("date").saveAsTable(table)
+    daily_summary(fact.read()).hint("rebalance", "date").write.format("parquet").partitionBy("date").saveAsTable(table)
 
 
 def merge_into_summary(staged_batch: DataFrame, fact: FactTable, table: str) -> None:
@@ -114,7 +114,7 @@ def merge_into_summary(staged_batch: DataFrame, fact: FactTable, table: str) ->
     before = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        fresh.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+        fresh.select(*spark.table(table).columns).hint("rebalance", "date").write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, before)
 

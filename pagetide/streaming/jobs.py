@@ -74,19 +74,25 @@ def _hour_key() -> Column:
     return F.concat(F.lit("h"), F.date_format("ts", "yyyyMMddHH"))
 
 
-def _add_partials(sums: DataFrame, partials_dir: str, batch_id: int) -> list[str]:
-    """Write one micro-batch's per-hour partial sums under ``batch=N``; return the hours touched.
+def _add_partials(sums: DataFrame, partials_dir: str, batch_id: int) -> DataFrame | None:
+    """Add one micro-batch's partial sums; return all partial sums of the hours it touched, if any.
 
-    The folder belongs to the batch and is overwritten when the batch is
-    replayed, so a partial never counts twice. The hours of one micro-batch
-    are bounded by the files it holds.
+    Sums lie under ``hour_key=H/batch=N``. A replayed batch holds the same files and
+    so overwrites its own folders, and a partial never counts twice. Only the
+    folders of touched hours are listed, so a batch costs the same however long
+    the stream has run. The hours are bounded by the files of the batch.
     """
-    spark = sums.sparkSession
-    folder = f"{partials_dir}/batch={batch_id}"
-    sums.write.mode("overwrite").partitionBy("hour_key").parquet(folder)
-    # A batch without dump rows writes no files, so read back with the known schema.
-    written = spark.read.schema(sums.schema).parquet(folder)
-    return [r.hour_key for r in written.select("hour_key").distinct().collect()]
+    parts = sums.withColumn("batch", F.lit(batch_id)).persist()
+    try:
+        touched = [r.hour_key for r in parts.select("hour_key").distinct().collect()]
+        if not touched:
+            return None
+        writer = parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("hour_key", "batch").parquet(partials_dir)
+    finally:
+        parts.unpersist()
+    reader = sums.sparkSession.read.schema(parts.schema).option("basePath", partials_dir)
+    return reader.parquet(*(f"{partials_dir}/hour_key={hour}" for hour in touched))
 
 
 def _replace_hours(result: DataFrame, out_dir: str) -> None:
@@ -104,13 +110,12 @@ def stream_hourly_project_views(
 ) -> StreamingQuery:
     """Keep per-(project, hour) rows and views current as files arrive, late files included.
 
-    Each micro-batch adds its partial sums under ``work_dir/partials/batch=N``
+    Each micro-batch adds its partial sums to its hours' folders in ``work_dir/partials``
     and recomputes only the hours it touched, overwriting those hours'
     partitions of ``work_dir/totals``. No streaming state is kept, so nothing
     grows with the age of the stream, and the work of a batch follows the
     hours it touched.
     """
-    spark = lines.sparkSession
     partials_dir = f"{work_dir}/partials"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -121,13 +126,11 @@ def stream_hourly_project_views(
             .agg(F.count(F.lit(1)).alias("rows"), F.sum("n_views").alias("views"))
             .withColumn("hour_key", _hour_key())
         )
-        touched = _add_partials(sums, partials_dir, batch_id)
-        if not touched:
+        partials = _add_partials(sums, partials_dir, batch_id)
+        if partials is None:
             return
         totals = (
-            spark.read.parquet(partials_dir)
-            .where(F.col("hour_key").isin(touched))
-            .groupBy("hour_key", "project_name", "ts")
+            partials.groupBy("hour_key", "project_name", "ts")
             .agg(
                 F.sum("rows").alias("rows"),
                 F.coalesce(F.sum("views"), F.lit(0)).alias("total_views"),
@@ -143,11 +146,10 @@ def stream_top_pages_hourly(
 ) -> StreamingQuery:
     """Per hour, the ``k`` (project, page) pairs with the most views, updated as files arrive.
 
-    Each micro-batch adds its per-(hour, project, page) sums under
-    ``work_dir/partials/batch=N`` and recomputes the ranking only for the hours
+    Each micro-batch adds its per-(hour, project, page) sums to its hours' folders in
+    ``work_dir/partials`` and recomputes the ranking only for the hours
     it touched, overwriting those hours' partitions of ``work_dir/top``.
     """
-    spark = lines.sparkSession
     partials_dir = f"{work_dir}/partials"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -158,13 +160,11 @@ def stream_top_pages_hourly(
             .agg(F.sum("n_views").alias("views"))
             .withColumn("hour_key", _hour_key())
         )
-        touched = _add_partials(sums, partials_dir, batch_id)
-        if not touched:
+        partials = _add_partials(sums, partials_dir, batch_id)
+        if partials is None:
             return
         hours = (
-            spark.read.parquet(partials_dir)
-            .where(F.col("hour_key").isin(touched))
-            .groupBy("hour_key", "ts", "project_name", "page_name")
+            partials.groupBy("hour_key", "ts", "project_name", "page_name")
             .agg(F.sum("views").alias("views"))
         )
         w = Window.partitionBy("ts").orderBy(*desc("views"), *asc("project_name", "page_name"))
