@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,6 +88,41 @@ def project_share_of_language(pv: DataFrame) -> DataFrame:
     return daily.withColumn("language_views", total).withColumn("share", F.try_divide("daily_views", "language_views"))
 
 
+def forecast_project_views(pv: DataFrame, day: dt.date, days: int = 7) -> DataFrame:
+    """Expected views of each project in each hour of ``day``, from the rows before it.
+
+    The forecast is the mean of ``ln(1 + views)`` over the same hour of the last
+    ``days`` days, turned back into views; on this scale one spike counts little. An hour that
+    was loaded without the project counts as 0 views, and an hour that was not loaded at
+    all does not count. Hours of the day that none of these days has take the mean
+    over all their hours. Every project with a usable row before ``day`` has 24 rows.
+    """
+    start, first = F.lit(day).cast("timestamp_ntz"), F.lit(day - dt.timedelta(days=days)).cast("timestamp_ntz")
+    rows = (
+        pv.select(*FACT_COLUMNS)
+        .where(F.col("project_name").isNotNull() & F.col("n_views").isNotNull())
+        .withColumn("ts", row_timestamp())
+        .where(F.col("ts") < start)
+        .distinct()
+    )
+    hourly = rows.groupBy("project_name", "ts").agg(F.sum("n_views").alias("views"))
+    recent = hourly.withColumn("level", F.when(F.col("ts") >= first, F.log1p(F.greatest("views", F.lit(0)))))
+    at = lambda hour, value: F.when(F.hour("ts") == hour, value)
+    loaded = recent.where("level IS NOT NULL").select("ts").distinct()
+    # One row: how many of the last days have each hour.
+    hours = loaded.agg(F.array(*(F.count(at(h, F.lit(1))) for h in range(24))).alias("n"), F.count("ts").alias("all"))
+    n = hours.select(F.struct("n", "all")).scalar()
+    levels = recent.groupBy("project_name").agg(
+        F.array(*(F.coalesce(F.sum(at(h, F.col("level"))), F.lit(0.0)) for h in range(24))).alias("sums"),
+        F.coalesce(F.sum("level"), F.lit(0.0)).alias("sum"),
+    )
+    usual = F.coalesce(F.try_divide("sum", n["all"]), F.lit(0.0))
+    mean = F.coalesce(F.try_divide("level", F.get(n["n"], F.col("hour"))), usual)
+    return levels.select("project_name", "sum", F.posexplode("sums").alias("hour", "level")).select(
+        "project_name", (start + F.make_dt_interval(hours=F.col("hour"))).alias("ts"), F.expm1(mean).alias("forecast")
+    )
+
+
 def first_seen_pages(lines: DataFrame, pv: DataFrame) -> DataFrame:
     """Pages of delivered dump files that the fact table has never had, with their first hour and views.
 

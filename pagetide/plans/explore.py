@@ -6,11 +6,12 @@ The English project (``en``) is the default subject; the page lookups use
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.operators import audit, sketches, titles
 from pagetide.operators import explore as ops
+from pagetide.operators._order import asc, desc, number_rows, top_k
 from pagetide.plans import _sql
 from pagetide.sources.tables import read_pageviews
 
@@ -223,18 +224,8 @@ def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
     return ops.weekday_profile(read_pageviews(spark, folder))
 
 
-def _section(df: DataFrame, section: str, label, value, position=None) -> DataFrame:
-    pos = position if position is not None else F.lit(1).cast("bigint")
-    return df.select(
-        F.lit(section).alias("section"),
-        pos.cast("bigint").alias("position"),
-        label.cast("string").alias("label"),
-        value.cast("bigint").alias("value"),
-    )
-
-
-def _count_section(df: DataFrame, section: str, label: str) -> DataFrame:
-    return _section(df.agg(F.count(F.lit(1)).alias("n")), section, F.lit(label), F.col("n"))
+def _section(ranking: DataFrame, section: str, label: Column, value: str) -> DataFrame:
+    return ranking.select(F.lit(section).alias("section"), "position", label.alias("label"), F.col(value).alias("value"))
 
 
 def explore_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,30 +233,41 @@ def explore_report(spark: SparkSession, folder: str) -> DataFrame:
 
     Sections: every project by rows, the English row count, its rows without
     counts, the rows of the looked-up page, and the hourly, daily and total
-    rankings. Each section is an independent aggregate, so Spark runs them as
-    parallel jobs over one scan plan each.
+    rankings. The table is read three times: for all counts per project,
+    for the hourly ranking, and for the views per page and day, from which both
+    other rankings follow. Counts of a project without rows are absent.
     """
     pv = read_pageviews(spark, folder)
+    counted = F.col("n_views").isNotNull()
+    sizes = pv.groupBy("project_name").agg(
+        F.count(F.lit(1)).alias("count"),
+        F.count_if(~counted).alias("uncounted"),
+        F.count_if(counted & (F.lower("page_name") == PAGE)).alias("page_rows"),
+    )
+    ranked = number_rows(sizes, desc("count") + asc("project_name"))
+    one = F.lit(1).cast("bigint")
+    entry = lambda section, position, label, value: F.struct(
+        F.lit(section).alias("section"), position.alias("position"), label.alias("label"), value.alias("value")
+    )
+    of_all = F.array(entry("projects", F.col("position"), F.col("project_name"), F.col("count")))
+    of_one = F.array(
+        entry("english_rows", one, F.lit(PROJECT), F.col("count")),
+        entry("null_views", one, F.lit(PROJECT), F.col("uncounted")),
+        entry("page_lookup", one, F.lit(PAGE), F.col("page_rows")),
+    )
+    counts = ranked.select(F.inline(F.when(F.col("project_name") == PROJECT, F.concat(of_all, of_one)).otherwise(of_all)))
+
+    daily = ops.daily_views(pv, PROJECT)
+    top_daily = top_k(daily, desc("daily_views") + asc("page_name", "month", "day"), 10)
+    total = daily.groupBy("page_name").agg(F.sum("daily_views").alias("all_views"))
+    top_total = top_k(total, desc("all_views") + asc("page_name"), 30)
     hour_label = F.concat_ws(" ", "page_name", "year", "month", "day", "hour")
-    parts = [
-        _section(ops.rank_projects(pv), "projects", F.col("project_name"), F.col("count"), F.col("position")),
-        _count_section(ops.filter_project(pv, PROJECT), "english_rows", PROJECT),
-        _count_section(ops.null_views(pv, PROJECT), "null_views", PROJECT),
-        _count_section(ops.page_lookup(pv, PAGE, PROJECT), "page_lookup", PAGE),
-        _section(ops.top_hourly(pv, PROJECT, 10), "top_hourly", hour_label, F.col("n_views"), F.col("position")),
-        _section(
-            ops.top_daily_pages(pv, PROJECT, 10),
-            "top_daily",
-            F.concat_ws(" ", "page_name", "month", "day"),
-            F.col("daily_views"),
-            F.col("position"),
-        ),
-        _section(ops.top_total_pages(pv, PROJECT, 30), "top_total", F.col("page_name"), F.col("all_views"), F.col("position")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    day_label = F.concat_ws(" ", "page_name", "month", "day")
+    return (
+        counts.unionByName(_section(ops.top_hourly(pv, PROJECT, 10), "top_hourly", hour_label, "n_views"))
+        .unionByName(_section(top_daily, "top_daily", day_label, "daily_views"))
+        .unionByName(_section(top_total, "top_total", F.col("page_name"), "all_views"))
+    )
 
 
 # ---------------------------------------------------------------- the same results in DuckDB SQL

@@ -1,10 +1,10 @@
-"""Loading jobs: they write catalog tables and return what they wrote.
+"""Loads into the fact table and its daily summary, and jobs that write tables of their own.
 
-Every run works in a new database whose folder lies below the cluster's
-shared folder (see ``pagetide.session``), so reruns never collide. Batches
-are written once to a staging folder before they are published: the staged
-copy cuts the lineage back to the raw lines, and a retried task rereads it
-instead of reparsing.
+Loads change the table they are given. Batches are written once to a staging
+folder below the cluster's shared folder (see ``pagetide.session``) before they
+are published: the staged copy cuts the lineage back to the raw lines, and a
+retried task rereads it instead of reparsing. Jobs that write new tables do so
+in a new database, so reruns never collide.
 """
 
 from __future__ import annotations
@@ -12,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.functions.names import base_name
 from pagetide.functions.time import hour_timestamp, row_timestamp
 from pagetide.operators import audit, files
 from pagetide.operators import explore as explore_ops
 from pagetide.plans import _sql
 from pagetide.schema import TIME_PARTS
 from pagetide.session import fresh_dir, fresh_name
-from pagetide.sources.dumps import dump_rows, require_valid_names
+from pagetide.sources.dumps import dump_rows, landed_paths, read_landing_lines, require_valid_names
+from pagetide.sources.index import index_links
 from pagetide.sources.tables import (
     FactTable,
     create_or_append,
@@ -42,13 +44,6 @@ def _work_database(spark: SparkSession, purpose: str) -> str:
     return db
 
 
-def _fact_from(spark: SparkSession, folder: str, db: str) -> FactTable:
-    """The fact table of ``folder`` registered as a partitioned catalog table in ``db``."""
-    fact = FactTable(spark, f"{db}.pageviews").create()
-    fact.append(read_pageviews(spark, folder))
-    return fact
-
-
 # ---------------------------------------------------------------- library operations
 
 
@@ -76,6 +71,25 @@ def replace_delivered_hours(lines: DataFrame, fact: FactTable) -> DataFrame:
     return staged
 
 
+def load_listed_day(index: DataFrame, root: str, day: str, fact: FactTable) -> DataFrame:
+    """Append the day's dump files that index pages announce and that have landed below ``root``.
+
+    ``day`` is YYYYMMDD. Every landed copy of an announced name is loaded once, however
+    often it is announced. Only these files are opened; their paths, bounded by
+    one day's deliveries, pass through the driver. Returns the appended rows.
+    """
+    spark = fact.spark
+    announced = index_links(index).where(F.col("href").contains(f"pageviews-{day}")).select(base_name("href").alias("name"))
+    landed = landed_paths(spark, root).withColumn("name", base_name("path"))
+    paths = [r.path for r in landed.join(announced, "name", "left_semi").select("path").collect()]
+    return load_dumps(read_landing_lines(spark, paths, numbered=False), fact)
+
+
+def keep_rows_once(fact: FactTable) -> None:
+    """Rewrite the fact table with rows that repeated loads left, equal in all columns, kept once."""
+    fact.replace_hours(_stage(audit.dedupe_rows(fact.read()), "dedupe"))
+
+
 def daily_summary(pv: DataFrame) -> DataFrame:
     """Views per (project, page, calendar day) over rows with a count and a valid hour."""
     return (
@@ -133,26 +147,6 @@ def create_or_append_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(table)
 
 
-def ingest_hourly_dumps(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the delivered dump files to the fact table; returns the rows appended."""
-    fact = _fact_from(spark, folder, _work_database(spark, "ingest"))
-    return load_dumps(read_dump_lines(spark, folder), fact)
-
-
-def ingest_replace_hours(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the delivered files so that each delivered hour replaces that hour; returns the table."""
-    fact = _fact_from(spark, folder, _work_database(spark, "replace"))
-    replace_delivered_hours(read_dump_lines(spark, folder), fact)
-    return fact.read()
-
-
-def dedupe_pageviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite the fact table with each repeated row kept once; returns the rewritten table."""
-    fact = _fact_from(spark, folder, _work_database(spark, "dedupe"))
-    fact.replace_hours(_stage(audit.dedupe_rows(fact.read()), "dedupe"))
-    return fact.read()
-
-
 def sample_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all rows of about a tenth of the page names as a table of its own."""
     db = _work_database(spark, "sample")
@@ -162,17 +156,6 @@ def sample_pages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(f"{db}.sample")
 
 
-def daily_rollup_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the daily per-page summary current after loading the delivered hours."""
-    db = _work_database(spark, "rollup")
-    fact = _fact_from(spark, folder, db)
-    table = f"{db}.daily_pages"
-    create_summary(fact, table)
-    staged = replace_delivered_hours(read_dump_lines(spark, folder), fact)
-    merge_into_summary(staged, fact, table)
-    return spark.table(table).select("project_name", "page_name", "date", "daily_views")
-
-
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine malformed lines with a reason and load the well-formed ones; returns the quarantine."""
     db = _work_database(spark, "quarantine")
@@ -185,21 +168,7 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the same results in DuckDB SQL
 
-_BATCH = f"SELECT * FROM ({_sql.DUMP_ROWS})"
-_REPLACED = f"""
-SELECT * FROM pageviews ANTI JOIN (SELECT DISTINCT year, month, day, hour FROM ({_BATCH})) h
-  ON pageviews.year IS NOT DISTINCT FROM h.year AND pageviews.month IS NOT DISTINCT FROM h.month
-  AND pageviews.day IS NOT DISTINCT FROM h.day AND pageviews.hour IS NOT DISTINCT FROM h.hour
-UNION ALL SELECT DISTINCT * FROM ({_BATCH})"""
-
 CREATE_OR_APPEND_TABLE_SQL = "SELECT * FROM pageviews UNION ALL SELECT * FROM pageviews"
-INGEST_HOURLY_DUMPS_SQL = _BATCH
-INGEST_REPLACE_HOURS_SQL = _REPLACED
-DEDUPE_PAGEVIEWS_SQL = "SELECT DISTINCT * FROM pageviews"
-DAILY_ROLLUP_MERGE_SQL = f"""
-SELECT project_name, page_name, CAST(ts AS DATE) AS date, CAST(SUM(n_views) AS BIGINT) AS daily_views
-FROM (SELECT *, {_sql.hour_ts()} AS ts FROM ({_REPLACED}))
-WHERE ts IS NOT NULL AND n_views IS NOT NULL GROUP BY 1, 2, 3"""
 QUARANTINE_BAD_LINES_SQL = f"""
 SELECT path, line_no, line, {_sql.LINE_PROBLEM} AS reason
 FROM ({_sql.SPLIT_LINES}) WHERE path LIKE '%.gz' AND {_sql.LINE_PROBLEM} IS NOT NULL"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.operators import traffic as ops
@@ -41,6 +43,11 @@ def project_share_of_language(spark: SparkSession, folder: str) -> DataFrame:
     return ops.project_share_of_language(read_pageviews(spark, folder))
 
 
+def forecast_project_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected views of each project in each hour of 2020-01-07, from its history before that day."""
+    return ops.forecast_project_views(read_pageviews(spark, folder), dt.date(2020, 1, 7))
+
+
 def first_seen_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered pages that the fact table has never had."""
     return ops.first_seen_pages(read_dump_lines(spark, folder), read_pageviews(spark, folder))

@@ -16,14 +16,19 @@ from pagetide.functions.names import DUMP_NAME_PATTERN, base_name, file_time_par
 from pagetide.schema import DUMP_SCHEMA, FACT_COLUMNS, TIME_PARTS
 
 
+def landed_paths(spark: SparkSession, root: str) -> DataFrame:
+    """``path`` of every file below ``root``; the files are listed, not opened."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select("path")
+
+
 def read_landing_lines(
     spark: SparkSession,
-    root: str,
+    root: str | list[str],
     glob: str | None = None,
     strip_prefix: str | None = None,
     numbered: bool = True,
 ) -> DataFrame:
-    """Lines of every file below ``root``: path, modified, line_no, line.
+    """Lines of every file below ``root``, or of a list of files: path, modified, line_no, line.
 
     Gzip files are decompressed by their extension. Lines are numbered
     by the place of their split in the file and the scan's row ids, so large
@@ -32,6 +37,8 @@ def read_landing_lines(
     groups the lines by file (a shuffle); loads do not need it and can pass
     ``numbered=False`` to get ``line_no`` as NULL without that shuffle.
     """
+    if not root:
+        return spark.createDataFrame([], "path string, modified timestamp, line_no bigint, line string")
     reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)

@@ -101,6 +101,8 @@ def _dynamic_partition_overwrite(spark: SparkSession):
 # A stored time part starts with this mark, so that NULL and the empty string stay two
 # different partitions (a partition folder cannot tell them apart otherwise).
 _MARK = "v"
+# The partition of rows that no named load brought.
+UNNAMED_LOAD = "all"
 
 
 class FactTable:
@@ -110,7 +112,8 @@ class FactTable:
     ``year_v, month_v, day_v, hour_v``; the view ``<name>`` shows the eight
     columns of the fact schema. A filter on ``year`` or ``day`` through the view
     is a filter on partition columns, so Spark reads only matching hours, and
-    reloading an hour rewrites only that hour's folder.
+    reloading an hour rewrites only that hour's folder. Below its hour, a row lies
+    in the partition ``load`` of the load that brought it, if that load has a name.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -119,9 +122,9 @@ class FactTable:
         self.store = f"{name}_store"
 
     @staticmethod
-    def _stored(df: DataFrame) -> DataFrame:
+    def _stored(df: DataFrame, load: str = UNNAMED_LOAD) -> DataFrame:
         marked = {f"{p}_v": F.concat(F.lit(_MARK), F.col(p)) for p in TIME_PARTS}
-        stored = df.select(*FACT_COLUMNS).withColumns(marked).drop(*TIME_PARTS)
+        stored = df.select(*FACT_COLUMNS).withColumns(marked | {"load": F.lit(load)}).drop(*TIME_PARTS)
         # Rebalance by hour before the write: each hour goes to few tasks (few files), while
         # adaptive execution splits an oversized hour and merges small ones.
         return stored.hint("rebalance", *[f"{p}_v" for p in TIME_PARTS])
@@ -137,8 +140,8 @@ class FactTable:
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.store} (
                   project_name STRING, page_name STRING, n_views BIGINT, n_bytes BIGINT,
-                  year_v STRING, month_v STRING, day_v STRING, hour_v STRING)
-                USING parquet PARTITIONED BY (year_v, month_v, day_v, hour_v){where}"""
+                  year_v STRING, month_v STRING, day_v STRING, hour_v STRING, load STRING)
+                USING parquet PARTITIONED BY (year_v, month_v, day_v, hour_v, load){where}"""
         )
         unmark = ", ".join(f"substr({p}_v, 2) AS {p}" for p in TIME_PARTS)
         self.spark.sql(
@@ -155,8 +158,26 @@ class FactTable:
         self.create()
         self._stored(df).write.insertInto(self.store)
 
+    def append_once(self, df: DataFrame, load: str) -> None:
+        """Append the rows of the load named ``load``; the same load run again replaces its own rows.
+
+        Rows must have the time parts of a valid dump name, and names consist of letters, digits and ``-``.
+        """
+        self.create()
+        with _dynamic_partition_overwrite(self.spark):
+            self._stored(df, load).write.insertInto(self.store, overwrite=True)
+
     def replace_hours(self, df: DataFrame) -> None:
-        """Overwrite exactly the hours present in ``df`` with its rows; other hours stay untouched."""
+        """Overwrite exactly the hours present in ``df`` with its rows; other hours stay untouched.
+
+        Rows of named loads in these hours go last. If the job stops before that, run it again.
+        ``df`` must not read this table; write it to a folder first.
+        """
         self.create()
         with _dynamic_partition_overwrite(self.spark):
             self._stored(df).write.insertInto(self.store, overwrite=True)
+        hour = [f"{p}_v" for p in TIME_PARTS]
+        named = self.spark.table(self.store).where(F.col("load") != UNNAMED_LOAD).select(*hour, "load").distinct()
+        for part in named.join(self._stored(df).select(*hour), hour, "left_semi").collect():
+            values = ", ".join(f"{name} = '{value}'" for name, value in part.asDict().items())
+            self.spark.sql(f"ALTER TABLE {self.store} DROP IF EXISTS PARTITION ({values})")

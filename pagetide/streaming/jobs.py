@@ -22,6 +22,7 @@ from pagetide.operators._order import asc, desc
 from pagetide.operators.series import null_safe_join
 from pagetide.schema import FACT_COLUMNS, TIME_PARTS
 from pagetide.sources.dumps import with_line_numbers
+from pagetide.sources.tables import FactTable
 from pagetide.streaming.landing import dump_files_only
 
 
@@ -44,13 +45,14 @@ def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) ->
 
 
 def stream_dump_rows(
-    lines: DataFrame, fact_dir: str, rejects_dir: str, checkpoint: str, trigger: dict | None = None
+    lines: DataFrame, fact: FactTable, rejects_dir: str, checkpoint: str, trigger: dict | None = None, name: str = "stream"
 ) -> StreamingQuery:
-    """Append the rows of each arriving dump file to ``fact_dir``, each file exactly once.
+    """Append the rows of each arriving dump file to the fact table, each file exactly once.
 
     Files that are not ``.gz`` hourly dumps are not loaded; their paths are
-    reported in ``rejects_dir`` with a reason. Each micro-batch writes its own
-    ``batch=N`` folder with overwrite, so a replayed batch replaces itself.
+    reported in ``rejects_dir`` with a reason. Each micro-batch is a named load
+    of the table and writes its own folder of rejects, so a replayed batch
+    replaces itself. Streams with checkpoints of their own need names of their own.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -58,7 +60,8 @@ def stream_dump_rows(
         name_ok = base_name("path").rlike(DUMP_NAME_PATTERN)
         is_gz = F.col("path").endswith(".gz")
         rows = _parsed(batch).select(*FACT_COLUMNS)
-        rows.write.mode("overwrite").parquet(f"{fact_dir}/batch={batch_id}")
+        # A micro-batch has a session of its own, whose settings the write follows.
+        FactTable(batch.sparkSession, fact.name).append_once(rows, f"{name}-{batch_id}")
         rejects = (
             batch.where(~(is_gz & name_ok))
             .groupBy("path")

@@ -219,3 +219,42 @@ def test_unnumbered_lines_load_the_same_rows_without_a_shuffle(spark):
     with contextlib.redirect_stdout(out):
         dump_rows(plain).explain()
     assert "Exchange" not in out.getvalue()
+
+
+def test_a_named_load_run_again_replaces_itself(spark):
+    columns = ",".join(f"{c} {t}" for c, t in zip(FACT_COLUMNS, ["string", "string", "bigint", "bigint"] + ["string"] * 4))
+    hour = ("2020", "01", "01", "00")
+    row = lambda page: spark.createDataFrame([("en", page, 1, 0, *hour)], columns)
+    fact = FactTable(spark, "named_db.pageviews").create()
+    pages = lambda: sorted(r.page_name for r in fact.read().collect())
+    fact.append(row("A"))
+    for _ in range(2):
+        fact.append_once(row("B"), "stream-0")
+    fact.append_once(row("C"), "stream-1")
+    assert pages() == ["A", "B", "C"]
+    fact.replace_hours(row("D"))
+    assert pages() == ["D"]
+
+
+def test_the_announced_files_of_a_day_are_loaded_once_each(spark):
+    from pagetide.plans.loads import load_listed_day
+
+    # Made-up files: the day's second hour is not announced, and its first one landed twice.
+    files = {
+        "a/pageviews-20160101-000000.gz": ["en A 1 0", "en B 5\r"],
+        "b/pageviews-20160101-000000.gz": ["en A 2 0"],
+        "a/pageviews-20160101-010000.gz": ["en A 3 0"],
+        "a/pageviews-20160102-000000.gz": ["en A 4 0"],
+    }
+    root = tempfile.mkdtemp(prefix="landing-")
+    for name, lines in files.items():
+        os.makedirs(os.path.dirname(f"{root}/{name}"), exist_ok=True)
+        with gzip.open(f"{root}/{name}", "wt", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+    links = "".join(f'<a href="2016/{name}">x</a>' for name in ["pageviews-20160101-000000.gz"] * 2 + ["pageviews-20160102-000000.gz"])
+    index = spark.createDataFrame([("https://dumps.example.org/", links)], "url string, html string")
+    fact = FactTable(spark, "listed_db.pageviews").create()
+    load_listed_day(index, root, "20160101", fact)
+    assert sorted((r.page_name, r.n_views, r.hour) for r in fact.read().collect()) == [("A", 1, "00"), ("A", 2, "00"), ("B", 5, "00")]
+    load_listed_day(index, root, "20170101", fact)
+    assert fact.read().count() == 3

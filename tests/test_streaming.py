@@ -9,6 +9,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from pagetide.sources import FactTable
 from pagetide.streaming import (
     landing_stream,
     stream_dump_rows,
@@ -70,9 +71,9 @@ def _expected_rows():
 
 
 def test_continuous_load_is_exactly_once_across_restart(spark):
-    work = _run_twice(spark, lambda s, ck, w: stream_dump_rows(s, f"{w}/fact", f"{w}/rejects", ck))
-    fact = spark.read.parquet(f"{work}/fact").drop("batch")
-    assert Counter(map(tuple, fact.collect())) == _expected_rows()
+    fact = FactTable(spark, "stream_db.pageviews").create()
+    work = _run_twice(spark, lambda s, ck, w: stream_dump_rows(s, fact, f"{w}/rejects", ck))
+    assert Counter(map(tuple, fact.read().collect())) == _expected_rows()
     rejects = {r.path: r.reason for r in spark.read.parquet(f"{work}/rejects").collect()}
     assert rejects == {"/b00/notes.txt": "not_a_dump"}
 
