@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -34,14 +35,26 @@ def byte_ranks(model: dict) -> dict[bytes, int]:
     return {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if i in ids}
 
 
-def _pieces(ranks: dict[bytes, int], size: int, end_id: int):
+def _pieces(ranks: dict[bytes, int], tokenizer: str, size: int, end_id: int):
     """A function from texts to their pieces of at most ``size`` tokens."""
     from tiktoken import Encoding
 
     encoding = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
+    @cache
+    def patient():
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(tokenizer)
+
+    def encoded(text: str):
+        try:
+            return encoding.encode_to_numpy(text, disallowed_special=())
+        except ValueError:  # a run of over a million blanks is too long for its pattern search
+            return patient().encode(text, add_special_tokens=False).ids
+
     def pieces(text: str | None) -> list[dict]:
-        ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end_id).astype("<u4")
+        ids = np.append(encoded(text or ""), end_id).astype("<u4")
         n = len(ids)
         cuts = [0, *range(n % size or size, n, size), n]
         return [{"piece": i, "start": a, "length": b - a, "ids_crc32": crc32(ids[a:b])} for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
@@ -57,13 +70,14 @@ def token_pieces(text: Column, tokenizer_file: str, size: int, end_id: int = 0)
     read once and travels with the job.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        settings = json.load(file)
+        tokenizer = file.read()
+    settings = json.loads(tokenizer)
     if settings["model"]["type"] != "BPE" or settings["normalizer"] or settings["pre_tokenizer"] != {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}:
         raise ValueError("only plain byte-level BPE tokenizers are supported")
     ranks = byte_ranks(settings["model"])
 
     def batches(parts):
-        pieces = _pieces(ranks, size, end_id)
+        pieces = _pieces(ranks, tokenizer, size, end_id)
         for texts in parts:
             yield pd.Series([pieces(t) for t in texts], dtype=object)
 

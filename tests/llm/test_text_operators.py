@@ -4,9 +4,12 @@ import itertools
 import os
 import random
 from collections import Counter
+from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pagetide.llm import fingerprints, language, lines, packing, quality, repeats, secrets, sharding
 
@@ -90,6 +93,18 @@ def test_packed_documents_are_gapless(spark):
         assert end <= 64
 
 
+def assert_tokens_equal(spark, texts):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(file)
+    want = [np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 0], "<u4") for t in texts]
+    got = frame(spark, texts).select("doc_id", F.explode(packing.token_pieces(F.col("text"), file, 1 << 24)).alias("p")).orderBy("doc_id").collect()
+    assert [(r.p.length, r.p.ids_crc32) for r in got] == [(len(ids), crc32(ids)) for ids in want]
+
+
+def test_very_long_runs_of_blanks_are_encoded(spark):
+    assert_tokens_equal(spark, ["a b", " " * 1_500_000 + "a", "\n" * 1_500_000 + "a", "c d"])
+
+
 def test_classifiers_learn_and_take_odd_rows(spark):
     draw = random.Random(3)
     kinds = [("aa", "the and of ing ion"), ("bb", "der und sch ung ein")]
