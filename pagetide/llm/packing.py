@@ -35,11 +35,11 @@ def byte_ranks(model: dict) -> dict[bytes, int]:
     return {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if i in ids}
 
 
-def _pieces(ranks: dict[bytes, int], tokenizer: str, size: int, end_id: int):
+def _pieces(ranks: dict[bytes, int], added: dict[str, int], tokenizer: str, size: int, end_id: int):
     """A function from texts to their pieces of at most ``size`` tokens."""
     from tiktoken import Encoding
 
-    encoding = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    encoding = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
     @cache
     def patient():
@@ -49,7 +49,7 @@ def _pieces(ranks: dict[bytes, int], tokenizer: str, size: int, end_id: int):
 
     def encoded(text: str):
         try:
-            return encoding.encode_to_numpy(text, disallowed_special=())
+            return encoding.encode_to_numpy(text, allowed_special="all")
         except ValueError:  # a run of over a million blanks is too long for its pattern search
             return patient().encode(text, add_special_tokens=False).ids
 
@@ -66,7 +66,8 @@ def token_pieces(text: Column, tokenizer_file: str, size: int, end_id: int = 0)
     """The pieces of a text's tokens and one ``end_id``: an array of ``piece, start, length, ids_crc32``.
 
     Only longer documents are cut; all pieces but the first then have ``size`` tokens. Null texts are
-    empty. The tokenizer must be a byte-level BPE without a normalizer or a prefix blank; its file is
+    empty. Added tokens of the tokenizer, such as ``<|endoftext|>``, count as one token where a text has
+    them. The tokenizer must be a byte-level BPE without a normalizer or a prefix blank; its file is
     read once and travels with the job.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -74,10 +75,13 @@ def token_pieces(text: Column, tokenizer_file: str, size: int, end_id: int = 0)
     settings = json.loads(tokenizer)
     if settings["model"]["type"] != "BPE" or settings["normalizer"] or settings["pre_tokenizer"] != {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}:
         raise ValueError("only plain byte-level BPE tokenizers are supported")
+    if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in settings["added_tokens"]):
+        raise ValueError("added tokens that depend on the text around them are not supported")
     ranks = byte_ranks(settings["model"])
+    added = {t["content"]: t["id"] for t in settings["added_tokens"]}
 
     def batches(parts):
-        pieces = _pieces(ranks, tokenizer, size, end_id)
+        pieces = _pieces(ranks, added, tokenizer, size, end_id)
         for texts in parts:
             yield pd.Series([pieces(t) for t in texts], dtype=object)
 

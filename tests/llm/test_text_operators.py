@@ -105,6 +105,11 @@ def test_very_long_runs_of_blanks_are_encoded(spark):
     assert_tokens_equal(spark, ["a b", " " * 1_500_000 + "a", "\n" * 1_500_000 + "a", "c d"])
 
 
+def test_added_tokens_count_as_one(spark):
+    end = "<|endoftext|>"
+    assert_tokens_equal(spark, [end, f"a {end} b", f"  {end}  \n x{end}{end}", f"it{end}'s", end[:-1], " " * 1_500_000 + f"a{end}"])
+
+
 def test_classifiers_learn_and_take_odd_rows(spark):
     draw = random.Random(3)
     kinds = [("aa", "the and of ing ion"), ("bb", "der und sch ung ein")]
