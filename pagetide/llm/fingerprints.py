@@ -8,26 +8,29 @@ from pyspark.sql import functions as F
 from pagetide.llm._tables import written
 
 SAMPLES = 32
-#: Phrases end at punctuation, at line ends and after words of one or two characters.
-PHRASE_BREAK = r"[\p{Punct}\r\n]+|(?<=\s\S{1,2}\s)"
+#: Words end at blanks and punctuation of any script.
+WORD_BREAK = r"[\s\p{Z}\p{P}]+"
+#: Letters of scripts without blanks between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}]"
+#: Where text has no words to split at: each such letter with the next one, and five characters from each one on that over 31 follow.
+RUNS = rf"(?=({UNSPACED}{UNSPACED}?)){UNSPACED}|(?=([^\s\p{{Z}}\p{{P}}]{{5}})[^\s\p{{Z}}\p{{P}}]{{28}})."
 LOW = 0xFFFFFFFF
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text", samples: int = SAMPLES) -> DataFrame:
-    """``(keys, signature)`` for each text with a phrase; ``signature`` is an array of ``samples`` numbers.
+    """``(keys, signature)`` for each text with a word; ``signature`` is an array of ``samples`` numbers.
 
-    Terms are lower-case phrases of a few words, weighted by the characters that all their
-    occurrences take. So the text itself says where phrases end, and an edit changes only the
-    phrases it touches. For each sample a term draws two gamma variables and a uniform one from its hash; they give a quantized weight and a value that falls
-    with it. The term of the smallest value, with its quantized weight, is the sample. Two texts
+    Terms are lower-case words, weighted by the characters that all their occurrences take. Scripts
+    without blanks and very long words give short overlapping runs of characters instead, so an edit
+    changes only the terms it touches. For each sample a term draws two gamma variables and a uniform
+    one from its hash; they give a quantized weight and a value that falls with it. The term of the smallest value, with its quantized weight, is the sample. Two texts
     then agree in a sample with a chance equal to the generalised Jaccard similarity of their
     weights: the sum of the smaller weights over the sum of the larger ones.
 
     Rows with equal keys count as one text. If ``texts`` is already dealt by ``keys``, nothing is shuffled.
     """
     terms = (
-        texts.select(*keys, F.explode(F.split(F.lower(text_col), PHRASE_BREAK)).alias("term"))
-        .select(*keys, F.trim("term").alias("term"))
+        texts.select(*keys, F.explode(F.split(F.regexp_replace(F.lower(text_col), RUNS, " $1$2 "), WORD_BREAK)).alias("term"))
         .where("term <> ''")
         .groupBy(*keys, F.xxhash64("term").alias("term"))
         .agg(F.log(F.sum(F.length("term")).cast("double")).alias("weight"))
@@ -48,13 +51,13 @@ def _sample(i: int) -> Column:
 
 
 def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:
-    """The share of equal samples; texts without phrases (null signatures) are alike and unlike all others."""
+    """The share of equal samples; texts without words (null signatures) are alike and unlike all others."""
     same = F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda x: x)) / samples
     return F.when(a.isNull() | b.isNull(), (a.isNull() & b.isNull()).cast("double")).otherwise(same)
 
 
 def as_text(signature: Column, samples: int = SAMPLES) -> Column:
-    """Eight hexadecimal digits for each sample; zeros for texts without phrases."""
+    """Eight hexadecimal digits for each sample; zeros for texts without words."""
     digits = F.array_join(F.transform(signature, lambda x: F.lower(F.right(F.concat(F.lit("0" * 7), F.hex(x)), F.lit(8)))), "")
     return F.coalesce(digits, F.lit("0" * 8 * samples))
 

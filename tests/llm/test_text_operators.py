@@ -120,6 +120,14 @@ def test_classifiers_learn_and_take_odd_rows(spark):
     assert sum((r.s >= 0.5) == r.quality for r in best[:300]) > 290 and all(0 <= r.s <= 1 for r in best)
 
 
+@pytest.mark.parametrize("letters, size, blank", [("abcdefghij", 7, " "), ("天地玄黃宇宙洪荒日月盈昃辰宿列張寒來暑往", 3, "。"), ("abcdefghij", 7, "")])
+def test_fingerprints_of_edited_texts_stay_alike(spark, letters, size, blank):
+    draw = random.Random(4)
+    rows = [blank.join("".join(draw.choices(letters, k=size)) for _ in range(400)) for _ in range(6)]
+    got = fingerprints.edited_fingerprints(frame(spark, rows)).select(fingerprints.likeness(F.col("signature"), F.col("edited_signature"))).collect()
+    assert all(0.3 < near < 0.95 for (near,) in got)
+
+
 def test_fingerprints_follow_weighted_similarity(spark):
     phrases = [f"phrase number{i}" for i in range(200)]
     rows = [". ".join(phrases[:100]), ". ".join(phrases[50:150]), ". ".join(phrases[:100]), None, ""]
