@@ -41,7 +41,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", false_share: float = 0
     them come ``random`` spans: strings with both letters and digits whose letters pass three tests of
     randomness for the encoding they fit, namely a chi-squared test of even use of the alphabet, a
     runs test and a lag-one correlation test. How high a p-value a string needs is set over the
-    whole corpus for each encoding and length class, such that at most ``false_share`` of what
+    whole corpus for each encoding and length class, where copies of a string count once, such that at most ``false_share`` of what
     passes is expected to be ordinary text. Null and empty texts have no spans. A column named
     ``spans`` is replaced.
     """
@@ -57,7 +57,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", false_share: float = 0
     kept = [c for c in docs.columns if c not in (text_col, "spans")]
     found = written(found.select(*kept, "_known", "_tested"), "secrets")
 
-    least = thresholds(found.select(F.explode("_tested").alias("t")).groupBy("t.encoding", "t.band", "t.bin").count().collect(), false_share)
+    strings = found.select(F.explode("_tested").alias("t")).select("t.encoding", "t.band", "t.bin", "t.hash").distinct()
+    least = thresholds(strings.groupBy("encoding", "band", "bin").count().collect(), false_share)
     passes = lambda t: F.lit(False)
     if least:
         limits = F.create_map(*(F.lit(x) for (encoding, band), n in least.items() for x in (f"{encoding} {band}", n)))
@@ -122,7 +123,7 @@ def _listed(name: str, order: int, kind: str, least: int) -> Column:
 
 
 def _tested(span: Column) -> Column:
-    """The span with its encoding, its length class and the bin of its p-value."""
+    """The span with its encoding, its length class, the bin of its p-value and a hash of its string."""
     part, n = span["part"], F.length(span["part"])
     encoding, value = F.lit("mixed"), F.lit(0.0)
     for name, pattern, alphabet in reversed(ENCODINGS):
@@ -130,7 +131,7 @@ def _tested(span: Column) -> Column:
         value = F.when(part.rlike(pattern), _p_value(part, n, alphabet)).otherwise(value)
     band = F.least(F.floor(F.log2(n / 20) * 2), F.lit(8)).cast("int")
     at = F.least(F.floor(value * BINS), F.lit(BINS - 1)).cast("int")
-    return F.struct(span["start"].alias("start"), span["end"].alias("end"), encoding.alias("encoding"), band.alias("band"), at.alias("bin"))
+    return F.struct(span["start"].alias("start"), span["end"].alias("end"), encoding.alias("encoding"), band.alias("band"), at.alias("bin"), F.xxhash64(part).alias("hash"))
 
 
 def _above(z: Column) -> Column:

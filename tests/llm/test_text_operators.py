@@ -62,6 +62,16 @@ def test_secrets_of_known_forms_and_random_strings(spark):
     assert [[(s.kind, s.start, s.end) for s in spans] for spans in got[400:]] == [[("assign", 2, 28)], [("access", 0, 20)], [("hex", 2, 18)], [], [], []]
 
 
+def test_copies_of_a_string_do_not_hide_random_ones(spark):
+    draw = random.Random(1)  # the strings are made up for this test
+    made = ["".join(draw.choices(secrets.ENCODINGS[3][2], k=40)) for _ in range(200)]
+    span = F.struct(F.lit(0).alias("start"), F.length("text").alias("end"), F.col("text").alias("part"))
+    bins = [r.bin for r in frame(spark, made).select("doc_id", secrets._tested(span).alias("t")).orderBy("doc_id").select("t.bin").collect()]
+    copied = next(t for t, at in zip(made, bins) if 30 <= at < 45)
+    found = lambda texts: secrets.find_secrets(frame(spark, texts)).where("doc_id < 200 and size(spans) > 0").count()
+    assert found(made + [copied] * 2000) == found(made) > 150
+
+
 def test_shards_are_exact_and_repeatable(spark):
     rows = spark.createDataFrame([(i % 90 if i % 7 else None, "x") for i in range(1003)], "doc_id long, shard string")
     first, again = (sharding.uniform_shards(r, 7, rows_per_task=50).collect() for r in (rows, rows.repartition(5)))
