@@ -19,8 +19,13 @@ FORMS = [
     ("access", r"AKIA[A-Z0-9]{14,}", 0, 18, ["akia"]),
     ("hex", r"(?<![0-9a-f])[0-9a-f]{16,}", 0, 16, []),
 ]
-#: Strings to test: long runs of encoding characters.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+#: Strings to test: long runs of letters and digits, alone and with the signs of either base64 alphabet: (pattern, what
+#: its strings must hold to differ from those of the first pattern). So a token after a path is tested without the path, too.
+CANDIDATES = [
+    (r"(?<![A-Za-z0-9])[A-Za-z0-9]{20,}", "[A-Za-z0-9]"),
+    (r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{20,}", "[+/]"),
+    (r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}", "[_-]"),
+]
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Encodings from the narrowest alphabet to the widest.
 ENCODINGS = [
@@ -42,7 +47,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", false_share: float = 0
     randomness for the encoding they fit, namely a chi-squared test of even use of the alphabet, a
     runs test and a lag-one correlation test. How high a p-value a string needs is set over the
     whole corpus for each encoding and length class, where copies of a string count once, such that at most ``false_share`` of what
-    passes is expected to be ordinary text. Null and empty texts have no spans. A column named
+    passes is expected to be ordinary text. A random span within
+    another one is left out. Null and empty texts have no spans. A column named
     ``spans`` is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -50,7 +56,10 @@ def find_secrets(docs: DataFrame, text_col: str = "text", false_share: float = 0
     names = [kind for kind, *_ in FORMS]
     for i, (kind, pattern, group, least, words) in enumerate(FORMS):
         found = _spans(found, f"_{kind}", pattern, group, words).withColumn(f"_{kind}", _listed(f"_{kind}", i, kind, least))
-    found = _spans(found, "_strings", CANDIDATE, 0, []).withColumn("_known", F.concat(*(f"_{kind}" for kind in names)))
+    for i, (pattern, _) in enumerate(CANDIDATES):
+        found = _spans(found, f"_strings{i}", pattern, 0, [])
+    strings = F.concat(*(F.filter(f"_strings{i}", _holding(sign)) for i, (_, sign) in enumerate(CANDIDATES)))
+    found = found.withColumn("_strings", strings).withColumn("_known", F.concat(*(f"_{kind}" for kind in names)))
     apart = lambda s: ~F.exists("_known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
     tested = F.transform(F.filter("_strings", lambda s: s["part"].rlike("[0-9]") & s["part"].rlike("[A-Za-z]") & apart(s)), _tested)
     found = found.withColumn("_tested", tested)
@@ -63,8 +72,10 @@ def find_secrets(docs: DataFrame, text_col: str = "text", false_share: float = 0
     if least:
         limits = F.create_map(*(F.lit(x) for (encoding, band), n in least.items() for x in (f"{encoding} {band}", n)))
         passes = lambda t: t["bin"] >= F.try_element_at(limits, F.concat_ws(" ", t["encoding"], t["band"]))
+    found = found.withColumn("_passed", F.filter("_tested", passes))
+    holds = lambda s, t: (s["start"] <= t["start"]) & (t["end"] <= s["end"]) & (s["end"] - s["start"] > t["end"] - t["start"])
     random = F.transform(
-        F.filter("_tested", passes),
+        F.filter("_passed", lambda t: ~F.exists("_passed", lambda s: holds(s, t))),
         lambda t: F.struct(t["start"].alias("start"), F.lit(len(FORMS)).alias("order"), F.lit("random").alias("kind"), t["end"].alias("end")),
     )
     return found.select(*kept, F.array_sort(F.concat("_known", random)).alias("spans"))
@@ -117,6 +128,10 @@ def _spans(df: DataFrame, name: str, pattern: str, group: int, words: list[str])
     return df.withColumn(name, F.transform("_parts", span)).drop("_source", "_parts", "_sizes", "_gaps", "_steps", "_blocks")
 
 
+def _holding(sign: str):
+    return lambda s: s["part"].rlike(sign)
+
+
 def _listed(name: str, order: int, kind: str, least: int) -> Column:
     long = F.filter(name, lambda s: F.length(s["part"]) >= least)
     return F.transform(long, lambda s: F.struct(s["start"].alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"), s["end"].alias("end")))

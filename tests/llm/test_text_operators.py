@@ -72,6 +72,15 @@ def test_copies_of_a_string_do_not_hide_random_ones(spark):
     assert found(made + [copied] * 2000) == found(made) > 150
 
 
+def test_random_tokens_in_urls_are_found(spark):
+    draw = random.Random(6)  # the addresses and tokens are made up for this test
+    letters = secrets.ENCODINGS[4][2]
+    urls = ["https://example.com/my-team/hooks/" + "".join(draw.choices(signs, k=40)) for signs in (letters, letters[:62]) for _ in range(200)]
+    got = [r.spans for r in secrets.find_secrets(frame(spark, urls)).orderBy("doc_id").collect()]
+    found = [any(s.kind == "random" and s.end > 60 for s in spans) for spans in got]
+    assert sum(found[:200]) > 150 and sum(found[200:]) > 150
+
+
 def test_shards_are_exact_and_repeatable(spark):
     rows = spark.createDataFrame([(i % 90 if i % 7 else None, "x") for i in range(1003)], "doc_id long, shard string")
     first, again = (sharding.uniform_shards(r, 7, rows_per_task=50).collect() for r in (rows, rows.repartition(5)))
