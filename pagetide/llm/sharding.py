@@ -23,7 +23,7 @@ def communication_matrix(sources: list[int], targets: list[int], seed: int) -> n
     return matrix
 
 
-def uniform_shards(rows: DataFrame, shards: int, seed: int = 0, rows_per_task: int = 1 << 20) -> DataFrame:
+def uniform_shards(rows: DataFrame, shards: int, seed: int = 0, rows_per_task: int = 1 << 14) -> DataFrame:
     """``rows`` with a ``shard`` from 0 and a gapless ``slot`` from 0 within it.
 
     Every assignment of rows to places is equally likely, and shard sizes differ by one at most.

@@ -90,6 +90,13 @@ def test_shards_are_exact_and_repeatable(spark):
     assert sharding.uniform_shards(rows.limit(0), 7).count() == 0
 
 
+def test_ordinary_tables_are_shuffled_by_many_tasks(spark, monkeypatch):
+    sources, draw = [], sharding.communication_matrix
+    monkeypatch.setattr(sharding, "communication_matrix", lambda counts, *rest: sources.extend(counts) or draw(counts, *rest))
+    assert sharding.uniform_shards(spark.range(200_000), 40).count() == 200_000
+    assert len(sources) > 10 and max(sources) < 20_000
+
+
 def test_packing_plan_places_every_piece_once():
     draw = random.Random(2)
     counts = Counter(draw.choice([draw.randint(1, 100), 7, 100]) for _ in range(5000))
