@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.llm import decontamination, fingerprints, language, lines, packing, quality, repeats, secrets, sharding, simhash
+from pagetide.llm import alignment, decontamination, fingerprints, language, lines, mixing, packing, quality, repeats, secrets, sharding, simhash
 from pagetide.llm._folds import held_out
 from pagetide.llm._tables import text_key
 from pagetide.sources import read_table
@@ -120,3 +120,16 @@ def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("n_spans", none).alias("n_spans"),
         F.coalesce("kept_sha256", "whole").alias("kept_sha256"),
     )
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in each document; ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``."""
+    of = lambda name: os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = alignment.align(docs, of("byte_bpe_50k.json"), of("piece_bpe_32k.model")).select("doc_id", "alignment.*")
+    return found.withColumn("groups_sha256", F.coalesce(F.sha2("groups", 256), F.lit(""))).drop("groups")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes that is half as large again as the corpus."""
+    return mixing.mix_to_weights(read_table(spark, folder, "documents"), [5, 2, 1], 1.5).drop("source")
