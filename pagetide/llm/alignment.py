@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
+from collections import Counter
 from functools import cached_property
-from hashlib import sha256
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -21,8 +23,12 @@ SHIFT = 32
 BLOCK = 1 << 16
 #: So many vectors are added at a time.
 FAN_IN = 32
-#: Texts over this many bytes are aligned one at a time.
-LONG = 1 << 20
+#: Parts of a text start at a space after another character and before one.
+PART_START = re.compile(r"(?<=\S)(?= +\S)")
+#: Texts without such places can be cut at every space.
+BLANK_BEFORE_SPACE = re.compile(r"^ |\s | \Z")
+#: Alignments of parts up to so many characters are remembered, and so many of them.
+FREQUENT, REMEMBERED = 64, 1 << 18
 FOUND = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
@@ -65,14 +71,19 @@ class PairIndex:
         return np.where(known, found, -1)
 
 
-class Aligner:
-    """Tokens of texts by two tokenizers, and where both end. Travels to executors with both files' contents."""
+class Aligner(dict):
+    """What both tokenizers make of the parts of texts: ``(tokens, tokens, pairs that end together, groups)``.
+
+    A part starts with a space after a word. No token of either tokenizer reaches over such a place, so a text's
+    alignment is that of its parts, and that of a frequent part is computed once. The value is None if a tokenizer changes the
+    part. Travels to executors with the contents of both tokenizer files, without the computed parts.
+    """
 
     def __init__(self, byte_bpe: str, piece_model: bytes):
         self.byte_bpe, self.piece_model = byte_bpe, piece_model
 
-    def __getstate__(self):
-        return {"byte_bpe": self.byte_bpe, "piece_model": self.piece_model}
+    def __reduce__(self):
+        return Aligner, (self.byte_bpe, self.piece_model)
 
     @cached_property
     def first(self):
@@ -95,69 +106,57 @@ class Aligner:
         return SentencePieceProcessor(model_proto=self.piece_model)
 
     @cached_property
-    def first_sizes(self) -> np.ndarray:
-        sizes = np.zeros(self.first.n_vocab, np.int64)
-        for token in self.first.token_byte_values():
-            sizes[self.first.encode_single_token(token)] = len(token)
-        return sizes
-
-    @cached_property
-    def second_bytes(self) -> list[bytes]:
+    def pieces(self) -> list[bytes]:
+        """The bytes of the second tokenizer's tokens."""
         model = self.second
         of = lambda i: bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
         return [of(i) for i in range(model.get_piece_size())]
 
     @cached_property
-    def second_sizes(self) -> np.ndarray:
-        return np.array([len(b) for b in self.second_bytes], np.int64)
+    def separable(self) -> bool:
+        """Whether no token of the second tokenizer has a space after another character."""
+        return not any(b" " in piece.lstrip(b" ") for piece in self.pieces)
+
+    def parts(self, text: str) -> list[str]:
+        """The text in parts; each stands for itself after one space."""
+        if not self.separable:
+            return [text]
+        if BLANK_BEFORE_SPACE.search(text):
+            return [part[1:] for part in PART_START.split(f" {text}")]
+        return text.split(" ")
+
+    def __missing__(self, part: str):
+        found = self.aligned(part)
+        if len(part) <= FREQUENT:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[part] = found
+        return found
 
-    @cached_property
-    def numerals(self) -> np.ndarray:
-        """Decimal ids with each of the signs that may follow them."""
-        count = max(self.first.n_vocab, self.second.get_piece_size())
-        return np.array([f"{i}{sign}" for sign in ",|;" for i in range(count)], object)
-
-    def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
-        """Ids and byte ends by both tokenizers, of the text after one space; None if one of them changes the text."""
-        if not text:
-            return None
-        spaced = f" {text}"
-        raw = spaced.encode()
-        b = self.second.encode(text, num_threads=1)
-        if b"".join(map(self.second_bytes.__getitem__, b)) != raw:
+    def aligned(self, part: str) -> tuple[int, int, tuple[int, ...], str] | None:
+        spaced = f" {part}"
+        b = self.second.encode(part, num_threads=1)
+        if b"".join(map(self.pieces.__getitem__, b)) != spaced.encode():
             return None
         try:
-            a = self.first.encode_to_numpy(spaced, disallowed_special=())
+            a = self.first.encode_ordinary(spaced)
         except ValueError:  # a run of over a million blanks is too long for its pattern search
             a = self.patient.encode(spaced, add_special_tokens=False).ids
-        a, b = np.asarray(a, np.int64), np.array(b, np.int64)
-        ends = np.cumsum(self.first_sizes[a])
-        return (a, ends, b, np.cumsum(self.second_sizes[b])) if ends[-1] == len(raw) else None
-
-    def links(self, text: str | None):
-        """``(a, b, last a, last b)``: both id sequences and the places of the tokens that end together."""
-        found = self.tokens(text)
-        if found is None:
-            return None
-        a, a_ends, b, b_ends = found
-        last_a = np.flatnonzero(np.isin(a_ends, b_ends, assume_unique=True, kind="sort"))
-        return a, b, last_a, np.searchsorted(b_ends, a_ends[last_a])
-
-    def groups(self, a, b, last_a, last_b) -> str:
-        """The groups of tokens between common ends: ``a1,a2|b1;a3|b2,b3``."""
-        count = len(self.numerals) // 3
-        parts = np.empty(len(a) + len(b), np.int64)
-        sign_a, sign_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
-        sign_a[last_a], sign_b[last_b] = 1, 2
-        group = lambda last, n: np.repeat(np.arange(len(last)), np.diff(last, prepend=-1))
-        parts[np.arange(len(a)) + np.concatenate(([0], last_b + 1))[group(last_a, len(a))]] = a + sign_a * count
-        parts[np.arange(len(b)) + (last_a + 1)[group(last_b, len(b))]] = b + sign_b * count
-        return "".join(self.numerals[parts])[:-1]
-
-
-def _summed(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    distinct, at = np.unique(np.concatenate(pairs), return_inverse=True)
-    return distinct, np.bincount(at, np.concatenate(counts), len(distinct)).astype(np.int64)
+        size = self.first.decode_single_token_bytes
+        a_ends = {end: i for i, end in enumerate(accumulate(len(size(token)) for token in a), 1)}
+        pairs, groups, i, j = [], [], 0, 0
+        for n, end in enumerate(accumulate(len(self.pieces[token]) for token in b), 1):
+            if end in a_ends:
+                own, other = a[i : a_ends[end]], b[j:n]
+                i, j = a_ends[end], n
+                pairs.append(own[-1] << SHIFT | other[-1])
+                groups.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
+        return len(a), len(b), tuple(pairs), ";".join(groups)
+
+    def __call__(self, text: str | None) -> list | None:
+        """The alignments of a text's parts; None if it has no tokens."""
+        found = [self[part] for part in self.parts(text)] if text else [None]
+        return None if None in found else found
 
 
 def pair_counts(texts: DataFrame, aligner: Aligner) -> tuple[PairIndex, np.ndarray]:
@@ -170,20 +169,15 @@ def pair_counts(texts: DataFrame, aligner: Aligner) -> tuple[PairIndex, np.ndarr
     """
 
     def local(batches):
-        pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        pairs = Counter()
         for batch in batches:
-            found = [pairs], [counts]
+            parts = Counter()
             for text in batch["text"]:
-                links = aligner.links(text)
-                if links:
-                    a, b, last_a, last_b = links
-                    found[0].append(a[last_a] << SHIFT | b[last_b])
-                    found[1].append(np.ones(len(last_a), np.int64))
-                if sum(map(len, found[0])) > LONG:
-                    found = tuple([part] for part in _summed(*found))
-            pairs, counts = _summed(*found)
-        if len(pairs):
-            yield pd.DataFrame({"pair": pairs, "n": counts})
+                parts.update(found[2] for found in aligner(text) or ())
+            for linked, n in parts.items():
+                for pair in linked:
+                    pairs[pair] += n
+        yield pd.DataFrame({"pair": list(pairs), "n": list(pairs.values())}, dtype="int64")
 
     partial = written(texts.select("text").mapInPandas(local, "pair long, n long").withColumn("task", F.spark_partition_id()), "pairs")
     index = PairIndex(np.array([r.pair for r in partial.select("pair").distinct().toLocalIterator()], np.int64))
@@ -232,18 +226,28 @@ def _aligned(text: Column, aligner: Aligner, index: PairIndex, counts: np.ndarra
     highest = np.zeros(int((index.pairs & low).max(initial=0)) + 1, np.int64)
     np.maximum.at(highest, index.pairs & low, counts)
 
-    def row(text: str | None) -> tuple:
-        links = aligner.links(text)
-        if links is None:
+    def looked_up(pairs: tuple[int, ...]) -> tuple[int, int]:
+        pairs = np.array(pairs, np.int64)
+        n = counts[index(pairs)]
+        return int((n == highest[pairs & low]).sum()), int(n.sum())
+
+    def row(text: str | None, known: dict) -> tuple:
+        found = aligner(text)
+        if found is None:
             return 0, 0, 0, 0, 0, 0, None
-        a, b, last_a, last_b = links
-        n = counts[index(a[last_a] << SHIFT | b[last_b])]
-        best = int((n == highest[b[last_b]]).sum())
-        return len(a), len(b), len(last_a), len(last_a), best, int(n.sum()), aligner.groups(a, b, last_a, last_b)
+        a, b, pairs, groups = zip(*found)
+        if len(known) > REMEMBERED:
+            known.clear()
+        for part in set(pairs).difference(known):
+            known[part] = looked_up(part)
+        best, total = zip(*map(known.__getitem__, pairs))
+        links = sum(map(len, pairs))
+        return sum(a), sum(b), links, links, sum(best), sum(total), ";".join(groups)
 
     def rows(batches):
+        known = {}
         for texts in batches:
-            yield pd.DataFrame([row(t) for t in texts], columns=[part.split()[0] for part in FOUND.split(", ")])
+            yield pd.DataFrame([row(t, known) for t in texts], columns=[part.split()[0] for part in FOUND.split(", ")])
 
     from collections.abc import Iterator
 
