@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import json
-import re
-from collections import Counter
+from collections.abc import Iterator
 from functools import cached_property
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm._bytes import mixed
@@ -23,12 +21,10 @@ SHIFT = 32
 BLOCK = 1 << 16
 #: So many vectors are added at a time.
 FAN_IN = 32
-#: Parts of a text start at a space after another character and before one.
-PART_START = re.compile(r"(?<=\S)(?= +\S)")
-#: Texts without such places can be cut at every space.
-BLANK_BEFORE_SPACE = re.compile(r"^ |\s | \Z")
-#: Alignments of parts up to so many characters are remembered, and so many of them.
-FREQUENT, REMEMBERED = 64, 1 << 18
+#: Texts are aligned together up to about so many bytes of token ids.
+TOGETHER = 1 << 22
+#: How token ids are stored.
+ID = np.dtype("<u4")
 FOUND = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
@@ -71,25 +67,24 @@ class PairIndex:
         return np.where(known, found, -1)
 
 
-class Aligner(dict):
-    """What both tokenizers make of the parts of texts: ``(tokens, tokens, pairs that end together, groups)``.
-
-    A part starts with a space after a word. No token of either tokenizer reaches over such a place, so a text's
-    alignment is that of its parts, and that of a frequent part is computed once. The value is None if a tokenizer changes the
-    part. Travels to executors with the contents of both tokenizer files, without the computed parts.
-    """
+class Tokenizers:
+    """Both tokenizers. Travels to executors as the contents of their files."""
 
     def __init__(self, byte_bpe: str, piece_model: bytes):
         self.byte_bpe, self.piece_model = byte_bpe, piece_model
 
     def __reduce__(self):
-        return Aligner, (self.byte_bpe, self.piece_model)
+        return Tokenizers, (self.byte_bpe, self.piece_model)
+
+    @cached_property
+    def ranks(self) -> dict[bytes, int]:
+        return byte_ranks(json.loads(self.byte_bpe)["model"])
 
     @cached_property
     def first(self):
         from tiktoken import Encoding
 
-        return Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=byte_ranks(json.loads(self.byte_bpe)["model"]), special_tokens={})
+        return Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
 
     @cached_property
     def patient(self):
@@ -112,55 +107,71 @@ class Aligner(dict):
         of = lambda i: bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
         return [of(i) for i in range(model.get_piece_size())]
 
-    @cached_property
-    def separable(self) -> bool:
-        """Whether no token of the second tokenizer has a space after another character."""
-        return not any(b" " in piece.lstrip(b" ") for piece in self.pieces)
-
-    def parts(self, text: str) -> list[str]:
-        """The text in parts; each stands for itself after one space."""
-        if not self.separable:
-            return [text]
-        if BLANK_BEFORE_SPACE.search(text):
-            return [part[1:] for part in PART_START.split(f" {text}")]
-        return text.split(" ")
-
-    def __missing__(self, part: str):
-        found = self.aligned(part)
-        if len(part) <= FREQUENT:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[part] = found
-        return found
-
-    def aligned(self, part: str) -> tuple[int, int, tuple[int, ...], str] | None:
-        spaced = f" {part}"
-        b = self.second.encode(part, num_threads=1)
+    def sizes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The number of bytes of each token, by id, for either tokenizer."""
+        first = np.zeros(max(self.ranks.values()) + 1, np.int64)
+        first[list(self.ranks.values())] = list(map(len, self.ranks))
+        return first, np.array(list(map(len, self.pieces)), np.int64)
+
+    def encode(self, text: str | None) -> tuple[bytes | None, bytes | None]:
+        """The stored token ids of both; nulls for a text without tokens."""
+        if not text:
+            return None, None
+        spaced = f" {text}"
+        b = self.second.encode(text, num_threads=1)
         if b"".join(map(self.pieces.__getitem__, b)) != spaced.encode():
-            return None
+            return None, None
         try:
             a = self.first.encode_ordinary(spaced)
         except ValueError:  # a run of over a million blanks is too long for its pattern search
             a = self.patient.encode(spaced, add_special_tokens=False).ids
-        size = self.first.decode_single_token_bytes
-        a_ends = {end: i for i, end in enumerate(accumulate(len(size(token)) for token in a), 1)}
-        pairs, groups, i, j = [], [], 0, 0
-        for n, end in enumerate(accumulate(len(self.pieces[token]) for token in b), 1):
-            if end in a_ends:
-                own, other = a[i : a_ends[end]], b[j:n]
-                i, j = a_ends[end], n
-                pairs.append(own[-1] << SHIFT | other[-1])
-                groups.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
-        return len(a), len(b), tuple(pairs), ";".join(groups)
-
-    def __call__(self, text: str | None) -> list | None:
-        """The alignments of a text's parts; None if it has no tokens."""
-        found = [self[part] for part in self.parts(text)] if text else [None]
-        return None if None in found else found
-
-
-def pair_counts(texts: DataFrame, aligner: Aligner) -> tuple[PairIndex, np.ndarray]:
-    """An index of all linked id pairs in the column ``text``, and how many links hold each.
+        return np.array(a, ID).tobytes(), np.array(b, ID).tobytes()
+
+
+class Aligned:
+    """The tokens ``a`` and ``b`` of some texts, laid end to end, and which of them end together.
+
+    Both tokenizers cover the same bytes of each text, so the ends of one text's tokens never meet those of another's.
+    """
+
+    def __init__(self, tokens: pd.DataFrame, sizes: tuple[np.ndarray, np.ndarray]):
+        self.a, self.b = (np.frombuffer(b"".join(tokens[side]), ID).astype(np.int64) for side in "ab")
+        a_ends, b_ends = np.cumsum(sizes[0][self.a]), np.cumsum(sizes[1][self.b])
+        self.a_last, self.b_last = np.isin(a_ends, b_ends, assume_unique=True), np.isin(b_ends, a_ends, assume_unique=True)
+        self.pairs = self.a[self.a_last] << SHIFT | self.b[self.b_last]
+
+    def written_out(self) -> tuple[np.ndarray, np.ndarray]:
+        """All tokens as strings in the order of ``a1,a2|b1;a3|b2,b3;``, and how many there are up to the end of each group."""
+        a_before, b_before = (np.concatenate(([0], np.flatnonzero(last) + 1)) for last in (self.a_last, self.b_last))
+        group = lambda last: np.cumsum(last) - last
+        out = np.empty(len(self.a) + len(self.b), object)
+        for ids, last, places, mark in (
+            (self.a, self.a_last, b_before[group(self.a_last)], "|"),
+            (self.b, self.b_last, a_before[group(self.b_last) + 1], ";"),
+        ):
+            known, which = np.unique(ids << 1 | last, return_inverse=True)
+            names = np.array([f"{i >> 1}{mark if i & 1 else ','}" for i in known.tolist()], object)
+            out[np.arange(len(ids)) + places] = names[which]
+        return out, a_before + b_before
+
+
+def _together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of all batches in their order, in pieces of bounded size."""
+    for tokens in batches:
+        size = tokens["a"].map(len, na_action="ignore").fillna(0).cumsum()
+        for _, part in tokens.groupby(size // TOGETHER):
+            yield part
+
+
+def _summed(pairs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, which = np.unique(pairs, return_inverse=True)
+    total = np.zeros(len(distinct), np.int64)
+    np.add.at(total, which, n)
+    return distinct, total
+
+
+def pair_counts(tokens: DataFrame, sizes: tuple[np.ndarray, np.ndarray]) -> tuple[PairIndex, np.ndarray]:
+    """An index of all linked id pairs in the columns ``a`` and ``b``, and how many links hold each.
 
     One of two tokens that end together is a suffix of the other, or both are equal. So there are fewer
     distinct pairs than bytes in both vocabularies (under a million for the usual ones), however large
@@ -169,17 +180,14 @@ def pair_counts(texts: DataFrame, aligner: Aligner) -> tuple[PairIndex, np.ndarr
     """
 
     def local(batches):
-        pairs = Counter()
-        for batch in batches:
-            parts = Counter()
-            for text in batch["text"]:
-                parts.update(found[2] for found in aligner(text) or ())
-            for linked, n in parts.items():
-                for pair in linked:
-                    pairs[pair] += n
-        yield pd.DataFrame({"pair": list(pairs), "n": list(pairs.values())}, dtype="int64")
-
-    partial = written(texts.select("text").mapInPandas(local, "pair long, n long").withColumn("task", F.spark_partition_id()), "pairs")
+        pairs, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for part in _together(batches):
+            more, times = np.unique(Aligned(part, sizes).pairs, return_counts=True)
+            pairs, n = _summed(np.concatenate((pairs, more)), np.concatenate((n, times)))
+        yield pd.DataFrame({"pair": pairs, "n": n})
+
+    found = tokens.select("a", "b").where("a IS NOT NULL").mapInPandas(local, "pair long, n long")
+    partial = written(found.withColumn("task", F.spark_partition_id()), "pairs")
     index = PairIndex(np.array([r.pair for r in partial.select("pair").distinct().toLocalIterator()], np.int64))
     size = len(index.pairs)
 
@@ -214,42 +222,42 @@ def align(docs: DataFrame, byte_bpe_file: str, piece_model_file: str, text_col:
 
     Null and empty texts and those that a tokenizer changes have no tokens: numbers are 0 and ``groups`` is
     null. Repeated rows count as texts of their own. A column named ``alignment`` is replaced.
+
+    Texts are tokenized once. The rows with their token ids are written to the shared folder, and
+    both passes, the one that counts pairs and the one that looks their counts up, align the stored ids.
     """
     with open(byte_bpe_file, encoding="utf-8") as file, open(piece_model_file, "rb") as model:
-        aligner = Aligner(file.read(), model.read())
-    index, counts = pair_counts(docs.select(F.col(text_col).alias("text")), aligner)
-    return docs.withColumn("alignment", _aligned(F.col(text_col), aligner, index, counts))
+        tokenizers = Tokenizers(file.read(), model.read())
 
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            yield pd.DataFrame(map(tokenizers.encode, texts), columns=["a", "b"])
 
-def _aligned(text: Column, aligner: Aligner, index: PairIndex, counts: np.ndarray) -> Column:
+    stored = written(docs.withColumn("alignment", F.pandas_udf(encoded, "a binary, b binary")(text_col)), "tokens")
+    sizes = tokenizers.sizes()
+    index, counts = pair_counts(stored.select("alignment.*"), sizes)
     low = (1 << SHIFT) - 1
-    highest = np.zeros(int((index.pairs & low).max(initial=0)) + 1, np.int64)
+    highest = np.zeros(len(sizes[1]), np.int64)
     np.maximum.at(highest, index.pairs & low, counts)
 
-    def looked_up(pairs: tuple[int, ...]) -> tuple[int, int]:
-        pairs = np.array(pairs, np.int64)
-        n = counts[index(pairs)]
-        return int((n == highest[pairs & low]).sum()), int(n.sum())
-
-    def row(text: str | None, known: dict) -> tuple:
-        found = aligner(text)
-        if found is None:
-            return 0, 0, 0, 0, 0, 0, None
-        a, b, pairs, groups = zip(*found)
-        if len(known) > REMEMBERED:
-            known.clear()
-        for part in set(pairs).difference(known):
-            known[part] = looked_up(part)
-        best, total = zip(*map(known.__getitem__, pairs))
-        links = sum(map(len, pairs))
-        return sum(a), sum(b), links, links, sum(best), sum(total), ";".join(groups)
-
-    def rows(batches):
-        known = {}
-        for texts in batches:
-            yield pd.DataFrame([row(t, known) for t in texts], columns=[part.split()[0] for part in FOUND.split(", ")])
-
-    from collections.abc import Iterator
-
-    rows.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    return F.pandas_udf(rows, FOUND)(text)
+    def rows(part: pd.DataFrame) -> pd.DataFrame:
+        tokens = part[part["a"].notna()]
+        found = pd.DataFrame({"groups": None}, index=part.index).reindex(columns=[field.split()[0] for field in FOUND.split(", ")])
+        if len(tokens):
+            both = Aligned(tokens, sizes)
+            n = counts[index(both.pairs)]
+            n_a, n_b = (tokens[side].map(len).to_numpy() // ID.itemsize for side in "ab")
+            upto = lambda values, ends: np.diff(np.concatenate(([0], np.cumsum(values)))[np.concatenate(([0], ends))])
+            links = upto(both.a_last, np.cumsum(n_a))
+            ends = np.cumsum(links)
+            names, places = both.written_out()
+            starts = [0, *places[ends].tolist()]
+            groups = ["".join(names[i:j].tolist())[:-1] for i, j in zip(starts, starts[1:])]
+            columns = n_a, n_b, links, links, upto(n == highest[both.pairs & low], ends), upto(n, ends), groups
+            found.loc[tokens.index] = pd.DataFrame(dict(zip(found.columns, columns)), index=tokens.index)
+        return found.fillna({name: 0 for name in found.columns[:-1]})
+
+    def looked_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from map(rows, _together(batches))
+
+    return stored.withColumn("alignment", F.pandas_udf(looked_up, FOUND)("alignment"))
