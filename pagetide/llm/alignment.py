@@ -21,10 +21,8 @@ SHIFT = 32
 BLOCK = 1 << 16
 #: So many vectors are added at a time.
 FAN_IN = 32
-#: Texts are aligned together up to about so many bytes of token ids.
-TOGETHER = 1 << 22
-#: How token ids are stored.
-ID = np.dtype("<u4")
+#: Texts are aligned together up to about so many bytes of token ids, and tokenized in groups of so many.
+TOGETHER, ENCODED = 1 << 19, 256
 FOUND = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
@@ -67,6 +65,11 @@ class PairIndex:
         return np.where(known, found, -1)
 
 
+def id_type(sizes: np.ndarray) -> np.dtype:
+    """How the ids of a vocabulary are stored: two bytes each if that is enough."""
+    return np.min_scalar_type(len(sizes) - 1).newbyteorder("<")
+
+
 class Tokenizers:
     """Both tokenizers. Travels to executors as the contents of their files."""
 
@@ -107,12 +110,17 @@ class Tokenizers:
         of = lambda i: bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
         return [of(i) for i in range(model.get_piece_size())]
 
+    @cached_property
     def sizes(self) -> tuple[np.ndarray, np.ndarray]:
         """The number of bytes of each token, by id, for either tokenizer."""
         first = np.zeros(max(self.ranks.values()) + 1, np.int64)
         first[list(self.ranks.values())] = list(map(len, self.ranks))
         return first, np.array(list(map(len, self.pieces)), np.int64)
 
+    @cached_property
+    def types(self) -> tuple[np.dtype, np.dtype]:
+        return tuple(map(id_type, self.sizes))
+
     def encode(self, text: str | None) -> tuple[bytes | None, bytes | None]:
         """The stored token ids of both; nulls for a text without tokens."""
         if not text:
@@ -125,7 +133,7 @@ class Tokenizers:
             a = self.first.encode_ordinary(spaced)
         except ValueError:  # a run of over a million blanks is too long for its pattern search
             a = self.patient.encode(spaced, add_special_tokens=False).ids
-        return np.array(a, ID).tobytes(), np.array(b, ID).tobytes()
+        return np.array(a, self.types[0]).tobytes(), np.array(b, self.types[1]).tobytes()
 
 
 class Aligned:
@@ -135,7 +143,7 @@ class Aligned:
     """
 
     def __init__(self, tokens: pd.DataFrame, sizes: tuple[np.ndarray, np.ndarray]):
-        self.a, self.b = (np.frombuffer(b"".join(tokens[side]), ID).astype(np.int64) for side in "ab")
+        self.a, self.b = (np.frombuffer(b"".join(tokens[side]), id_type(size)).astype(np.int64) for side, size in zip("ab", sizes))
         a_ends, b_ends = np.cumsum(sizes[0][self.a]), np.cumsum(sizes[1][self.b])
         self.a_last, self.b_last = np.isin(a_ends, b_ends, assume_unique=True), np.isin(b_ends, a_ends, assume_unique=True)
         self.pairs = self.a[self.a_last] << SHIFT | self.b[self.b_last]
@@ -231,10 +239,11 @@ def align(docs: DataFrame, byte_bpe_file: str, piece_model_file: str, text_col:
 
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame(map(tokenizers.encode, texts), columns=["a", "b"])
+            for i in range(0, len(texts), ENCODED):
+                yield pd.DataFrame(map(tokenizers.encode, texts[i : i + ENCODED]), columns=["a", "b"])
 
     stored = written(docs.withColumn("alignment", F.pandas_udf(encoded, "a binary, b binary")(text_col)), "tokens")
-    sizes = tokenizers.sizes()
+    sizes = tokenizers.sizes
     index, counts = pair_counts(stored.select("alignment.*"), sizes)
     low = (1 << SHIFT) - 1
     highest = np.zeros(len(sizes[1]), np.int64)
@@ -246,7 +255,7 @@ def align(docs: DataFrame, byte_bpe_file: str, piece_model_file: str, text_col:
         if len(tokens):
             both = Aligned(tokens, sizes)
             n = counts[index(both.pairs)]
-            n_a, n_b = (tokens[side].map(len).to_numpy() // ID.itemsize for side in "ab")
+            n_a, n_b = (tokens[side].map(len).to_numpy() // id_type(size).itemsize for side, size in zip("ab", sizes))
             upto = lambda values, ends: np.diff(np.concatenate(([0], np.cumsum(values)))[np.concatenate(([0], ends))])
             links = upto(both.a_last, np.cumsum(n_a))
             ends = np.cumsum(links)
