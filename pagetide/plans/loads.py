@@ -24,6 +24,7 @@ from pagetide.sources.index import index_links
 from pagetide.sources.tables import (
     FactTable,
     create_or_append,
+    dynamic_partition_overwrite,
     ensure_database,
     read_dump_lines,
     read_pageviews,
@@ -124,13 +125,8 @@ def merge_into_summary(staged_batch: DataFrame, fact: FactTable, table: str) ->
     for d in touched:
         if d not in present:
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (date = DATE'{d.isoformat()}')")
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
+    with dynamic_partition_overwrite(spark):
         fresh.select(*spark.table(table).columns).hint("rebalance", "date").write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, before)
 
 
 # ---------------------------------------------------------------- jobs

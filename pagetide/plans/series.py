@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.operators import series as ops
 from pagetide.operators import sketches
+from pagetide.operators.fences import PageFences
 from pagetide.plans import _sql
 from pagetide.session import fresh_dir, fresh_name
-from pagetide.sources.tables import ensure_database, read_pageviews
+from pagetide.sources.tables import ensure_database, read_dump_lines, read_pageviews
 
 K = 1.5
 
@@ -96,6 +97,15 @@ def approx_tukey_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_tukey_outliers(_points(spark, folder), K)
 
 
+def refresh_page_fences(spark: SparkSession, folder: str) -> DataFrame:
+    """Fences of each page from sketches of the loaded hours, refreshed with the delivered dump files."""
+    fences = PageFences(spark, f"{fresh_name('pagetide_fences')}.pages")
+    history = _points(spark, folder)
+    fences.replace_hours(history, history)
+    fences.refresh(read_dump_lines(spark, folder))
+    return fences.read(K)
+
+
 # ---------------------------------------------------------------- the same results in DuckDB SQL
 
 _VALID = f"SELECT page_name, ts, n_views FROM ({_sql.VALID_POINTS})"

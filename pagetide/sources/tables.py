@@ -87,7 +87,7 @@ def create_or_append(df: DataFrame, table: str, partition_by: list[str] | None =
 
 
 @contextmanager
-def _dynamic_partition_overwrite(spark: SparkSession):
+def dynamic_partition_overwrite(spark: SparkSession):
     """Replace only the partitions a write touches; the writer option alone is ignored by insertInto."""
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
@@ -164,7 +164,7 @@ class FactTable:
         Rows must have the time parts of a valid dump name, and names consist of letters, digits and ``-``.
         """
         self.create()
-        with _dynamic_partition_overwrite(self.spark):
+        with dynamic_partition_overwrite(self.spark):
             self._stored(df, load).write.insertInto(self.store, overwrite=True)
 
     def replace_hours(self, df: DataFrame) -> None:
@@ -174,7 +174,7 @@ class FactTable:
         ``df`` must not read this table; write it to a folder first.
         """
         self.create()
-        with _dynamic_partition_overwrite(self.spark):
+        with dynamic_partition_overwrite(self.spark):
             self._stored(df).write.insertInto(self.store, overwrite=True)
         hour = [f"{p}_v" for p in TIME_PARTS]
         named = self.spark.table(self.store).where(F.col("load") != UNNAMED_LOAD).select(*hour, "load").distinct()
