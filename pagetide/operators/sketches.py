@@ -36,14 +36,19 @@ def approx_distinct_pages(pv: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_top_pages(pv: DataFrame, phi: float = 0.001, eps: float = 0.0002) -> DataFrame:
-    """Pages whose views reach a share ``phi`` of all views.
+def approx_top_pages(pv: DataFrame, phi: float = 0.001, buckets: int = 1 << 20) -> DataFrame:
+    """Pages whose views reach a share ``phi`` of all views, with their exact totals.
 
-    Totals are summed with map-side partial aggregation, so no task holds more
-    than its share of distinct titles, and the result is exact (any ``eps`` is
-    met). The grand total is a scalar subquery, not a join.
+    A first pass sums the views of each of ``buckets`` groups of titles, told by a hash. A page can't have more views than its group, so
+    only the titles of groups that reach the share are summed one by one in a second pass. At most ``1 / phi`` groups
+    do, so about ``distinct titles / (buckets * phi)`` titles are shuffled, and no task holds more than ``buckets`` numbers
+    in the first pass.
     """
-    counted = pv.where(F.col("n_views").isNotNull())
-    grand = counted.select(F.sum("n_views")).scalar()
-    totals = counted.groupBy("page_name").agg(F.sum("n_views").alias("est_views"))
-    return totals.where(F.col("est_views") >= F.lit(phi) * grand)
+    counted = pv.where(F.col("n_views").isNotNull()).withColumn("bucket", F.pmod(F.xxhash64("page_name"), F.lit(buckets)).cast("int"))
+    # Counts below zero are left out of a group's most, since they could hide a page.
+    most = F.sum(F.greatest("n_views", F.lit(0))).alias("most")
+    groups = counted.groupBy("bucket").agg(F.sum("n_views").alias("views"), most)
+    share = F.lit(phi) * groups.select(F.sum("views")).scalar()
+    heavy = groups.where(F.col("most") >= share).select("bucket")
+    totals = counted.join(heavy, "bucket", "left_semi").groupBy("page_name").agg(F.sum("n_views").alias("est_views"))
+    return totals.where(F.col("est_views") >= share)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.projects import language
 from pagetide.functions.time import row_timestamp
 from pagetide.schema import FACT_COLUMNS
+from pagetide.sources.by_page import look_up_pages
 from pagetide.sources.dumps import dump_rows
 
 
@@ -141,3 +142,13 @@ def first_seen_pages(lines: DataFrame, pv: DataFrame) -> DataFrame:
     pages = counted.groupBy(*keys).agg(F.min("ts").alias("first_ts"), F.sum("n_views").alias("total_views"))
     known = pv.select(*keys).join(pages.select(*keys), keys, "left_semi").distinct()
     return pages.join(known, keys, "left_anti")
+
+
+def watchlist_views(by_page: DataFrame, names: list[str]) -> DataFrame:
+    """Hourly views of the pages ``names`` in each project, whatever their case, from a table made by ``write_by_page``.
+
+    Rows equal in all columns count once; those without a count or a valid hour don't count.
+    """
+    rows = look_up_pages(by_page, names).select("watched", *FACT_COLUMNS).distinct().withColumn("ts", row_timestamp())
+    counted = rows.where(F.col("ts").isNotNull() & F.col("n_views").isNotNull())
+    return counted.groupBy("watched", "project_name", "ts").agg(F.sum("n_views").alias("views"))

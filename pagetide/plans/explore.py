@@ -191,7 +191,7 @@ def approx_distinct_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages with at least 0.1% of all views."""
-    return sketches.approx_top_pages(read_pageviews(spark, folder), 0.001, 0.0002)
+    return sketches.approx_top_pages(read_pageviews(spark, folder), 0.001)
 
 
 def project_day_completeness(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.functions.names import base_name
+from pagetide.functions.names import DUMP_NAME_PATTERN, base_name
 from pagetide.functions.time import hour_timestamp, row_timestamp
 from pagetide.operators import audit, files
 from pagetide.operators import explore as explore_ops
 from pagetide.plans import _sql
-from pagetide.schema import TIME_PARTS
+from pagetide.schema import FACT_COLUMNS, TIME_PARTS
 from pagetide.session import fresh_dir, fresh_name
-from pagetide.sources.dumps import dump_rows, landed_paths, read_landing_lines, require_valid_names
+from pagetide.sources.dumps import add_file_time, dump_rows, landed_paths, require_valid_names, scan_delimited
 from pagetide.sources.index import index_links
 from pagetide.sources.tables import (
     FactTable,
@@ -75,15 +75,21 @@ def replace_delivered_hours(lines: DataFrame, fact: FactTable) -> DataFrame:
 def load_listed_day(index: DataFrame, root: str, day: str, fact: FactTable) -> DataFrame:
     """Append the day's dump files that index pages announce and that have landed below ``root``.
 
-    ``day`` is YYYYMMDD. Every landed copy of an announced name is loaded once, however
-    often it is announced. Only these files are opened; their paths, bounded by
-    one day's deliveries, pass through the driver. Returns the appended rows.
+    ``day`` is YYYYMMDD. Every landed copy of an announced name is loaded once, however often it is announced. Only these
+    files are opened, and read with the declared schema; their paths, bounded by one day's deliveries, pass
+    through the driver. A name that is no dump name refuses the whole load. Returns the appended rows with ``damaged``: the
+    line as delivered where it does not fit the schema.
     """
     spark = fact.spark
     announced = index_links(index).where(F.col("href").contains(f"pageviews-{day}")).select(base_name("href").alias("name"))
-    landed = landed_paths(spark, root).withColumn("name", base_name("path"))
-    paths = [r.path for r in landed.join(announced, "name", "left_semi").select("path").collect()]
-    return load_dumps(read_landing_lines(spark, paths, numbered=False), fact)
+    landed = landed_paths(spark, root, f"*pageviews-{day}*").withColumn("name", base_name("path"))
+    files = landed.join(announced, "name", "left_semi").select("path", F.col("name").rlike(DUMP_NAME_PATTERN).alias("valid")).collect()
+    if bad := [f.path for f in files if not f.valid]:
+        raise ValueError(f"not hourly dump names, load refused: {bad[:5]}")
+    rows = add_file_time(scan_delimited(spark, [f.path for f in files]))
+    staged = _stage(rows.select(*FACT_COLUMNS, "damaged"), "day")
+    fact.append(staged)
+    return staged
 
 
 def keep_rows_once(fact: FactTable) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pagetide.operators import traffic as ops
 from pagetide.plans import _sql
 from pagetide.session import fresh_dir, fresh_name
+from pagetide.sources.by_page import write_by_page
 from pagetide.sources.tables import create_table_as, ensure_database, read_dump_lines, read_pageviews
 
 
@@ -53,6 +54,16 @@ def first_seen_pages(spark: SparkSession, folder: str) -> DataFrame:
     return ops.first_seen_pages(read_dump_lines(spark, folder), read_pageviews(spark, folder))
 
 
+WATCHED = ["Fireworks", "Sparkling_wine", "Midnight_toast", "Calendar"]
+
+
+def watchlist_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly views of four watched pages in all wikis, from a copy of the fact table made for lookups."""
+    db = fresh_name("pagetide_by_page")
+    ensure_database(spark, db, fresh_dir(spark, "by_page"))
+    return ops.watchlist_views(write_by_page(read_pageviews(spark, folder), f"{db}.pageviews"), WATCHED)
+
+
 # ---------------------------------------------------------------- the same results in DuckDB SQL
 
 _HOURS = f"SELECT DISTINCT * FROM ({_sql.POINTS}) WHERE ts IS NOT NULL"
@@ -80,3 +91,7 @@ FROM (SELECT DISTINCT project_name, page_name, {_sql.hour_ts()} AS ts, n_views F
 ANTI JOIN pageviews USING (project_name, page_name)
 WHERE ts IS NOT NULL AND n_views IS NOT NULL AND project_name IS NOT NULL AND page_name IS NOT NULL
 GROUP BY 1, 2"""
+WATCHLIST_VIEWS_SQL = f"""
+SELECT watched, project_name, ts, CAST(SUM(n_views) AS BIGINT) AS views
+FROM ({_HOURS}) JOIN (SELECT unnest({WATCHED}) AS watched) ON lower(page_name) = lower(watched)
+WHERE n_views IS NOT NULL GROUP BY 1, 2, 3"""

@@ -10,15 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagetide.functions.lines import dump_fields, strip_cr
 from pagetide.functions.names import DUMP_NAME_PATTERN, base_name, file_time_parts
 from pagetide.schema import DUMP_SCHEMA, FACT_COLUMNS, TIME_PARTS
 
 
-def landed_paths(spark: SparkSession, root: str) -> DataFrame:
-    """``path`` of every file below ``root``; the files are listed, not opened."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select("path")
+def landed_paths(spark: SparkSession, root: str, glob: str) -> DataFrame:
+    """``path`` of every file below ``root`` with a base name like ``glob``; the files are listed, not opened."""
+    return spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter=glob).load(root).select("path")
 
 
 def read_landing_lines(
@@ -140,20 +141,24 @@ def scan_day(lines: DataFrame, day: str) -> DataFrame:
     return dump_rows(chosen)
 
 
-def scan_delimited(spark: SparkSession, path: str, schema=DUMP_SCHEMA, glob: str | None = None) -> DataFrame:
-    """Dump files read as space-delimited text with a declared, positional schema.
+def scan_delimited(spark: SparkSession, paths: str | list[str], glob: str | None = None) -> DataFrame:
+    """Dump files read as space-delimited text with the declared schema of four positional columns.
 
-    No quoting (a ``"`` is data), no header, no trimming; missing or empty
-    fields and counts that do not parse are NULL, extra fields are dropped and
-    blank lines are skipped. Gzip files are decompressed by their extension.
-    ``file_name`` is each row's file base name, for ``add_file_time``.
+    No quoting (a ``"`` is data), no header, no trimming; missing or empty fields and counts that do not parse are NULL,
+    extra fields are dropped, and empty lines and lines of white space are skipped. Gzip files are decompressed by
+    their extension. ``damaged`` holds the whole line where it does not fit the schema (or ends in a carriage return, which is left out), else NULL; what fields such a line does
+    have are those that ``dump_fields`` finds. ``file_name`` is each row's file base name, for ``add_file_time``.
     """
-    reader = spark.read.schema(schema).options(
-        sep=" ", quote="", header="false", mode="PERMISSIVE", recursiveFileLookup="true"
+    if not paths:
+        return spark.createDataFrame([], T.StructType([*DUMP_SCHEMA, *(T.StructField(c, T.StringType()) for c in ("damaged", "file_name"))]))
+    reader = spark.read.schema(T.StructType([*DUMP_SCHEMA, T.StructField("damaged", T.StringType())])).options(
+        sep=" ", quote="", header="false", lineSep="\n", mode="PERMISSIVE", columnNameOfCorruptRecord="damaged", recursiveFileLookup="true"
     )
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.csv(path).withColumn("file_name", F.col("_metadata.file_name"))
+    fields = zip(DUMP_SCHEMA.names, dump_fields(strip_cr("damaged")))
+    known = [F.when(F.col("damaged").isNull(), F.col(name)).otherwise(field).alias(name) for name, field in fields]
+    return reader.csv(paths).select(*known, "damaged", F.col("_metadata.file_name").alias("file_name"))
 
 
 def add_file_time(df: DataFrame, name: str = "file_name") -> DataFrame:

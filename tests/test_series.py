@@ -103,3 +103,14 @@ def test_outlier_bursts_group_consecutive_hours(spark):
         (T0 + dt.timedelta(hours=20), T0 + dt.timedelta(hours=21), 2, 600),
         (T0 + dt.timedelta(hours=23), T0 + dt.timedelta(hours=23), 1, 700),
     ]
+
+
+@pytest.mark.parametrize("buckets", [1, 7, 1 << 20])
+def test_heavy_pages_are_found_whatever_their_group(spark, buckets):
+    from pagetide.operators.sketches import approx_top_pages
+
+    # Made-up counts; one below zero must not hide the page that shares its group.
+    counts = [(f"p{i % 500}", i % 7) for i in range(5000)] + [("hot", 300), ("hot", 200), (None, 400), ("odd", -450), ("gone", None)]
+    pv = spark.createDataFrame(counts, "page_name string, n_views long")
+    got = {r.page_name: r.est_views for r in approx_top_pages(pv, 0.02, buckets).collect()}
+    assert got == {"hot": 500, None: 400}

@@ -130,6 +130,8 @@ def test_delimited_scan_agrees_with_line_parser(spark):
     by_csv = add_file_time(scan_delimited(spark, root)).select(*FACT_COLUMNS)
     by_lines = dump_rows(read_landing_lines(spark, root))
     assert Counter(map(tuple, by_csv.collect())) == Counter(map(tuple, by_lines.collect()))
+    damaged = {r.damaged for r in scan_delimited(spark, root).where("damaged IS NOT NULL").collect()}
+    assert damaged == {"en Two words 9 0", "en Short", "en Bad_count x 0", "en Extra 8 0 tail", "en Huge 99999999999999999999 0", "en Champagne 30 0"}
 
 
 def test_catalog_helpers(spark, data_dir):
@@ -258,3 +260,22 @@ def test_the_announced_files_of_a_day_are_loaded_once_each(spark):
     assert sorted((r.page_name, r.n_views, r.hour) for r in fact.read().collect()) == [("A", 1, "00"), ("A", 2, "00"), ("B", 5, "00")]
     load_listed_day(index, root, "20170101", fact)
     assert fact.read().count() == 3
+
+
+def test_listed_day_loads_announced_files_by_schema(spark):
+    from pagetide.plans.loads import load_listed_day
+
+    root = _write(tempfile.mkdtemp(prefix="landing-"), FILES, False)
+    _write(f"{root}/again", {"pageviews-20160101-010000.gz": FILES["pageviews-20160101-010000.gz"]}, True)
+    page = lambda *names: spark.createDataFrame([("https://dumps.example.org/", "".join(f'<a href="{n}">{n}</a>\n' for n in names))], "url string, html string")
+    fact = FactTable(spark, "listed_db.pageviews")
+    index = page("pageviews-20160101-010000.gz", "pageviews-20160101-010000.gz", "pageviews-20160101-020000.gz", "pageviews-20160102-000000.gz")
+    staged = load_listed_day(index, root, "20160101", fact)
+    # Two landed copies of the one announced file; other hours and days stay out.
+    want = [("en", "Champagne", 30, 0, "2016", "01", "01", "01"), ("en", "Main_Page", 100, 0, "2016", "01", "01", "01")]
+    assert sorted(map(tuple, fact.read().collect())) == sorted(2 * want)
+    assert [r.damaged for r in staged.where("damaged IS NOT NULL").collect()] == 2 * ["en Champagne 30 0"]
+    assert load_listed_day(index, root, "20160103", fact).count() == 0 and fact.read().count() == 4
+    _write(root, {"old-pageviews-20160101-010000.gz": ["en A 1 0"]}, False)
+    with pytest.raises(ValueError, match="old-pageviews"):
+        load_listed_day(page("old-pageviews-20160101-010000.gz"), root, "20160101", fact)
