@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.projects import language
 from pagetide.functions.time import row_timestamp
+from pagetide.operators._order import asc, desc, top_k
 from pagetide.schema import FACT_COLUMNS
 from pagetide.sources.by_page import look_up_pages
 from pagetide.sources.dumps import dump_rows
@@ -152,3 +153,50 @@ def watchlist_views(by_page: DataFrame, names: list[str]) -> DataFrame:
     rows = look_up_pages(by_page, names).select("watched", *FACT_COLUMNS).distinct().withColumn("ts", row_timestamp())
     counted = rows.where(F.col("ts").isNotNull() & F.col("n_views").isNotNull())
     return counted.groupBy("watched", "project_name", "ts").agg(F.sum("n_views").alias("views"))
+
+
+def traffic_totals(pv: DataFrame) -> DataFrame:
+    """Rows, views and different pages of each project, language and of all, by hour, day, month and over the whole span.
+
+    The fact table is scanned once. Each row counts in twelve totals, but it is multiplied only after all rows of a
+    page lie together, so it is shuffled once as itself and once with its page, and not twelve times.
+    A page has at most one row there for each project and hour.
+    """
+    rows = pv.withColumn("ts", row_timestamp()).where(F.col("ts").isNotNull())
+    hourly = rows.groupBy("page_name", "project_name", "ts").agg(F.count(F.lit(1)).alias("rows"), F.sum("n_views").alias("views"))
+    none = F.lit(None)
+    scopes = {"project": F.col("project_name"), "language": language(), "all": none.cast("string")}
+    day, month = F.to_date("ts"), F.trunc(F.to_date("ts"), "month")
+    periods = {"hour": F.col("ts"), "day": day.cast("timestamp_ntz"), "month": month.cast("timestamp_ntz"), "all": none.cast("timestamp_ntz")}
+    totals = [
+        F.struct(F.lit(scope).alias("scope"), name.alias("name"), F.lit(period).alias("period"), start.alias("start"))
+        for scope, name in scopes.items()
+        for period, start in periods.items()
+    ]
+    counted = hourly.repartition("page_name").select("page_name", "rows", "views", F.inline(F.array(*totals)))
+    keys = ["scope", "name", "period", "start"]
+    pages = counted.groupBy("page_name", *keys).agg(F.sum("rows").alias("rows"), F.sum("views").alias("views"))
+    return pages.groupBy(*keys).agg(
+        F.sum("rows").alias("rows"),
+        F.coalesce(F.sum("views"), F.lit(0)).alias("total_views"),
+        F.count("page_name").alias("pages"),
+    )
+
+
+def weighted_page_sample(pv: DataFrame, size: int, seed: int = 0) -> DataFrame:
+    """``size`` pages, much-read ones first of all, from which the views of any group of pages can be estimated.
+
+    Priority sampling: a page with total ``w`` has the priority ``w / u``, with ``u`` uniform over (0, 1] and fixed by
+    seed and page, and the highest priorities are kept. ``est_views`` is the greater of the page's total and the highest
+    priority that is left out; its sum over a group's sampled pages estimates the group's views without bias.
+    """
+    keys = ["project_name", "page_name"]
+    totals = pv.groupBy(*keys).agg(F.sum("n_views").alias("total_views")).where("total_views > 0")
+    # The flag keeps a page without a project apart from a project without a page, since hashes skip nulls.
+    drawn = F.xxhash64(F.lit(seed), F.col("project_name").isNull(), *keys)
+    u = (F.shiftrightunsigned(drawn, 11) + 1) / F.lit(float(1 << 53))
+    best = top_k(totals.withColumn("priority", F.col("total_views") / u), desc("priority") + asc(*keys), size + 1)
+    # One more row than the sample has, so the window is small.
+    left_out = F.coalesce(F.max(F.when(F.col("position") > size, F.col("priority"))).over(Window.partitionBy()), F.lit(0.0))
+    estimated = best.withColumn("est_views", F.greatest(F.col("total_views").cast("double"), left_out))
+    return estimated.where(F.col("position") <= size).select(*keys, "total_views", "est_views")

@@ -64,6 +64,19 @@ def watchlist_views(spark: SparkSession, folder: str) -> DataFrame:
     return ops.watchlist_views(write_by_page(read_pageviews(spark, folder), f"{db}.pageviews"), WATCHED)
 
 
+def traffic_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """All totals behind a traffic dashboard."""
+    return ops.traffic_totals(read_pageviews(spark, folder))
+
+
+def weighted_page_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A thousand pages that stand for all, written as a table of their own."""
+    db = fresh_name("pagetide_sample")
+    ensure_database(spark, db, fresh_dir(spark, "sample"))
+    create_table_as(ops.weighted_page_sample(read_pageviews(spark, folder), 1000), f"{db}.pages")
+    return spark.table(f"{db}.pages")
+
+
 # ---------------------------------------------------------------- the same results in DuckDB SQL
 
 _HOURS = f"SELECT DISTINCT * FROM ({_sql.POINTS}) WHERE ts IS NOT NULL"
@@ -95,3 +108,9 @@ WATCHLIST_VIEWS_SQL = f"""
 SELECT watched, project_name, ts, CAST(SUM(n_views) AS BIGINT) AS views
 FROM ({_HOURS}) JOIN (SELECT unnest({WATCHED}) AS watched) ON lower(page_name) = lower(watched)
 WHERE n_views IS NOT NULL GROUP BY 1, 2, 3"""
+TRAFFIC_TOTALS_SQL = f"""
+SELECT scope, CASE scope WHEN 'project' THEN project_name WHEN 'language' THEN {_sql.LANGUAGE} END AS name, period,
+  CASE period WHEN 'hour' THEN ts WHEN 'day' THEN date_trunc('day', ts) WHEN 'month' THEN date_trunc('month', ts) END AS start,
+  COUNT(*) AS rows, CAST(COALESCE(SUM(n_views), 0) AS BIGINT) AS total_views, COUNT(DISTINCT page_name) AS pages
+FROM ({_sql.POINTS}), unnest(['project', 'language', 'all']) s(scope), unnest(['hour', 'day', 'month', 'all']) p(period)
+WHERE ts IS NOT NULL GROUP BY 1, 2, 3, 4"""
