@@ -15,10 +15,12 @@ UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\
 #: Where text has no words to split at: each such letter with the next one, and five characters from each one on that over 31 follow.
 RUNS = rf"(?=({UNSPACED}{UNSPACED}?)){UNSPACED}|(?=([^\s\p{{Z}}\p{{P}}]{{5}})[^\s\p{{Z}}\p{{P}}]{{28}})."
 LOW = 0xFFFFFFFF
+#: The log weight of a term that a text lacks: its value is above those of all others.
+ABSENT = -1e6
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text", samples: int = SAMPLES) -> DataFrame:
-    """``(keys, signature)`` for each text with a word; ``signature`` is an array of ``samples`` numbers.
+    """``(keys, signature)`` for each text; ``signature`` is an array of ``samples`` numbers, or null for a text without a word.
 
     Terms are lower-case words, weighted by the characters that all their occurrences take. Scripts
     without blanks and very long words give short overlapping runs of characters instead, so an edit
@@ -27,24 +29,38 @@ def fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text", samp
     then agree in a sample with a chance equal to the generalised Jaccard similarity of their
     weights: the sum of the smaller weights over the sum of the larger ones.
 
-    Rows with equal keys count as one text. If ``texts`` is already dealt by ``keys``, nothing is shuffled.
+    Rows with equal keys count as one text; keys without any word have no row. If ``texts`` is already dealt by ``keys``, nothing is shuffled.
     """
+    return version_fingerprints(texts, keys, {"signature": text_col}, samples)
+
+
+def version_fingerprints(texts: DataFrame, keys: list[str], versions: dict[str, str], samples: int = SAMPLES) -> DataFrame:
+    """``fingerprints`` of several versions of each text; ``versions`` maps the name of each signature to its text column.
+
+    A term's variables are drawn once for all versions that hold it, so versions that share most words cost little more than one.
+    """
+    each = F.inline(F.array(*(F.struct(F.lit(v).alias("version"), F.col(c).alias("text")) for v, c in enumerate(versions.values()))))
+    words = F.explode(F.split(F.regexp_replace(F.lower("text"), RUNS, " $1$2 "), WORD_BREAK)).alias("term")
+    weight = lambda v: F.coalesce(F.log(F.sum(F.when(F.col("version") == v, F.length("term"))).cast("double")), F.lit(ABSENT))
     terms = (
-        texts.select(*keys, F.explode(F.split(F.regexp_replace(F.lower(text_col), RUNS, " $1$2 "), WORD_BREAK)).alias("term"))
+        texts.select(*keys, each)
+        .select(*keys, "version", words)
         .where("term <> ''")
         .groupBy(*keys, F.xxhash64("term").alias("term"))
-        .agg(F.log(F.sum(F.length("term")).cast("double")).alias("weight"))
+        .agg(*(weight(v).alias(f"w{v}") for v in range(len(versions))))
     )
-    least = terms.groupBy(*keys).agg(*(F.min(_sample(i)).alias(f"s{i}") for i in range(samples)))
-    return least.select(*keys, F.array(*(F.shiftright(F.shiftleft(f"s{i}", 32), 32).cast("int") for i in range(samples))).alias("signature"))
+    least = [F.min(_sample(i, F.col(f"w{v}"))).alias(f"s{v}_{i}") for i in range(samples) for v in range(len(versions))]
+    found = terms.groupBy(*keys).agg(*least, *(F.max(f"w{v}").alias(f"w{v}") for v in range(len(versions))))
+    signature = lambda v: F.array(*(F.shiftright(F.shiftleft(f"s{v}_{i}", 32), 32).cast("int") for i in range(samples)))
+    return found.select(*keys, *(F.when(F.col(f"w{v}") > ABSENT, signature(v)).alias(name) for v, name in enumerate(versions)))
 
 
-def _sample(i: int) -> Column:
+def _sample(i: int, weight: Column) -> Column:
     """A term's value for sample ``i`` in the upper 31 bits, and what names the sample in the lower 32."""
     term, one, two = F.col("term"), F.xxhash64(F.lit(2 * i), "term"), F.xxhash64(F.lit(2 * i + 1), "term")
     part = lambda bits, shift, n: (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << n) - 1)) + 0.5) / float(1 << n)
     rate = -F.log(part(one, 43, 21) * part(one, 22, 21))
-    level = F.floor(F.col("weight") / rate + part(one, 0, 22))
+    level = F.floor(weight / rate + part(one, 0, 22))
     value = F.log(-F.log(part(two, 32, 32) * part(two, 0, 32))) - rate * (level - part(one, 0, 22) + 1)
     scaled = ((F.least(F.greatest(value + 100.0, F.lit(0.0)), F.lit(120.0))) * float(1 << 24)).cast("long")
     return F.shiftleft(scaled, 32).bitwiseOR(F.xxhash64(F.lit(i), term, level).bitwiseAND(F.lit(LOW)))
@@ -106,10 +122,7 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     own = keyed.join(links.select("key", "n_chars", "taken"), "key").dropDuplicates(["key"])
     start = F.substring("text", F.lit(1), F.col("n_chars") - F.col("taken"))
     edited = own.join(given, "key").select("key", "n_chars", "text", F.concat(start, "given").alias("edited"))
-    versions = F.array(F.struct(F.lit(0).alias("version"), F.col("text")), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text")))
-    both = fingerprints(edited.select("key", F.explode(versions).alias("v")).select("key", "v.*"), ["key", "version"], samples=samples)
-    of = lambda version: F.max(F.when(F.col("version") == version, F.col("signature")))
-    found = both.groupBy("key").agg(of(0).alias("signature"), of(1).alias("edited_signature"))
+    found = version_fingerprints(edited, ["key"], {"signature": "text", "edited_signature": "edited"}, samples)
     digests = edited.select("key", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
     marked = written(digests.join(found, "key", "left").join(links.select("key", "id", "next"), "key"), "fingerprints")
     following = marked.select(F.col("key").alias("next"), F.col("signature").alias("next_signature"))

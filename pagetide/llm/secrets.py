@@ -52,7 +52,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", false_share: float = 0
     ``spans`` is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    found = docs.withColumn("_text", text).drop("spans")
+    found = docs.withColumn("_text", text).withColumn("_length", F.length("_text")).drop("spans")
     names = [kind for kind, *_ in FORMS]
     for i, (kind, pattern, group, least, words) in enumerate(FORMS):
         found = _spans(found, f"_{kind}", pattern, group, words).withColumn(f"_{kind}", _listed(f"_{kind}", i, kind, least))
@@ -60,11 +60,12 @@ def find_secrets(docs: DataFrame, text_col: str = "text", false_share: float = 0
         found = _spans(found, f"_strings{i}", pattern, 0, [])
     strings = F.concat(*(F.filter(f"_strings{i}", _holding(sign)) for i, (_, sign) in enumerate(CANDIDATES)))
     found = found.withColumn("_strings", strings).withColumn("_known", F.concat(*(f"_{kind}" for kind in names)))
-    apart = lambda s: ~F.exists("_known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-    tested = F.transform(F.filter("_strings", lambda s: s["part"].rlike("[0-9]") & s["part"].rlike("[A-Za-z]") & apart(s)), _tested)
+    overlap = lambda s, k: (k["start"] < s["end"]) & (s["start"] < k["end"])
+    mixed = F.filter("_strings", lambda s: s["part"].rlike("[0-9]") & s["part"].rlike("[A-Za-z]"))
+    tested = F.transform(_without(mixed, F.col("_known"), F.col("_length"), overlap), _tested)
     found = found.withColumn("_tested", tested)
     kept = [c for c in docs.columns if c not in (text_col, "spans")]
-    found = written(found.select(*kept, "_known", "_tested"), "secrets")
+    found = written(found.select(*kept, "_known", "_tested", "_length"), "secrets")
 
     strings = found.select(F.explode("_tested").alias("t")).select("t.encoding", "t.band", "t.bin", "t.hash").distinct()
     least = thresholds(strings.groupBy("encoding", "band", "bin").count().collect(), false_share)
@@ -73,9 +74,9 @@ def find_secrets(docs: DataFrame, text_col: str = "text", false_share: float = 0
         limits = F.create_map(*(F.lit(x) for (encoding, band), n in least.items() for x in (f"{encoding} {band}", n)))
         passes = lambda t: t["bin"] >= F.try_element_at(limits, F.concat_ws(" ", t["encoding"], t["band"]))
     found = found.withColumn("_passed", F.filter("_tested", passes))
-    holds = lambda s, t: (s["start"] <= t["start"]) & (t["end"] <= s["end"]) & (s["end"] - s["start"] > t["end"] - t["start"])
+    within = lambda t, s: (s["start"] <= t["start"]) & (t["end"] <= s["end"]) & (s["end"] - s["start"] > t["end"] - t["start"])
     random = F.transform(
-        F.filter("_passed", lambda t: ~F.exists("_passed", lambda s: holds(s, t))),
+        _without(F.col("_passed"), F.col("_passed"), F.col("_length"), within),
         lambda t: F.struct(t["start"].alias("start"), F.lit(len(FORMS)).alias("order"), F.lit("random").alias("kind"), t["end"].alias("end")),
     )
     return found.select(*kept, F.array_sort(F.concat("_known", random)).alias("spans"))
@@ -128,6 +129,35 @@ def _spans(df: DataFrame, name: str, pattern: str, group: int, words: list[str])
     return df.withColumn(name, F.transform("_parts", span)).drop("_source", "_parts", "_sizes", "_gaps", "_steps", "_blocks")
 
 
+def _let(value: Column, body) -> Column:
+    """``body`` of a value that is worked out once, though ``body`` may use it for each element of an array."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _without(spans: Column, others: Column, length: Column, test) -> Column:
+    """The ``spans`` for which ``test(span, other)`` holds for none of the ``others`` that overlap it.
+
+    Texts are cut into stretches that grow with the root of their length, and a span is compared only with what reaches into its
+    own. So neither the number of stretches nor what one holds grows in proportion to the text.
+    """
+
+    def compared(given: Column) -> Column:
+        width, others = given["width"], given["others"]
+        reaching = lambda b: F.filter(others, lambda o: (o["start"] < (b + 1) * width) & (o["end"] > b * width))
+        stretches = F.transform(F.sequence(F.lit(0), (given["length"] / width).cast("int")), reaching)
+
+        def clear(near: Column):
+            first = lambda s: (s["start"] / width).cast("int")
+            own = lambda s: F.slice(near, first(s) + 1, ((s["end"] - 1) / width).cast("int") - first(s) + 1)
+            return lambda s: ~F.exists(own(s), lambda part: F.exists(part, lambda o: test(s, o)))
+
+        return _let(stretches, lambda near: F.filter(given["spans"], clear(near)))
+
+    width = F.greatest(F.lit(1024), 8 * F.sqrt(length)).cast("int")
+    given = F.struct(spans.alias("spans"), others.alias("others"), length.alias("length"), width.alias("width"))
+    return _let(given, compared)
+
+
 def _holding(sign: str):
     return lambda s: s["part"].rlike(sign)
 
