@@ -14,6 +14,8 @@ WORD_BREAK = r"[\s\p{Z}\p{P}]+"
 UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}]"
 #: Where text has no words to split at: each such letter with the next one, and five characters from each one on that over 31 follow.
 RUNS = rf"(?=({UNSPACED}{UNSPACED}?)){UNSPACED}|(?=([^\s\p{{Z}}\p{{P}}]{{5}})[^\s\p{{Z}}\p{{P}}]{{28}})."
+#: Every text with such a run holds a match of one of these, and most texts hold neither. They are found faster.
+HINTS = [r"[\u0E00-\x{3FFFF}]", r"(?:^| )[^ ]{33}"]
 LOW = 0xFFFFFFFF
 #: The log weight of a term that a text lacks: its value is above those of all others.
 ABSENT = -1e6
@@ -40,7 +42,9 @@ def version_fingerprints(texts: DataFrame, keys: list[str], versions: dict[str,
     A term's variables are drawn once for all versions that hold it, so versions that share most words cost little more than one.
     """
     each = F.inline(F.array(*(F.struct(F.lit(v).alias("version"), F.col(c).alias("text")) for v, c in enumerate(versions.values()))))
-    words = F.explode(F.split(F.regexp_replace(F.lower("text"), RUNS, " $1$2 "), WORD_BREAK)).alias("term")
+    lower = F.lower("text")
+    parted = F.when(lower.rlike(HINTS[0]) | lower.rlike(HINTS[1]), F.regexp_replace(lower, RUNS, " $1$2 ")).otherwise(lower)
+    words = F.explode(F.split(parted, WORD_BREAK)).alias("term")
     weight = lambda v: F.coalesce(F.log(F.sum(F.when(F.col("version") == v, F.length("term"))).cast("double")), F.lit(ABSENT))
     terms = (
         texts.select(*keys, each)
