@@ -158,5 +158,7 @@ def _covered(spans: Column) -> Column:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """``docs`` without the rows whose text holds a window of a benchmark item."""
-    hit = contamination(docs, benchmark, text_col=text_col, **options).select(F.col("key").alias("_key"))
-    return docs.join(hit, text_key(F.col(text_col)) == F.col("_key"), "left_anti")
+    hit = contamination(docs, benchmark, text_col=text_col, **options).select("key")
+    # The caller's columns travel as one, so that they may have any names.
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), text_key(F.col(text_col)).alias("key"))
+    return keyed.join(hit, "key", "left_anti").select("row.*")

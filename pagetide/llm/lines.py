@@ -22,9 +22,12 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3, id_col: str = "doc_i
     are one document and keep the same lines. Documents left without lines stay as empty texts.
     """
     docs = docs.drop("n_lines", "n_removed_lines")
-    keyed = docs.withColumns(_key(id_col, text_col) | {"_lines": F.split(text_col, "\n", -1)})
+    # The caller's other columns travel as one, so that they may have any names.
+    others = F.struct(*(c for c in docs.columns if c != text_col)).alias("row")
+    keyed = docs.select(others, F.col(text_col).alias("text"), *(c.alias(name) for name, c in _key(id_col, text_col).items()))
+    keyed = keyed.withColumn("_lines", F.split("text", "\n", -1))
     windows = (
-        keyed.where(F.col(text_col).isNotNull())
+        keyed.where("text IS NOT NULL")
         .select(*KEY, F.posexplode(_windows(F.col("_lines"), window)).alias("_at", "_w"))
         .where("_w is not null")
         .select(*KEY, "_at", "_w.*")
@@ -42,12 +45,12 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3, id_col: str = "doc_i
         .agg(F.array_sort(F.collect_set("_at")).alias("_hits"))
     )
     hits = later.select(*KEY, _runs(F.col("_hits"), window).alias("_runs"))
-    joined = keyed.drop("_lines").join(hits, KEY, "left").withColumn("_lines", F.split(text_col, "\n", -1))
+    joined = keyed.drop("_lines").join(hits, KEY, "left").withColumn("_lines", F.split("text", "\n", -1))
     kept = F.when(F.col("_runs").isNull(), F.col("_lines")).otherwise(_outside(F.col("_lines"), F.col("_runs")))
     joined = joined.withColumn("_kept", kept)
     count = lambda lines: F.coalesce(F.array_size(lines), F.lit(0))
-    out = joined.withColumns({text_col: F.array_join("_kept", "\n"), "n_lines": count("_lines"), "n_removed_lines": count("_lines") - count("_kept")})
-    return out.select(*docs.columns, "n_lines", "n_removed_lines")
+    columns = [(F.array_join("_kept", "\n") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns]
+    return joined.select(*columns, count("_lines").alias("n_lines"), (count("_lines") - count("_kept")).alias("n_removed_lines"))
 
 
 def _key(id_col: str, text_col: str) -> dict[str, Column]:

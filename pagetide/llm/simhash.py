@@ -124,8 +124,9 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
         .groupBy("group")
         .agg(F.min(F.struct(F.col("id").isNull(), "id", "text_hash")).alias("first"))
-        .select(F.col("first.id").alias("_id"), F.col("first.text_hash").alias("_hash"))
+        .select("first.id", "first.text_hash")
     )
-    keyed = docs.withColumn("_text_hash", F.xxhash64(text_col))
-    kept = keyed.join(first, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left_semi")
-    return kept.dropDuplicates([id_col, "_text_hash"]).drop("_text_hash")
+    # The caller's columns travel as one, so that they may have any names.
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("own_id"), F.xxhash64(text_col).alias("own_hash"))
+    kept = keyed.join(first, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash")), "left_semi")
+    return kept.dropDuplicates(["own_id", "own_hash"]).select("row.*")
