@@ -268,7 +268,7 @@ def test_listed_day_loads_announced_files_by_schema(spark):
     root = _write(tempfile.mkdtemp(prefix="landing-"), FILES, False)
     _write(f"{root}/again", {"pageviews-20160101-010000.gz": FILES["pageviews-20160101-010000.gz"]}, True)
     page = lambda *names: spark.createDataFrame([("https://dumps.example.org/", "".join(f'<a href="{n}">{n}</a>\n' for n in names))], "url string, html string")
-    fact = FactTable(spark, "listed_db.pageviews")
+    fact = FactTable(spark, "listed_schema_db.pageviews")
     index = page("pageviews-20160101-010000.gz", "pageviews-20160101-010000.gz", "pageviews-20160101-020000.gz", "pageviews-20160102-000000.gz")
     staged = load_listed_day(index, root, "20160101", fact)
     # Two landed copies of the one announced file; other hours and days stay out.
