@@ -60,3 +60,16 @@ def line_problem(line: Column | str) -> Column:
         .when(strict_long(f[2]).isNull(), F.lit("bad_views"))
         .when(strict_long(f[3]).isNull(), F.lit("bad_bytes"))
     )
+
+
+def split_title_fields(line: Column | str) -> Column:
+    """The four fields of a line whose title was torn at its spaces, with the title joined by ``_``; NULL for other lines.
+
+    Such a line has more than four fields, none of them empty, and ends in two integers.
+    """
+    parts = _fields(_col(line))
+    n = F.size(parts)
+    views, size = (strict_long(F.try_element_at(parts, F.lit(-i))) for i in (2, 1))
+    torn = (n > 4) & ~F.array_contains(parts, "") & views.isNotNull() & size.isNotNull()
+    title = F.array_join(F.slice(parts, 2, F.greatest(n - 3, F.lit(0))), "_")
+    return F.when(torn, F.struct(parts[0].alias("project_name"), title.alias("page_name"), views.alias("n_views"), size.alias("n_bytes")))

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.functions.names import DUMP_NAME_PATTERN, base_name
+from pagetide.functions.lines import split_title_fields, strip_cr
+from pagetide.functions.names import DUMP_NAME_PATTERN, base_name, file_time_parts
 from pagetide.functions.time import hour_timestamp, row_timestamp
 from pagetide.operators import audit, files
 from pagetide.operators import explore as explore_ops
@@ -97,6 +98,20 @@ def keep_rows_once(fact: FactTable) -> None:
     fact.replace_hours(_stage(audit.dedupe_rows(fact.read()), "dedupe"))
 
 
+def load_split_titles(lines: DataFrame, fact: FactTable, quarantine: str) -> DataFrame:
+    """Rejoin titles that lines of ``.gz`` files hold in pieces, and append these rows to the fact table under their file's hour.
+
+    Malformed lines that can't be repaired go to the new table ``quarantine`` with a reason. Returns the repaired rows with
+    ``path`` and ``line_no``.
+    """
+    dumps = lines.where(F.col("path").endswith(".gz")).withColumn("repaired", split_title_fields(strip_cr("line")))
+    staged = _stage(dumps.where("repaired IS NOT NULL").select("path", "line_no", "repaired.*"), "titles")
+    hours = dict(zip(TIME_PARTS, file_time_parts(base_name("path"))))
+    fact.append(staged.withColumns(hours))
+    files.quarantine_lines(dumps.where("repaired IS NULL")).write.format("parquet").saveAsTable(quarantine)
+    return staged
+
+
 def daily_summary(pv: DataFrame) -> DataFrame:
     """Views per (project, page, calendar day) over rows with a count and a valid hour."""
     return (
@@ -168,9 +183,20 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(f"{db}.quarantine")
 
 
+def repair_split_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered lines whose titles hold spaces, repaired and loaded into a new fact table."""
+    db = _work_database(spark, "titles")
+    return load_split_titles(read_dump_lines(spark, folder), FactTable(spark, f"{db}.pageviews"), f"{db}.quarantine")
+
+
 # ---------------------------------------------------------------- the same results in DuckDB SQL
 
 CREATE_OR_APPEND_TABLE_SQL = "SELECT * FROM pageviews UNION ALL SELECT * FROM pageviews"
 QUARANTINE_BAD_LINES_SQL = f"""
 SELECT path, line_no, line, {_sql.LINE_PROBLEM} AS reason
 FROM ({_sql.SPLIT_LINES}) WHERE path LIKE '%.gz' AND {_sql.LINE_PROBLEM} IS NOT NULL"""
+REPAIR_SPLIT_TITLES_SQL = f"""
+SELECT path, line_no, f[1] AS project_name, array_to_string(f[2:-3], '_') AS page_name,
+  {_sql.strict_long('f[-2]')} AS n_views, {_sql.strict_long('f[-1]')} AS n_bytes
+FROM ({_sql.SPLIT_LINES}) WHERE path LIKE '%.gz' AND len(f) > 4 AND NOT list_contains(f, '')
+  AND {_sql.strict_long('f[-2]')} IS NOT NULL AND {_sql.strict_long('f[-1]')} IS NOT NULL"""

@@ -279,3 +279,15 @@ def test_listed_day_loads_announced_files_by_schema(spark):
     _write(root, {"old-pageviews-20160101-010000.gz": ["en A 1 0"]}, False)
     with pytest.raises(ValueError, match="old-pageviews"):
         load_listed_day(page("old-pageviews-20160101-010000.gz"), root, "20160101", fact)
+
+
+def test_split_titles_are_rejoined_and_the_rest_is_kept_apart(spark):
+    from pagetide.plans.loads import load_split_titles
+
+    lines = ["en A b_c 5 0", "en A_b c 6 0\r", "en A b c 7 0", "en Plain 8 0", "en A  b 9 0", "en A b x 0", "en Short", ""]
+    root = _write(tempfile.mkdtemp(prefix="landing-"), {"pageviews-20160101-050000.gz": lines}, False)
+    fact = FactTable(spark, "titles_db.pageviews")
+    got = load_split_titles(read_landing_lines(spark, root), fact, "titles_db.quarantine").orderBy("line_no").collect()
+    assert [(r.line_no, r.page_name, r.n_views) for r in got] == [(1, "A_b_c", 5), (2, "A_b_c", 6), (3, "A_b_c", 7)]
+    assert {(r.page_name, r.n_views, r.hour) for r in fact.read().collect()} == {("A_b_c", n, "05") for n in (5, 6, 7)}
+    assert {r.line for r in spark.table("titles_db.quarantine").collect()} == {"en A  b 9 0", "en A b x 0", "en Short"}
