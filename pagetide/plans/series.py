@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.operators import series as ops
-from pagetide.operators import sketches
+from pagetide.operators import shifts, sketches, surges
 from pagetide.operators.fences import PageFences
 from pagetide.plans import _sql
 from pagetide.session import fresh_dir, fresh_name
@@ -106,6 +106,16 @@ def refresh_page_fences(spark: SparkSession, folder: str) -> DataFrame:
     return fences.read(K)
 
 
+def page_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """When each page's usual readership changed for a day or longer, from what level to what."""
+    return shifts.page_level_shifts(read_pageviews(spark, folder))
+
+
+def surge_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages of all wikis that surge in the same hours, by event."""
+    return surges.surge_events(read_pageviews(spark, folder))
+
+
 # ---------------------------------------------------------------- the same results in DuckDB SQL
 
 _VALID = f"SELECT page_name, ts, n_views FROM ({_sql.VALID_POINTS})"

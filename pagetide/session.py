@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,3 +32,9 @@ def fresh_name(prefix: str) -> str:
     """A unique catalog identifier, for databases and tables of one run."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder and read back: a cut in the lineage that outlives any executor."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

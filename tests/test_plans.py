@@ -31,8 +31,9 @@ def _batch_jobs():
                 yield pytest.param(fn, id=name)
 
 
-# Unicode normalization has no built-in function; this job runs it on distinct titles only.
-PYTHON_HELPERS = {"title_form_variants"}
+# Unicode normalization and the cheapest division of a series have no built-in function; these
+# jobs run them on distinct titles, and on series that vary enough to have a cut.
+PYTHON_HELPERS = {"title_form_variants", "page_level_shifts"}
 
 
 @pytest.mark.parametrize("job", list(_batch_jobs()))
