@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pagetide.session import fresh_dir
+from pagetide.session import written
 
-
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written to the cluster's shared folder and read back: a cut in the lineage."""
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["text_key", "written"]
 
 
 def text_key(text: Column) -> Column:
