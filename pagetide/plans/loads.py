@@ -9,6 +9,8 @@ in a new database, so reruns never collide.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,20 @@ from pagetide.functions.names import DUMP_NAME_PATTERN, base_name, file_time_par
 from pagetide.functions.time import hour_timestamp, row_timestamp
 from pagetide.operators import audit, files
 from pagetide.operators import explore as explore_ops
+from pagetide.operators.briefing import daily_briefing
 from pagetide.plans import _sql
 from pagetide.schema import FACT_COLUMNS, TIME_PARTS
 from pagetide.session import fresh_dir, fresh_name
-from pagetide.sources.dumps import add_file_time, dump_rows, landed_paths, require_valid_names, scan_delimited
+from pagetide.sources.dumps import (
+    add_file_time,
+    dump_rows,
+    landed_paths,
+    read_landing_lines,
+    require_valid_names,
+    scan_day_files,
+    scan_delimited,
+)
+from pagetide.sources.export import write_hourly_dumps
 from pagetide.sources.index import index_links
 from pagetide.sources.tables import (
     FactTable,
@@ -29,6 +41,7 @@ from pagetide.sources.tables import (
     ensure_database,
     read_dump_lines,
     read_pageviews,
+    scan_table,
 )
 
 
@@ -93,6 +106,17 @@ def load_listed_day(index: DataFrame, root: str, day: str, fact: FactTable) -> D
     return staged
 
 
+def brief_day(root: str, day: dt.date, fact: FactTable, k: int = 10) -> DataFrame:
+    """The daily run: append the day's dump files below ``root`` to the fact table, then report each project's top pages from it.
+
+    The database and the table are created on the first day. Files are loaded under the day's name, so a run that is
+    started again replaces what it loaded before instead of doubling it.
+    """
+    stamp = day.strftime("%Y%m%d")
+    fact.append_once(_stage(scan_day_files(fact.spark, root, stamp), "day"), f"day-{stamp}")
+    return daily_briefing(scan_table(fact.spark, fact.name), day, k)
+
+
 def keep_rows_once(fact: FactTable) -> None:
     """Rewrite the fact table with rows that repeated loads left, equal in all columns, kept once."""
     fact.replace_hours(_stage(audit.dedupe_rows(fact.read()), "dedupe"))
@@ -189,6 +213,13 @@ def repair_split_titles(spark: SparkSession, folder: str) -> DataFrame:
     return load_split_titles(read_dump_lines(spark, folder), FactTable(spark, f"{db}.pageviews"), f"{db}.quarantine")
 
 
+def export_hourly_dumps(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table as clean hourly dump files in a new folder; returns the lines written."""
+    root = fresh_dir(spark, "export")
+    write_hourly_dumps(read_pageviews(spark, folder), root)
+    return read_landing_lines(spark, root).select(base_name("path").alias("file"), "line_no", "line")
+
+
 # ---------------------------------------------------------------- the same results in DuckDB SQL
 
 CREATE_OR_APPEND_TABLE_SQL = "SELECT * FROM pageviews UNION ALL SELECT * FROM pageviews"
@@ -200,3 +231,11 @@ SELECT path, line_no, f[1] AS project_name, array_to_string(f[2:-3], '_') AS pag
   {_sql.strict_long('f[-2]')} AS n_views, {_sql.strict_long('f[-1]')} AS n_bytes
 FROM ({_sql.SPLIT_LINES}) WHERE path LIKE '%.gz' AND len(f) > 4 AND NOT list_contains(f, '')
   AND {_sql.strict_long('f[-2]')} IS NOT NULL AND {_sql.strict_long('f[-1]')} IS NOT NULL"""
+EXPORT_HOURLY_DUMPS_SQL = f"""
+WITH h AS (SELECT project_name, page_name, ts, SUM(n_views) AS views FROM (SELECT DISTINCT * FROM ({_sql.VALID_POINTS}))
+  WHERE project_name <> '' AND page_name <> '' AND NOT regexp_matches(project_name || page_name, '[ \\r\\n]')
+  GROUP BY ALL)
+SELECT strftime(ts, 'pageviews-%Y%m%d-%H0000.gz') AS file,
+  ROW_NUMBER() OVER (PARTITION BY ts ORDER BY project_name, page_name) AS line_no,
+  concat_ws(' ', project_name, page_name, CAST(views AS BIGINT), '0') AS line
+FROM h"""
