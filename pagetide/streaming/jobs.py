@@ -38,7 +38,8 @@ def _parsed(lines: DataFrame) -> DataFrame:
     )
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def start_batches(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Run ``handler`` on each micro-batch; by default on all that is there, and then stop."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
@@ -70,7 +71,7 @@ def stream_dump_rows(
         )
         rejects.write.mode("overwrite").parquet(f"{rejects_dir}/batch={batch_id}")
 
-    return _start(lines, handle, checkpoint, trigger)
+    return start_batches(lines, handle, checkpoint, trigger)
 
 
 def _hour_key() -> Column:
@@ -141,7 +142,7 @@ def stream_hourly_project_views(
         )
         _replace_hours(totals.select("project_name", "ts", "rows", "total_views", "hour_key"), f"{work_dir}/totals")
 
-    return _start(lines, handle, checkpoint, trigger)
+    return start_batches(lines, handle, checkpoint, trigger)
 
 
 def stream_top_pages_hourly(
@@ -174,7 +175,7 @@ def stream_top_pages_hourly(
         ranked = hours.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= k)
         _replace_hours(ranked.select("ts", "rank", "project_name", "page_name", "views", "hour_key"), f"{work_dir}/top")
 
-    return _start(lines, handle, checkpoint, trigger)
+    return start_batches(lines, handle, checkpoint, trigger)
 
 
 def stream_outlier_alerts(
@@ -201,4 +202,4 @@ def stream_outlier_alerts(
         )
         alerts.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
-    return _start(lines, handle, checkpoint, trigger)
+    return start_batches(lines, handle, checkpoint, trigger)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from pagetide.functions.names import DUMP_NAME_PATTERN, base_name, file_time_parts
 from pagetide.functions.time import hour_timestamp
@@ -23,15 +24,7 @@ def landing_stream(
     arrives. Lines end at line feeds only. ``strip_prefix`` removes a
     leading part of each path, such as the landing root.
     """
-    reader = (
-        spark.readStream.format("text")
-        .option("recursiveFileLookup", "true")
-        .option("latestFirst", "false")
-        .option("maxFileAge", "100000d")
-        .option("lineSep", "\n")
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = _arrivals(spark, "text", max_files_per_trigger).option("lineSep", "\n")
     path = F.col("_metadata.file_path")
     if strip_prefix:
         path = F.when(path.startswith(strip_prefix), F.substring(path, len(strip_prefix) + 1, 1 << 30)).otherwise(path)
@@ -42,6 +35,19 @@ def landing_stream(
     )
 
 
+def arrival_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``path, modified`` of every file below ``root`` as it arrives, in the order of ``landing_stream``; files are not opened."""
+    reader = _arrivals(spark, "binaryFile", max_files_per_trigger)
+    return reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(root).select("path", F.col("modificationTime").alias("modified"))
+
+
+def _arrivals(spark: SparkSession, form: str, max_files_per_trigger: int | None) -> DataStreamReader:
+    options = {"recursiveFileLookup": "true", "latestFirst": "false", "maxFileAge": "100000d"}
+    if max_files_per_trigger:
+        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    return spark.readStream.format(form).options(**options)
+
+
 def dump_files_only(lines: DataFrame) -> DataFrame:
     """Lines of ``.gz`` files named like hourly dumps, with their time strings and hour ``ts``.
 
