@@ -92,17 +92,20 @@ def train_language(
 ) -> LanguageModel:
     """Learn from at most ``per_language`` documents of each language, none of them held out.
 
-    The first ``landmarks`` of each language are the Nyström landmarks. Only the distinct sequences of
+    Repeated rows count once, and of several texts with one id and language the first in
+    order counts. The first ``landmarks`` of each language are the Nyström landmarks. Only the distinct sequences of
     the sampled texts, at most ``2 ** BITS`` numbers each, reach the driver.
     """
     known = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(lang_col).alias("lang"))
-    sample = spread_sample(known, "lang", "_id", per_language)
+    sample = spread_sample(known.distinct(), "lang", "_id", per_language)
 
     def sets(texts: pd.Series) -> pd.Series:
         return pd.Series([np.unique(s).astype("<i4").tobytes() for _, s in _spectra(texts)], dtype=object)
 
     texts = docs.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("text is not null")
-    rows = texts.join(F.broadcast(sample), ["_id", "lang"]).select("_id", "lang", F.pandas_udf(sets, "binary")("text").alias("s")).collect()
+    # One text for each sampled id, so repeated rows don't add to what the driver gets.
+    chosen_texts = texts.join(F.broadcast(sample), ["_id", "lang"]).groupBy("_id", "lang").agg(F.min("text").alias("text"))
+    rows = chosen_texts.select("_id", "lang", F.pandas_udf(sets, "binary")("text").alias("s")).collect()
     rows.sort(key=lambda r: (r.lang, r["_id"], r.s))
     languages = sorted({r.lang for r in rows})
     if not languages:
