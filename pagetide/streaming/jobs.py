@@ -21,6 +21,7 @@ from pagetide.functions.names import DUMP_NAME_PATTERN, base_name
 from pagetide.operators._order import asc, desc
 from pagetide.operators.series import null_safe_join
 from pagetide.schema import FACT_COLUMNS, TIME_PARTS
+from pagetide.session import fresh_dir
 from pagetide.sources.dumps import with_line_numbers
 from pagetide.sources.tables import FactTable
 from pagetide.streaming.landing import dump_files_only
@@ -38,9 +39,22 @@ def _parsed(lines: DataFrame) -> DataFrame:
     )
 
 
-def start_batches(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    """Run ``handler`` on each micro-batch; by default on all that is there, and then stop."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def start_batches(stream: DataFrame, handler, checkpoint: str, trigger: dict | None, prepare=lambda batch: batch) -> StreamingQuery:
+    """Run ``handler`` on each micro-batch; by default on all that is there, and then stop.
+
+    The handler gets what ``prepare`` makes of the micro-batch, from a folder that the next one overwrites. So arriving
+    files are opened once, and Spark fits the tasks of the handler's shuffles to the data. It never does so in a plan that
+    reads from a stream: there each shuffle has ``spark.sql.shuffle.partitions`` tasks, and a write by hour
+    as many files for each hour, however little has arrived.
+    """
+    folder = fresh_dir(stream.sparkSession, "arrived")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = prepare(batch)
+        rows.write.mode("overwrite").parquet(folder)
+        handler(batch.sparkSession.read.schema(rows.schema).parquet(folder), batch_id)
+
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
@@ -57,7 +71,6 @@ def stream_dump_rows(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        text = strip_cr("line")
         name_ok = base_name("path").rlike(DUMP_NAME_PATTERN)
         is_gz = F.col("path").endswith(".gz")
         rows = _parsed(batch).select(*FACT_COLUMNS)
@@ -66,7 +79,7 @@ def stream_dump_rows(
         rejects = (
             batch.where(~(is_gz & name_ok))
             .groupBy("path")
-            .agg(F.count(F.when(text != "", 1)).alias("lines"))
+            .agg(F.count(F.when(strip_cr("line") != "", 1)).alias("lines"))
             .withColumn("reason", F.when(is_gz, F.lit("invalid_name")).otherwise(F.lit("not_a_dump")))
         )
         rejects.write.mode("overwrite").parquet(f"{rejects_dir}/batch={batch_id}")
@@ -74,27 +87,29 @@ def stream_dump_rows(
     return start_batches(lines, handle, checkpoint, trigger)
 
 
+def _counted(lines: DataFrame, *names: str) -> DataFrame:
+    """``names``, hour and views of the lines of dump files whose hour exists."""
+    return _parsed(lines).where(F.col("ts").isNotNull()).select(*names, "ts", "n_views")
+
+
 def _hour_key() -> Column:
     return F.concat(F.lit("h"), F.date_format("ts", "yyyyMMddHH"))
 
 
-def _add_partials(sums: DataFrame, partials_dir: str, batch_id: int) -> DataFrame | None:
-    """Add one micro-batch's partial sums; return all partial sums of the hours it touched, if any.
+def _add_partials(rows: DataFrame, sums: DataFrame, partials_dir: str, batch_id: int) -> DataFrame | None:
+    """Add the partial ``sums`` of one micro-batch's ``rows``; return all partial sums of the hours it touched, if any.
 
     Sums lie under ``hour_key=H/batch=N``. A replayed batch holds the same files and
     so overwrites its own folders, and a partial never counts twice. Only the
     folders of touched hours are listed, so a batch costs the same however long
     the stream has run. The hours are bounded by the files of the batch.
     """
-    parts = sums.withColumn("batch", F.lit(batch_id)).persist()
-    try:
-        touched = [r.hour_key for r in parts.select("hour_key").distinct().collect()]
-        if not touched:
-            return None
-        writer = parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("hour_key", "batch").parquet(partials_dir)
-    finally:
-        parts.unpersist()
+    touched = [r.hour_key for r in rows.select(_hour_key().alias("hour_key")).distinct().collect()]
+    if not touched:
+        return None
+    parts = sums.withColumns({"hour_key": _hour_key(), "batch": F.lit(batch_id)})
+    writer = parts.hint("rebalance", "hour_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("hour_key", "batch").parquet(partials_dir)
     reader = sums.sparkSession.read.schema(parts.schema).option("basePath", partials_dir)
     return reader.parquet(*(f"{partials_dir}/hour_key={hour}" for hour in touched))
 
@@ -123,14 +138,8 @@ def stream_hourly_project_views(
     partials_dir = f"{work_dir}/partials"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sums = (
-            _parsed(batch)
-            .where(F.col("ts").isNotNull())
-            .groupBy("project_name", "ts")
-            .agg(F.count(F.lit(1)).alias("rows"), F.sum("n_views").alias("views"))
-            .withColumn("hour_key", _hour_key())
-        )
-        partials = _add_partials(sums, partials_dir, batch_id)
+        sums = batch.groupBy("project_name", "ts").agg(F.count(F.lit(1)).alias("rows"), F.sum("n_views").alias("views"))
+        partials = _add_partials(batch, sums, partials_dir, batch_id)
         if partials is None:
             return
         totals = (
@@ -142,7 +151,7 @@ def stream_hourly_project_views(
         )
         _replace_hours(totals.select("project_name", "ts", "rows", "total_views", "hour_key"), f"{work_dir}/totals")
 
-    return start_batches(lines, handle, checkpoint, trigger)
+    return start_batches(lines, handle, checkpoint, trigger, lambda batch: _counted(batch, "project_name"))
 
 
 def stream_top_pages_hourly(
@@ -157,14 +166,8 @@ def stream_top_pages_hourly(
     partials_dir = f"{work_dir}/partials"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sums = (
-            _parsed(batch)
-            .where(F.col("ts").isNotNull())
-            .groupBy("ts", "project_name", "page_name")
-            .agg(F.sum("n_views").alias("views"))
-            .withColumn("hour_key", _hour_key())
-        )
-        partials = _add_partials(sums, partials_dir, batch_id)
+        sums = batch.groupBy("ts", "project_name", "page_name").agg(F.sum("n_views").alias("views"))
+        partials = _add_partials(batch, sums, partials_dir, batch_id)
         if partials is None:
             return
         hours = (
@@ -175,7 +178,7 @@ def stream_top_pages_hourly(
         ranked = hours.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= k)
         _replace_hours(ranked.select("ts", "rank", "project_name", "page_name", "views", "hour_key"), f"{work_dir}/top")
 
-    return start_batches(lines, handle, checkpoint, trigger)
+    return start_batches(lines, handle, checkpoint, trigger, lambda batch: _counted(batch, "project_name", "page_name"))
 
 
 def stream_outlier_alerts(
@@ -189,11 +192,8 @@ def stream_outlier_alerts(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        numbered = with_line_numbers(
-            batch.withColumn("row_id", F.monotonically_increasing_id())
-        )
         points = (
-            _parsed(numbered)
+            _parsed(with_line_numbers(batch))
             .where(F.col("ts").isNotNull() & F.col("n_views").isNotNull())
             .select("path", "line_no", "page_name", "ts", "n_views")
         )
@@ -202,4 +202,5 @@ def stream_outlier_alerts(
         )
         alerts.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
-    return start_batches(lines, handle, checkpoint, trigger)
+    # The row ids follow the lines of a file only where the file itself is read.
+    return start_batches(lines, handle, checkpoint, trigger, lambda batch: batch.withColumn("row_id", F.monotonically_increasing_id()))

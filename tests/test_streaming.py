@@ -105,6 +105,23 @@ def test_top_pages_per_hour(spark):
     ]
 
 
+def _files(folder: str) -> list[str]:
+    return [name for _, _, names in os.walk(folder) for name in names if name.startswith("part-")]
+
+
+def _many_pages(spark, start) -> str:
+    """Run ``start`` on one arriving file with many made-up pages; returns the work folder."""
+    work = tempfile.mkdtemp(prefix="stream-")
+    _land(f"{work}/landing", [("b00", "pageviews-20200108-000000.gz", BASE, [f"p{i % 90} Page_{i} {i} 0" for i in range(500)])])
+    start(landing_stream(spark, f"{work}/landing"), f"{work}/checkpoint", work).awaitTermination()
+    return work
+
+
+def test_a_small_arrival_leaves_one_file_of_partial_sums_of_its_pages(spark):
+    work = _many_pages(spark, lambda s, ck, w: stream_top_pages_hourly(s, w, ck, 2))
+    assert len(_files(f"{work}/partials")) == 1
+
+
 def test_alerts_against_history(spark):
     history = spark.createDataFrame(
         [("A", 1.0, 20.0), ("B", 4.0, 6.0)], "page_name string, lo double, hi double"
