@@ -158,28 +158,38 @@ def watchlist_views(by_page: DataFrame, names: list[str]) -> DataFrame:
 def traffic_totals(pv: DataFrame) -> DataFrame:
     """Rows, views and different pages of each project, language and of all, by hour, day, month and over the whole span.
 
-    The fact table is scanned once. Each row counts in twelve totals, but it is multiplied only after all rows of a
-    page lie together, so it is shuffled once as itself and once with its page, and not twelve times.
+    The fact table is scanned once. Each row counts in twelve totals, but rows are never multiplied: where those of a
+    page lie in order, the row before tells which totals a row is the page's first in. So each project and hour gets its
+    rows, its views and twelve counts of first rows, and only these few sums are added up to totals.
     A page has at most one row there for each project and hour.
     """
     rows = pv.withColumn("ts", row_timestamp()).where(F.col("ts").isNotNull())
     hourly = rows.groupBy("page_name", "project_name", "ts").agg(F.count(F.lit(1)).alias("rows"), F.sum("n_views").alias("views"))
     none = F.lit(None)
     scopes = {"project": F.col("project_name"), "language": language(), "all": none.cast("string")}
-    day, month = F.to_date("ts"), F.trunc(F.to_date("ts"), "month")
-    periods = {"hour": F.col("ts"), "day": day.cast("timestamp_ntz"), "month": month.cast("timestamp_ntz"), "all": none.cast("timestamp_ntz")}
-    totals = [
-        F.struct(F.lit(scope).alias("scope"), name.alias("name"), F.lit(period).alias("period"), start.alias("start"))
-        for scope, name in scopes.items()
-        for period, start in periods.items()
-    ]
-    counted = hourly.repartition("page_name").select("page_name", "rows", "views", F.inline(F.array(*totals)))
-    keys = ["scope", "name", "period", "start"]
-    pages = counted.groupBy("page_name", *keys).agg(F.sum("rows").alias("rows"), F.sum("views").alias("views"))
-    return pages.groupBy(*keys).agg(
-        F.sum("rows").alias("rows"),
-        F.coalesce(F.sum("views"), F.lit(0)).alias("total_views"),
-        F.count("page_name").alias("pages"),
+    day, month = (lambda ts: F.to_date(ts)), (lambda ts: F.trunc(F.to_date(ts), "month"))
+    now, last = F.col("ts"), F.col("last.ts")
+    periods = {"hour": now, "day": day(now).cast("timestamp_ntz"), "month": month(now).cast("timestamp_ntz"), "all": none.cast("timestamp_ntz")}
+    firsts, totals = [], []
+    for scope, name in scopes.items():
+        before = F.lag(F.struct(name.alias("name"), "ts")).over(Window.partitionBy("page_name").orderBy(name, "ts"))
+        # A page's first row in a month is also its first in that day and hour, so a number says it all.
+        begun = (
+            F.when(F.col("page_name").isNull(), 0)
+            .when(F.col("last").isNull() | ~F.col("last.name").eqNullSafe(name), 4)
+            .when(month(last) != month(now), 3)
+            .when(day(last) != day(now), 2)
+            .when(last != now, 1)
+            .otherwise(0)
+        )
+        hourly = hourly.withColumn("last", before).withColumn(scope, begun).drop("last")
+        for place, (period, start) in enumerate(periods.items(), 1):
+            firsts.append(F.count_if(F.col(scope) >= place).alias(f"{scope}_{period}"))
+            key = (F.lit(scope).alias("scope"), name.alias("name"), F.lit(period).alias("period"), start.alias("start"))
+            totals.append(F.struct(*key, F.col(f"{scope}_{period}").alias("pages")))
+    sums = hourly.groupBy("project_name", "ts").agg(F.sum("rows").alias("rows"), F.sum("views").alias("views"), *firsts)
+    return sums.select("rows", "views", F.inline(F.array(*totals))).groupBy("scope", "name", "period", "start").agg(
+        F.sum("rows").alias("rows"), F.coalesce(F.sum("views"), F.lit(0)).alias("total_views"), F.sum("pages").alias("pages")
     )
 
 
