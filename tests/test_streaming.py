@@ -122,6 +122,11 @@ def test_a_small_arrival_leaves_one_file_of_partial_sums_of_its_pages(spark):
     assert len(_files(f"{work}/partials")) == 1
 
 
+def test_a_small_arrival_leaves_one_file_of_partial_sums_of_its_projects(spark):
+    work = _many_pages(spark, lambda s, ck, w: stream_hourly_project_views(s, w, ck))
+    assert len(_files(f"{work}/partials")) == 1
+
+
 def test_alerts_against_history(spark):
     history = spark.createDataFrame(
         [("A", 1.0, 20.0), ("B", 4.0, 6.0)], "page_name string, lo double, hi double"
