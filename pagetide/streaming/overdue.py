@@ -43,26 +43,23 @@ def stream_overdue_hours(
         hour = F.when(name.endswith(".gz"), _hour_number(file_timestamp(name)))
         at = F.unix_micros("modified")
         arrived = batch.select(hour.alias("hour"), at.alias("first"), at.alias("last"))
-        before = spark.read.schema(SEEN).parquet(f"{work_dir}/seen/batch={batch_id - 1}") if batch_id else spark.createDataFrame([], SEEN)
-        seen = before.union(arrived).groupBy("hour").agg(F.min("first").alias("first"), F.max("last").alias("last")).persist()
-        try:
-            reached, now = before.agg(F.max("last")).first()[0], seen.agg(F.max("last")).first()[0]
-            if now is None:
-                now = reached = start * HOUR_MICROS
-            # Hours whose deadline the stream's time passes in this batch: deadline >= reached, deadline < now.
-            due = max(start, -((wait - reached) // HOUR_MICROS)) if reached is not None else start
-            passed = -((wait - now) // HOUR_MICROS)
-            deadline = F.col("hour") * HOUR_MICROS + wait
-            in_time = seen.where(F.col("first") <= deadline).select("hour")
-            overdue = spark.range(due, max(due, passed)).toDF("hour").join(in_time, "hour", "left_anti")
-            ts = F.lit(EPOCH).cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("hour").cast("int"))
-            alerts = overdue.select(ts.alias("ts"), F.timestamp_micros(deadline).alias("deadline"))
-            alerts.coalesce(1).write.mode("overwrite").parquet(f"{work_dir}/alerts/batch={batch_id}")
-            # The row without an hour carries the time reached.
-            clock = spark.range(1).select(F.lit(None).cast("bigint").alias("hour"), F.lit(now).alias("first"), F.lit(now).alias("last"))
-            waiting = seen.where(deadline >= now).union(clock)
-            waiting.coalesce(1).write.mode("overwrite").parquet(f"{work_dir}/seen/batch={batch_id}")
-        finally:
-            seen.unpersist()
+        before = spark.read.schema(SEEN).parquet(f"{work_dir}/seen/batch={batch_id - 1}") if batch_id else arrived.limit(0)
+        seen = before.union(arrived).groupBy("hour").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        reached, now = before.agg(F.max("last")).first()[0], seen.agg(F.max("last")).first()[0]
+        if now is None:
+            now = reached = start * HOUR_MICROS
+        # Hours whose deadline the stream's time passes in this batch: deadline >= reached, deadline < now.
+        due = max(start, -((wait - reached) // HOUR_MICROS)) if reached is not None else start
+        passed = -((wait - now) // HOUR_MICROS)
+        deadline = F.col("hour") * HOUR_MICROS + wait
+        in_time = seen.where(F.col("first") <= deadline).select("hour")
+        overdue = spark.range(due, max(due, passed)).toDF("hour").join(in_time, "hour", "left_anti")
+        ts = F.lit(EPOCH).cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("hour").cast("int"))
+        alerts = overdue.select(ts.alias("ts"), F.timestamp_micros(deadline).alias("deadline"))
+        alerts.coalesce(1).write.mode("overwrite").parquet(f"{work_dir}/alerts/batch={batch_id}")
+        # The row without an hour carries the time reached.
+        clock = spark.range(1).select(F.lit(None).cast("bigint").alias("hour"), F.lit(now).alias("first"), F.lit(now).alias("last"))
+        waiting = seen.where(deadline >= now).union(clock)
+        waiting.coalesce(1).write.mode("overwrite").parquet(f"{work_dir}/seen/batch={batch_id}")
 
     return start_batches(files, handle, checkpoint, trigger)

@@ -40,3 +40,14 @@ def test_each_overdue_hour_alerts_once_across_a_restart(spark, tmp_path):
     run()
     run()
     assert alerts() == [1, 2, 4, 5, 6]
+
+
+def test_few_arrivals_take_few_tasks(spark, tmp_path):
+    root, work, checkpoint = (str(tmp_path / name) for name in ("landing", "work", "checkpoint"))
+    land(root, "pageviews-20200108-000000.gz", 60)
+    query = stream_overdue_hours(arrival_stream(spark, root, 1), START, 120, work, checkpoint)
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    tasks = [stage.numTasks for stage in stages if stage]
+    assert tasks and max(tasks) < int(spark.conf.get("spark.sql.shuffle.partitions"))
