@@ -43,9 +43,9 @@ def start_batches(stream: DataFrame, handler, checkpoint: str, trigger: dict | N
     """Run ``handler`` on each micro-batch; by default on all that is there, and then stop.
 
     The handler gets what ``prepare`` makes of the micro-batch, from a folder that the next one overwrites. So arriving
-    files are opened once, and Spark fits the tasks of the handler's shuffles to the data. It never does so in a plan that
-    reads from a stream: there each shuffle has ``spark.sql.shuffle.partitions`` tasks, and a write by hour
-    as many files for each hour, however little has arrived.
+    files are opened once, however often the handler reads them, and nothing needs to be cached. In the plan of a cached
+    table each shuffle keeps ``spark.sql.shuffle.partitions`` tasks, and a write by hour leaves as many files for each
+    hour, however little has arrived.
     """
     folder = fresh_dir(stream.sparkSession, "arrived")
 
