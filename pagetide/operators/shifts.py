@@ -55,10 +55,12 @@ def page_level_shifts(pv: DataFrame, min_hours: int = 24, penalty: float = 4.0)
     spike moves it little. Repeated rows count once; rows without a valid hour or with a negative count don't count.
 
     Series that are too short, or that vary too little for a cut to pay, never leave the JVM. A series has one
-    value for each hour, so its array is bounded by the loaded span.
+    value for each hour, so its array is bounded by the loaded span. All steps work on rows that are dealt out by
+    page, so the table is shuffled once.
     """
     keys = ["project_name", "page_name"]
-    rows = pv.where("n_views >= 0").select(*FACT_COLUMNS).distinct().withColumn("ts", row_timestamp()).where("ts IS NOT NULL")
+    dealt = pv.where("n_views >= 0").select(*FACT_COLUMNS).repartition(*keys)
+    rows = dealt.distinct().withColumn("ts", row_timestamp()).where("ts IS NOT NULL")
     hourly = rows.groupBy(*keys, "ts").agg(F.log1p(F.sum("n_views").cast("double")).alias("y"))
     series = hourly.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("ts", "y"))).alias("points"), (F.var_pop("y") * F.count("y")).alias("spread")
