@@ -145,9 +145,16 @@ def outlier_series(points: DataFrame, k: float = 1.5, keys: Sequence[str] = PAGE
 
 
 def project_page_outliers(points: DataFrame, k: float = 1.5) -> DataFrame:
-    """Tukey outliers with each (project, page) its own series."""
+    """Tukey outliers with each (project, page) its own series.
+
+    Such a series has about one point for each hour, so its points are brought together and
+    compared with their own quartiles there, in one shuffle.
+    """
     keys = ("project_name", "page_name")
-    return tukey_outliers(points, k, keys).select(*keys, "ts", "n_views")
+    q = F.percentile("n_views", [0.25, 0.75]).over(Window.partitionBy(*keys))
+    known = points.select(*keys, "ts", "n_views", q.alias("q"))
+    fenced = fences_from_quartiles(known.select("*", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3")), k)
+    return fenced.where((F.col("n_views") < F.col("lo")) | (F.col("n_views") > F.col("hi"))).select(*keys, "ts", "n_views")
 
 
 def daily_outliers(points: DataFrame, k: float = 1.5) -> DataFrame:
