@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.projects import language
 from pagetide.functions.time import row_timestamp
 from pagetide.operators._order import asc, desc, top_k
-from pagetide.schema import FACT_COLUMNS
+from pagetide.schema import FACT_COLUMNS, TIME_PARTS
 from pagetide.sources.by_page import look_up_pages
 from pagetide.sources.dumps import dump_rows
 
@@ -21,8 +21,12 @@ def audited_rows(pv: DataFrame) -> DataFrame:
     Rows equal in all columns come from loading a file twice. The reason is
     the first that holds of ``unnamed_page``, ``no_count`` and
     ``invalid_hour``; it is NULL for usable rows.
+
+    Few rows repeat, so they are dealt out by page and hour before repeats are sought: a task then
+    holds the rows of its share of the pages, however much of the table one task scans.
     """
-    rows = pv.select(*FACT_COLUMNS).distinct().withColumn("ts", row_timestamp())
+    dealt = pv.select(*FACT_COLUMNS).repartition("project_name", "page_name", *TIME_PARTS)
+    rows = dealt.distinct().withColumn("ts", row_timestamp())
     unnamed = F.col("page_name").isNull() | (F.col("page_name") == "")
     reason = (
         F.when(unnamed, "unnamed_page").when(F.col("n_views").isNull(), "no_count").when(F.col("ts").isNull(), "invalid_hour")
@@ -32,7 +36,10 @@ def audited_rows(pv: DataFrame) -> DataFrame:
 
 def hourly_page_views(rows: DataFrame) -> DataFrame:
     """Views per (project, page, hour) over the usable rows of ``audited_rows``."""
-    return rows.where("reason IS NULL").groupBy("project_name", "page_name", "ts").agg(F.sum("n_views").alias("n_views"))
+    keys = ["project_name", "page_name", "ts"]
+    usable = rows.where("reason IS NULL").select(*keys, "n_views")
+    # Most hours of a page have one row, so sums before the shuffle would only fill memory.
+    return usable.repartition(*keys).groupBy(*keys).agg(F.sum("n_views").alias("n_views"))
 
 
 def co_moving_pages(pv: DataFrame, page: str, project: str = "en", min_hours: int = 24) -> DataFrame:
