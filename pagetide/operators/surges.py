@@ -14,9 +14,10 @@ PAGE = ["project_name", "page_name"]
 
 
 def counted_rows(pv: DataFrame) -> DataFrame:
-    """Each distinct row with names, a count and a valid hour ``ts``."""
+    """Each distinct row with names, a count and a valid hour ``ts``; the rows of a page lie together."""
     named = (F.col("project_name") != "") & (F.col("page_name") != "") & F.col("n_views").isNotNull()
-    return pv.where(named).select(*FACT_COLUMNS).distinct().withColumn("ts", row_timestamp()).where("ts IS NOT NULL")
+    dealt = pv.where(named).select(*FACT_COLUMNS).repartition(*PAGE)
+    return dealt.distinct().withColumn("ts", row_timestamp()).where("ts IS NOT NULL")
 
 
 def above_fence(points: Column, quartiles: Column, k: float) -> Column:
@@ -28,7 +29,8 @@ def above_fence(points: Column, quartiles: Column, k: float) -> Column:
 def surging_hours(pv: DataFrame, k: float = 3.0) -> DataFrame:
     """``(project_name, page_name, hours)``: the sorted hours in which a page's views lie far above its usual ones.
 
-    A page has one sum for each hour, so its arrays are bounded by the loaded span.
+    A page has one sum for each hour, so its arrays are bounded by the loaded span. All steps
+    work on rows that are dealt out by page, so the table is shuffled once.
     """
     hourly = counted_rows(pv).groupBy(*PAGE, "ts").agg(F.sum("n_views").alias("views"))
     pages = hourly.groupBy(*PAGE).agg(F.percentile("views", [0.25, 0.75]).alias("q"), F.collect_list(F.struct("ts", "views")).alias("points"))
