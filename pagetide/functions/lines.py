@@ -15,7 +15,8 @@ def _col(c: Column | str) -> Column:
 
 def strip_cr(line: Column | str) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(_col(line), r"\r\z", "")
+    text = _col(line)
+    return F.when(text.endswith("\r"), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
 
 
 def strict_long(field: Column) -> Column:

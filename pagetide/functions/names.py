@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.time import hour_timestamp
 
+# Where year, month, day and hour stand in every name of a dump: (start from 1, length).
+_PLACES = ((11, 4), (15, 2), (17, 2), (20, 2))
 # An hourly dump name: year, month, day and hour, four more digits, optional ".gz".
 DUMP_NAME_PATTERN = r"^pageviews-(\d{4})(\d{2})(\d{2})-(\d{2})\d{4}(\.gz)?$"
 # The stem of a name that is exactly an hour: minutes and seconds must be zero.
@@ -31,11 +33,11 @@ def file_time_parts(name: Column | str, pattern: str = DUMP_NAME_PATTERN) -> lis
     """Year, month, day and hour strings of a dump name, leading zeros kept.
 
     Nothing checks that the date exists. All four are NULL when the name does
-    not match.
+    not match. Every line of a file asks for them, so the pattern only tests the name and the parts are cut out by place.
     """
     n = _col(name)
     matches = n.rlike(pattern)
-    return [F.when(matches, F.regexp_extract(n, pattern, i)) for i in range(1, 5)]
+    return [F.when(matches, F.substring(n, start, length)) for start, length in _PLACES]
 
 
 def file_timestamp(name: Column | str) -> Column:

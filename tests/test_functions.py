@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pagetide.functions import (
+    base_name,
     dump_fields,
     family,
     file_time_parts,
@@ -17,6 +18,7 @@ from pagetide.functions import (
     language,
     line_problem,
     stem,
+    strip_cr,
 )
 
 
@@ -140,3 +142,10 @@ def test_line_parsing_matches_plain_rules(spark, token_lists):
         fields, problem = _python_parse(line)
         assert tuple(r[:4]) == fields, line
         assert r.problem == problem, line
+
+
+def test_lines_are_read_without_rewriting_patterns(spark):
+    df = spark.createDataFrame([("/in/pageviews-20200108-050000.gz", "en A 1 0\r")], "path string, line string")
+    read = df.select(*file_time_parts(base_name("path")), strip_cr("line"))
+    assert tuple(read.first()) == ("2020", "01", "08", "05", "en A 1 0")
+    assert "regexp_" not in read._jdf.queryExecution().optimizedPlan().toString()
