@@ -36,7 +36,9 @@ def dump_fields(line: Column | str) -> list[Column]:
     count that is not a 64-bit integer is NULL.
     """
     parts = _fields(_col(line))
-    raw = [F.nullif(F.try_element_at(parts, F.lit(i)), F.lit("")) for i in range(1, 5)]
+    found = [F.try_element_at(parts, F.lit(i)) for i in range(1, 5)]
+    # Unlike with nullif, Spark splits a line once for all fields.
+    raw = [F.when(field != "", field) for field in found]
     return [
         raw[0].alias("project_name"),
         raw[1].alias("page_name"),

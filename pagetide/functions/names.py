@@ -33,11 +33,11 @@ def file_time_parts(name: Column | str, pattern: str = DUMP_NAME_PATTERN) -> lis
     """Year, month, day and hour strings of a dump name, leading zeros kept.
 
     Nothing checks that the date exists. All four are NULL when the name does
-    not match. Every line of a file asks for them, so the pattern only tests the name and the parts are cut out by place.
+    not match. Every line of a file asks for them, so the pattern tests the name once and the parts are cut out by place.
     """
     n = _col(name)
-    matches = n.rlike(pattern)
-    return [F.when(matches, F.substring(n, start, length)) for start, length in _PLACES]
+    dump = F.when(n.rlike(pattern), n)
+    return [F.substring(dump, start, length) for start, length in _PLACES]
 
 
 def file_timestamp(name: Column | str) -> Column:

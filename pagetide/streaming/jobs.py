@@ -26,6 +26,9 @@ from pagetide.sources.dumps import with_line_numbers
 from pagetide.sources.tables import FactTable
 from pagetide.streaming.landing import dump_files_only
 
+#: Size in memory of the row groups in which arrived lines are kept between reading and handling them.
+ROW_GROUP_BYTES = 4 << 20
+
 
 def _parsed(lines: DataFrame) -> DataFrame:
     """Non-empty lines of valid dump files, split into the dump fields."""
@@ -45,13 +48,14 @@ def start_batches(stream: DataFrame, handler, checkpoint: str, trigger: dict | N
     The handler gets what ``prepare`` makes of the micro-batch, from a folder that the next one overwrites. So arriving
     files are opened once, however often the handler reads them, and nothing needs to be cached. In the plan of a cached
     table each shuffle keeps ``spark.sql.shuffle.partitions`` tasks, and a write by hour leaves as many files for each
-    hour, however little has arrived.
+    hour, however little has arrived. A file that arrives as one gzip stream is kept in many row groups, which are the parts
+    that several tasks can share.
     """
     folder = fresh_dir(stream.sparkSession, "arrived")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch)
-        rows.write.mode("overwrite").parquet(folder)
+        rows.write.mode("overwrite").option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
         handler(batch.sparkSession.read.schema(rows.schema).parquet(folder), batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)

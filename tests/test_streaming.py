@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import gzip
 import os
+import random
 import tempfile
 from collections import Counter
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from pagetide.sources import FactTable
@@ -17,6 +19,7 @@ from pagetide.streaming import (
     stream_outlier_alerts,
     stream_top_pages_hourly,
 )
+from pagetide.streaming.jobs import start_batches
 
 # Made-up hourly dump files: (folder, name, arrival in seconds after the epoch base, lines).
 BASE = 1_578_441_600  # 2020-01-08 00:00 UTC
@@ -127,6 +130,20 @@ def test_a_small_arrival_leaves_one_file_of_partial_sums_of_its_projects(spark):
     assert len(_files(f"{work}/partials")) == 1
 
 
+def test_tasks_can_share_the_lines_of_one_file(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    # Made-up titles that hardly repeat, so that the file is large.
+    draw = random.Random(3)
+    _land(work, [("b00", "pageviews-20200108-000000.gz", BASE, [f"en {draw.getrandbits(2000):x} 1 0" for _ in range(20_000)])])
+    groups = []
+
+    def handle(batch, batch_id):
+        groups.extend(pq.ParquetFile(f.removeprefix("file://")).num_row_groups for f in batch.inputFiles())
+
+    start_batches(landing_stream(spark, f"{work}/b00"), handle, f"{work}/checkpoint", None).awaitTermination()
+    assert sum(groups) > 1
+
+
 def test_alerts_against_history(spark):
     history = spark.createDataFrame(
         [("A", 1.0, 20.0), ("B", 4.0, 6.0)], "page_name string, lo double, hi double"
