@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagetide.functions.time import row_timestamp
 from pagetide.operators import series as ops
 from pagetide.operators import shifts, sketches, surges
 from pagetide.operators.fences import PageFences
 from pagetide.plans import _sql
+from pagetide.schema import TIME_PARTS
 from pagetide.session import fresh_dir, fresh_name
 from pagetide.sources.tables import ensure_database, read_dump_lines, read_pageviews
 
@@ -100,8 +102,8 @@ def approx_tukey_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_page_fences(spark: SparkSession, folder: str) -> DataFrame:
     """Fences of each page from sketches of the loaded hours, refreshed with the delivered dump files."""
     fences = PageFences(spark, f"{fresh_name('pagetide_fences')}.pages")
-    history = _points(spark, folder)
-    fences.replace_hours(history, history)
+    loaded = read_pageviews(spark, folder)
+    fences.replace_hours(ops.valid_points(loaded), loaded.select(*TIME_PARTS).distinct().select(row_timestamp().alias("ts")))
     fences.refresh(read_dump_lines(spark, folder))
     return fences.read(K)
 

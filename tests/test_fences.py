@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import duckdb
 import pytest
@@ -56,6 +56,14 @@ def test_hours_are_added_replaced_and_emptied(spark):
         assert_near_exact(fences.read().collect(), by_page([row for rows in hours.values() for row in rows]))
 
 
+def test_counts_of_an_hour_are_kept_without_sketches(spark):
+    rows = [("A", START, 3), ("A", START, 3), ("A", START, 1), ("b", START, 7), (None, START, 2)]
+    fences = PageFences(spark, "fences_db.plain")
+    fences.replace_hours(spark.createDataFrame(rows, POINT), spark.createDataFrame(rows, POINT))
+    kept = spark.table(fences.hours).where("n_views IS NOT NULL").select("page_name", "n_views").collect()
+    assert Counter(map(tuple, kept)) == Counter((page, n) for page, _, n in rows)
+
+
 def test_an_update_reads_only_the_touched_days(spark):
     fences = PageFences(spark, "fences_db.days")
     rows = [(f"p{i % 5}", START + dt.timedelta(hours=i), i) for i in range(72)]
