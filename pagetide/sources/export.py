export_hourly_dumps: two shuffles of the page counts instead of three

Symptom: The export shuffled 697 MB to write 4.46 million lines, from 4.53 million rows of the fact table.
Evidence: After the shuffle that drops repeated rows, counts were shuffled by page and hour for their sums (148 MB), and then by hour with each name twice, alone and within its line (207 MB).
Fix: Distinct rows go straight to the task that writes their hour. It adds them up along the order that the file needs anyway, and makes the lines there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1094 -> 1039 s, shuffle 7.27 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 6032 -> 5386 s, shuffle 42.47 -> 27.53 GB, spill 12.91 -> 9.88 GB, read 6.28 -> 6.28 GB, longest task 45 -> 48 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1017 -> 833 s, shuffle 6.18 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.time import row_timestamp
@@ -14,11 +14,21 @@ SEPARATORS = r"[ \r\n]"
 
 
 def exportable_views(pv: DataFrame) -> DataFrame:
-    """Views per (project, page, hour) over the distinct rows that a dump line can hold: with a count, a valid hour, and names without separators."""
+    """Views per (hour, project, page) over the distinct rows that a dump line can hold: with a count, a valid hour, and names without separators.
+
+    ``hour`` is the number YYYYMMDDHH. Each hour lies in one partition, which is sorted by hour, project and page. The
+    counts are added up along that order, so the rows need no shuffle for the sums alone and no table of all pages in memory.
+    """
     name = lambda c: (F.col(c) != "") & ~F.col(c).rlike(SEPARATORS)
     rows = pv.where(F.col("n_views").isNotNull() & name("project_name") & name("page_name")).select(*FACT_COLUMNS).distinct()
-    hourly = rows.withColumn("ts", row_timestamp()).where("ts IS NOT NULL")
-    return hourly.groupBy("project_name", "page_name", "ts").agg(F.sum("n_views").alias("n_views"))
+    hour = ((F.year("ts") * 100 + F.month("ts")) * 100 + F.day("ts")).cast("long") * 100 + F.hour("ts")
+    timed = rows.withColumn("ts", row_timestamp()).where("ts IS NOT NULL")
+    hourly = timed.select(hour.alias("hour"), "project_name", "page_name", "n_views").repartition("hour")
+
+    page = Window.partitionBy("hour", "project_name", "page_name").orderBy("n_views")
+    views = F.sum("n_views").over(page.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    numbered = hourly.select("hour", "project_name", "page_name", views.alias("n_views"), F.row_number().over(page).alias("place"))
+    return numbered.where("place = 1").drop("place")
 
 
 def write_hourly_dumps(pv: DataFrame, root: str) -> list[str]:
@@ -40,11 +50,9 @@ def write_hourly_dumps(pv: DataFrame, root: str) -> list[str]:
         raise FileExistsError(f"{root} already holds hourly dump files")
 
     # A number names the hour's folder. Spark would convert a string there, and then sort the rows anew by it alone.
-    hour = (((F.year("ts") * 100 + F.month("ts")) * 100 + F.day("ts")).cast("long") * 100 + F.hour("ts")).alias("hour")
-    line = F.concat_ws(" ", "project_name", "page_name", "n_views", F.lit("0")).alias("line")
-    lines = exportable_views(pv).select(hour, "project_name", "page_name", line).repartition("hour")
-    ordered = lines.sortWithinPartitions("hour", "project_name", "page_name").select("hour", "line")
-    ordered.write.options(compression="gzip", lineSep="\n", maxRecordsPerFile=0).partitionBy("hour").text(staging.toString())
+    ordered = exportable_views(pv).sortWithinPartitions("hour", "project_name", "page_name")
+    lines = ordered.select("hour", F.concat_ws(" ", "project_name", "page_name", "n_views", F.lit("0")).alias("line"))
+    lines.write.options(compression="gzip", lineSep="\n", maxRecordsPerFile=0).partitionBy("hour").text(staging.toString())
 
     written = []
     for folder in fs.globStatus(path(staging, "hour=*")):

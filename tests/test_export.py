@@ -49,6 +49,14 @@ def test_each_hour_is_one_sorted_gzip_file(spark, tmp_path):
     assert write_hourly_dumps(spark.createDataFrame([], SCHEMA), str(tmp_path / "none")) == []
 
 
+def test_counts_of_an_hour_add_up_whatever_their_number_and_the_form_of_their_time(spark, tmp_path):
+    forms = [("2020", "01", "01", "02"), ("2020", "1", "1", "2"), ("2020", "01", "01", "02")]
+    rows = [("en", page, n, None, *form) for page in ("a", "b") for n in (0, 3, 3, -1) for form in forms]
+    root = str(tmp_path / "dumps")
+    write_hourly_dumps(spark.createDataFrame(rows, SCHEMA), root)
+    assert contents(root) == {"pageviews-20200101-020000.gz": b"en a 4 0\nen b 4 0\n"}
+
+
 def test_loading_the_files_and_exporting_again_gives_the_same_files(spark, data_dir, tmp_path):
     first, second = str(tmp_path / "first"), str(tmp_path / "second")
     write_hourly_dumps(read_pageviews(spark, f"{data_dir}/odd"), first)

@@ -9,6 +9,7 @@ from pagetide.operators.shifts import page_level_shifts
 from pagetide.operators.surges import surging_hours
 from pagetide.operators.traffic import audited_rows, hourly_page_views
 from pagetide.schema import FACT_SCHEMA
+from pagetide.sources.export import exportable_views
 
 
 @pytest.fixture
@@ -36,3 +37,8 @@ def test_surging_hours_need_one_shuffle(pv):
 def test_clean_hours_hold_no_sums_before_the_first_shuffle(pv):
     scanned = _plan(hourly_page_views(audited_rows(pv))).rsplit("Exchange", 1)[1]
     assert "Aggregate" not in scanned
+
+
+def test_export_needs_one_shuffle_to_drop_copies_and_one_to_gather_an_hour(pv):
+    plan = _plan(exportable_views(pv).sortWithinPartitions("hour", "project_name", "page_name"))
+    assert plan.count("Exchange") == 2 and plan.count("Sort ") == 1
