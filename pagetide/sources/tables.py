@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.schema import FACT_COLUMNS, TIME_PARTS
@@ -105,6 +105,11 @@ _MARK = "v"
 UNNAMED_LOAD = "all"
 
 
+def _marked_parts() -> dict[str, Column]:
+    """The time parts as the fact table stores them."""
+    return {f"{p}_v": F.concat(F.lit(_MARK), F.col(p)) for p in TIME_PARTS}
+
+
 class FactTable:
     """The page-view fact table, partitioned by its four time strings.
 
@@ -123,8 +128,7 @@ class FactTable:
 
     @staticmethod
     def _stored(df: DataFrame, load: str = UNNAMED_LOAD) -> DataFrame:
-        marked = {f"{p}_v": F.concat(F.lit(_MARK), F.col(p)) for p in TIME_PARTS}
-        stored = df.select(*FACT_COLUMNS).withColumns(marked | {"load": F.lit(load)}).drop(*TIME_PARTS)
+        stored = df.select(*FACT_COLUMNS).withColumns(_marked_parts() | {"load": F.lit(load)}).drop(*TIME_PARTS)
         # Rebalance by hour before the write: each hour goes to few tasks (few files), while
         # adaptive execution splits an oversized hour and merges small ones.
         return stored.hint("rebalance", *[f"{p}_v" for p in TIME_PARTS])
@@ -171,13 +175,17 @@ class FactTable:
         """Overwrite exactly the hours present in ``df`` with its rows; other hours stay untouched.
 
         Rows of named loads in these hours go last. If the job stops before that, run it again.
-        ``df`` must not read this table; write it to a folder first.
+        ``df`` must not read this table; write it to a folder first. It is read once, and again for its hours alone if
+        the table has named loads.
         """
         self.create()
         with dynamic_partition_overwrite(self.spark):
             self._stored(df).write.insertInto(self.store, overwrite=True)
-        hour = [f"{p}_v" for p in TIME_PARTS]
-        named = self.spark.table(self.store).where(F.col("load") != UNNAMED_LOAD).select(*hour, "load").distinct()
-        for part in named.join(self._stored(df).select(*hour), hour, "left_semi").collect():
+        hour = _marked_parts()
+        named = self.spark.table(self.store).where(F.col("load") != UNNAMED_LOAD).select(*hour, "load")
+        if named.isEmpty():
+            return
+        replaced = df.select(*[part.alias(name) for name, part in hour.items()]).distinct()
+        for part in named.distinct().join(replaced, [*hour], "left_semi").collect():
             values = ", ".join(f"{name} = '{value}'" for name, value in part.asDict().items())
             self.spark.sql(f"ALTER TABLE {self.store} DROP IF EXISTS PARTITION ({values})")

@@ -238,6 +238,31 @@ def test_a_named_load_run_again_replaces_itself(spark):
     assert pages() == ["D"]
 
 
+def test_replacing_hours_reads_the_rows_once_if_no_load_has_a_name(spark):
+    columns = ",".join(f"{c} {t}" for c, t in zip(FACT_COLUMNS, ["string", "string", "bigint", "bigint"] + ["string"] * 4))
+    rows = [("en", "A", 1, 0, "2020", "01", "01", "00"), ("en", "A", 1, 0, "2020", "01", "01", "00"), (None, None, None, None, None, "", "01", "00")]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    fact = FactTable(spark, "read_once_db.pageviews").create()
+    fact.replace_hours(spark.createDataFrame(rows, columns).mapInPandas(counted, columns))
+    assert read.value == len(rows)
+    assert Counter(map(tuple, fact.read().collect())) == Counter(rows)
+
+
+def test_replaced_hours_lose_their_named_loads_and_other_hours_keep_them(spark):
+    columns = ",".join(f"{c} {t}" for c, t in zip(FACT_COLUMNS, ["string", "string", "bigint", "bigint"] + ["string"] * 4))
+    row = lambda page, hour, year="2020": ("en", page, 1, 0, year, "01", "01", hour)
+    fact = FactTable(spark, "named_hours_db.pageviews").create()
+    fact.append_once(spark.createDataFrame([row("A", "00"), row("B", "01")], columns), "stream-0")
+    fact.replace_hours(spark.createDataFrame([row("C", "00"), row("C", "00"), row("D", "00", None)], columns))
+    assert sorted(r.page_name for r in fact.read().collect()) == ["B", "C", "C", "D"]
+
+
 def test_the_announced_files_of_a_day_are_loaded_once_each(spark):
     from pagetide.plans.loads import load_listed_day
 
