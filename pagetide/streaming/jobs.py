@@ -42,7 +42,9 @@ def _parsed(lines: DataFrame) -> DataFrame:
     )
 
 
-def start_batches(stream: DataFrame, handler, checkpoint: str, trigger: dict | None, prepare=lambda batch: batch) -> StreamingQuery:
+def start_batches(
+    stream: DataFrame, handler, checkpoint: str, trigger: dict | None, prepare=lambda batch: batch, read_once: bool = False
+) -> StreamingQuery:
     """Run ``handler`` on each micro-batch; by default on all that is there, and then stop.
 
     The handler gets what ``prepare`` makes of the micro-batch, from a folder that the next one overwrites. So arriving
@@ -50,11 +52,16 @@ def start_batches(stream: DataFrame, handler, checkpoint: str, trigger: dict | N
     table each shuffle keeps ``spark.sql.shuffle.partitions`` tasks, and a write by hour leaves as many files for each
     hour, however little has arrived. A file that arrives as one gzip stream is kept in many row groups, which are the parts
     that several tasks can share.
+
+    A handler that reads its rows only once can say so with ``read_once``. It gets them straight from the arriving files.
     """
     folder = fresh_dir(stream.sparkSession, "arrived")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch)
+        if read_once:
+            handler(rows, batch_id)
+            return
         rows.write.mode("overwrite").option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
         handler(batch.sparkSession.read.schema(rows.schema).parquet(folder), batch_id)
 
@@ -207,4 +214,5 @@ def stream_outlier_alerts(
         alerts.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
     # The row ids follow the lines of a file only where the file itself is read.
-    return start_batches(lines, handle, checkpoint, trigger, lambda batch: batch.withColumn("row_id", F.monotonically_increasing_id()))
+    numbered = lambda batch: batch.withColumn("row_id", F.monotonically_increasing_id())
+    return start_batches(lines, handle, checkpoint, trigger, numbered, read_once=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import gzip
 import os
 import random
@@ -11,6 +12,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from pagetide.session import shared_dir
 from pagetide.sources import FactTable
 from pagetide.streaming import (
     landing_stream,
@@ -157,3 +159,19 @@ def test_alerts_against_history(spark):
         ("/b02/pageviews-20200108-000000.gz", 1, "A", 100),
     ]
     assert alerts.where(F.col("page_name") == "C").count() == 0
+
+
+def test_alerts_read_arriving_lines_once_and_number_them_all(spark):
+    history = spark.createDataFrame([("A", 1.0, 20.0), (None, 5.0, 9.0)], "page_name string, lo double, hi double")
+    work = tempfile.mkdtemp(prefix="stream-")
+    # Made-up lines: a repeated one, an empty one, a page without a name, a count that is no number.
+    lines = ["en A 50 0", "en A 50 0", "", "en  4 0\r", "en A x 0", "en A 0 0"]
+    _land(f"{work}/landing", [(folder, "pageviews-20200108-000000.gz", BASE, lines) for folder in ("b00", "b01")])
+    copies = lambda: glob.glob(f"{shared_dir(spark).removeprefix('file:')}/arrived-*")
+    before = copies()
+    stream = landing_stream(spark, f"{work}/landing", strip_prefix=f"file:{work}/landing")
+    stream_outlier_alerts(stream, history, f"{work}/alerts", f"{work}/checkpoint").awaitTermination()
+    alerts = spark.read.parquet(f"{work}/alerts").select("path", "line_no", "page_name", "n_views").collect()
+    expected = [(1, "A", 50), (2, "A", 50), (4, None, 4), (6, "A", 0)]
+    assert sorted(map(tuple, alerts)) == [(f"/{folder}/pageviews-20200108-000000.gz", *row) for folder in ("b00", "b01") for row in expected]
+    assert copies() == before
