export_hourly_dumps: shuffle a line's path once when lines are numbered

Symptom: Reading the written files back with line numbers shuffled 163 MB for 4.46 million lines.
Evidence: The plan carried each line's path twice through the shuffle, and the place of the line as a struct.
Fix: The line number is made before the other columns, so the path goes through once, and the place is two plain numbers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1094 -> 1039 s, shuffle 7.27 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 6032 -> 5386 s, shuffle 42.47 -> 27.53 GB, spill 12.91 -> 9.88 GB, read 6.28 -> 6.28 GB, longest task 45 -> 48 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1017 -> 833 s, shuffle 6.18 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -8,6 +8,8 @@ become NULL.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,28 +49,30 @@ def read_landing_lines(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified"),
-        F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")).alias("row_id"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row_id"),
     )
     if not numbered:
         raw = raw.withColumn("row_id", F.lit(None).cast("bigint"))
         return with_line_numbers(raw, strip_prefix, numbered=False)
-    return with_line_numbers(raw, strip_prefix)
+    return with_line_numbers(raw, strip_prefix, order=("block", "row_id"))
+
 
+def with_line_numbers(
+    raw: DataFrame, strip_prefix: str | None = None, numbered: bool = True, order: Sequence[str] = ("row_id",)
+) -> DataFrame:
+    """Number each file's lines from 1, given columns that increase along a file, such as scan row ids.
 
-def with_line_numbers(raw: DataFrame, strip_prefix: str | None = None, numbered: bool = True) -> DataFrame:
-    """Number each file's lines from 1, given scan row ids that increase along a file."""
-    line_no = F.row_number().over(Window.partitionBy("path").orderBy("row_id")) if numbered else F.lit(None)
+    Every line is shuffled with these columns, so they should be plain numbers: a struct takes more room.
+    """
+    line_no = F.row_number().over(Window.partitionBy("path").orderBy(*order)) if numbered else F.lit(None)
     path = F.col("path")
     if strip_prefix:
         path = F.when(
             path.startswith(strip_prefix), F.substring(path, len(strip_prefix) + 1, 1 << 30)
         ).otherwise(path)
-    return raw.select(
-        path.alias("path"),
-        "modified",
-        line_no.cast("bigint").alias("line_no"),
-        "line",
-    )
+    # The numbers come first: if one step also made the other columns, each line would be shuffled with its path twice.
+    return raw.withColumn("line_no", line_no.cast("bigint")).select(path.alias("path"), "modified", "line_no", "line")
 
 
 def _is_gz(path: Column) -> Column:
